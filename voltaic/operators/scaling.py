@@ -64,18 +64,17 @@ def apply_minmax(pooled: DataFrame, bounds: DataFrame, by: list[str] | None = No
     """Replace each sensor's pooled vector by `normalized_{sensor}_cwt_vector`.
 
     Bounds hold eight 4,096-element vectors per batch key (256 KB), and callers bound the
-    number of keys per job, so they are broadcast; with no
-    batch key the single set of bounds is attached as a scalar subquery.
+    number of batch keys per job, so the bounds side is broadcast. Stored bounds without a
+    batch key form a single row, joined on a constant key.
     """
     by = list(by or [])
     wide = wide_bounds(bounds, by, sensors)
     if by:
         joined = pooled.join(F.broadcast(wide), by, "inner")
-        lo = {s: F.col(f"min_{s}") for s in sensors}
-        hi = {s: F.col(f"max_{s}") for s in sensors}
     else:
-        joined = pooled
-        lo = {s: wide.select(f"min_{s}").scalar() for s in sensors}
-        hi = {s: wide.select(f"max_{s}").scalar() for s in sensors}
+        joined = pooled.withColumn("_batch", F.lit(0)).join(F.broadcast(wide.withColumn("_batch", F.lit(0))), "_batch")
     keep = [c for c in pooled.columns if c not in sensors]
-    return joined.select(*keep, *[scale_vector(F.col(s), lo[s], hi[s]).alias(vector_column(s)) for s in sensors])
+    return joined.select(
+        *keep,
+        *[scale_vector(F.col(s), F.col(f"min_{s}"), F.col(f"max_{s}")).alias(vector_column(s)) for s in sensors],
+    )

@@ -33,7 +33,12 @@ def clean_readings(readings: DataFrame) -> DataFrame:
     return readings.where(ok)
 
 
-def _ordered_readings(keys: list[str]) -> Column:
+def field(name: str):
+    """A one-argument lambda extracting struct field `name`, for higher-order functions."""
+    return lambda r: r[name]
+
+
+def _ordered_readings() -> Column:
     """A device's readings ordered by time, ties broken by the sensor values."""
     return F.array_sort(F.collect_list(F.struct("timestamp", *SENSORS)))
 
@@ -50,13 +55,13 @@ def device_series(readings: DataFrame, period: Column | None = None) -> DataFram
         clean_readings(readings)
         .withColumn("period", period)
         .groupBy("deviceID", "period")
-        .agg(_ordered_readings(["deviceID", "period"]).alias("_r"))
+        .agg(_ordered_readings().alias("_r"))
     )
     return grouped.select(
         "deviceID",
         "period",
         F.size("_r").alias("n"),
-        *[F.transform("_r", lambda r, s=s: r[s]).alias(s) for s in SENSORS],
+        *[F.transform("_r", field(s)).alias(s) for s in SENSORS],
     )
 
 

@@ -157,6 +157,23 @@ def silver_backfill(
     return table.where(F.col("day").between(F.lit(days[0]), F.lit(days[-1])))
 
 
+def readings_backfill(
+    spark: SparkSession, readings: DataFrame, silver_root: str, first_day, last_day, topic: str = READINGS_TOPIC
+) -> DataFrame | None:
+    """Silver from exported readings for every reading day in [first_day, last_day]."""
+    days = _days(first_day, last_day)
+    for i in range(0, len(days), DAYS_PER_JOB):
+        block = days[i : i + DAYS_PER_JOB]
+        start, _ = day_window(block[0])
+        _, end = day_window(block[-1])
+        selected = readings.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
+        write_silver(silver_from_readings(selected, topic), silver_root)
+    table = silver_scan(spark, silver_root, topic)
+    if table is None:
+        return None
+    return table.where(F.col("day").between(F.lit(days[0]), F.lit(days[-1])))
+
+
 def _parameters(weights) -> dict:
     if isinstance(weights, dict):
         return weights

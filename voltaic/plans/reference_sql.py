@@ -1,0 +1,3 @@
+"""DuckDB SQL stating what some reports return, over the tables registered as views."""
+
+QUERIES: dict[str, str] = {}
