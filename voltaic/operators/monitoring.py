@@ -49,7 +49,7 @@ def capacity_rollup(metrics: DataFrame, window: F.Column | None = None) -> DataF
     """
     minute = utc_minute("ts") if window is None else window
     worker_rows = metrics.where(
-        F.col("metric").isin(*WORKER_METRICS) & F.col("capacity_type").isNotNull()
+        F.col("metric").isin(*WORKER_METRICS) & F.col("capacity_type").isNotNull() & F.col("worker_type").isNotNull()
     ).withColumn("_pool_sample", F.lit(1))
     idle_rows = (
         metrics.where(F.col("metric") == "IdleWorkerCount")
@@ -77,7 +77,7 @@ def capacity_rollup(metrics: DataFrame, window: F.Column | None = None) -> DataF
         F.sum("_pool_sample").alias("_pool_samples"),
         F.grouping_id().alias("_level"),
     )
-    detail = (F.col("_level") == 0) & F.col("worker_type").isNotNull()
+    detail = (F.col("_level") == 0) & (F.col("_pool_samples") > 0)
     total = (F.col("_level") == 1) & (F.col("_pool_samples") > 0)
     return out.where(detail | total).select(
         "application_id",
@@ -196,3 +196,139 @@ def metric_minute_completeness(metrics: DataFrame) -> DataFrame:
         .where((F.col("missing") > 0) | (F.col("repeated") > 0) | (F.col("null_values") > 0))
         .select("application_id", "minute", "samples", "present", "missing", "repeated", "null_values")
     )
+
+
+# Reference SQL (DuckDB, tables registered as views) stating what the rollups return.
+_METRIC_MINUTES = """
+    SELECT application_id, metric, worker_type, capacity_type, value,
+           date_trunc('minute', ts AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS minute,
+           CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day
+    FROM app_metrics
+"""
+
+CAPACITY_ROLLUP_SQL = f"""
+WITH m AS ({_METRIC_MINUTES}),
+detail AS (
+    SELECT application_id, minute, capacity_type, worker_type,
+           sum(value) FILTER (WHERE metric = 'CPUAllocated') AS cpu,
+           sum(value) FILTER (WHERE metric = 'MemoryAllocated') AS memory,
+           sum(value) FILTER (WHERE metric = 'StorageAllocated') AS storage,
+           sum(value) FILTER (WHERE metric = 'RunningWorkerCount') AS workers
+    FROM m
+    WHERE metric IN ('CPUAllocated', 'MemoryAllocated', 'StorageAllocated', 'RunningWorkerCount')
+      AND capacity_type IS NOT NULL AND worker_type IS NOT NULL
+    GROUP BY application_id, minute, capacity_type, worker_type
+),
+idle AS (
+    SELECT application_id, minute, sum(value) AS idle
+    FROM m WHERE metric = 'IdleWorkerCount' GROUP BY application_id, minute
+),
+pool AS (
+    SELECT application_id, minute, capacity_type, CAST(NULL AS VARCHAR) AS worker_type,
+           sum(cpu) AS cpu, sum(memory) AS memory, sum(storage) AS storage, sum(workers) AS running
+    FROM detail GROUP BY application_id, minute, capacity_type
+)
+SELECT application_id, minute, capacity_type, worker_type, cpu, memory, storage, workers FROM detail
+UNION ALL
+SELECT p.application_id, p.minute, p.capacity_type, p.worker_type, p.cpu, p.memory, p.storage,
+       CASE WHEN p.capacity_type = 'PreInitCapacity' AND (p.running IS NOT NULL OR i.idle IS NOT NULL)
+            THEN coalesce(p.running, 0) + coalesce(i.idle, 0)
+            ELSE p.running END AS workers
+FROM pool p LEFT JOIN idle i ON p.application_id = i.application_id AND p.minute = i.minute
+"""
+
+WORKER_UTILIZATION_SQL = f"""
+WITH m AS ({_METRIC_MINUTES}),
+agg AS (
+    SELECT application_id, minute,
+           sum(value) FILTER (WHERE metric = 'RunningWorkerCount' AND capacity_type = 'PreInitCapacity') AS running,
+           sum(value) FILTER (WHERE metric = 'IdleWorkerCount') AS idle
+    FROM m
+    WHERE (metric = 'RunningWorkerCount' AND capacity_type = 'PreInitCapacity') OR metric = 'IdleWorkerCount'
+    GROUP BY application_id, minute
+)
+SELECT application_id, minute, running, idle,
+       CASE WHEN coalesce(running, 0) + coalesce(idle, 0) = 0 THEN NULL
+            ELSE 100.0 * coalesce(running, 0) / (coalesce(running, 0) + coalesce(idle, 0)) END AS utilization
+FROM agg
+"""
+
+WORKER_UTILIZATION_GAUGE_SQL = """
+WITH agg AS (
+    SELECT application_id,
+           coalesce(avg(value) FILTER (WHERE metric = 'RunningWorkerCount' AND capacity_type = 'PreInitCapacity'
+                                         AND worker_type = 'Spark_Driver'), 0) AS a1,
+           coalesce(avg(value) FILTER (WHERE metric = 'RunningWorkerCount' AND capacity_type = 'PreInitCapacity'
+                                         AND worker_type = 'Spark_Executor'), 0) AS a2,
+           coalesce(avg(value) FILTER (WHERE metric = 'IdleWorkerCount'), 0) AS a3
+    FROM app_metrics GROUP BY application_id
+)
+SELECT application_id, a1, a2, a3,
+       CASE WHEN a1 + a2 + a3 = 0 THEN NULL ELSE 100.0 * (a1 + a2) / (a1 + a2 + a3) END AS utilization
+FROM agg
+"""
+
+JOB_STATE_COUNTS_SQL = f"""
+WITH m AS ({_METRIC_MINUTES})
+SELECT application_id, minute,
+       sum(value) FILTER (WHERE metric = 'SubmittedJobs') AS submitted,
+       sum(value) FILTER (WHERE metric = 'PendingJobs') AS pending,
+       sum(value) FILTER (WHERE metric = 'ScheduledJobs') AS scheduled,
+       sum(value) FILTER (WHERE metric = 'RunningJobs') AS running,
+       sum(value) FILTER (WHERE metric = 'SuccessJobs') AS success,
+       sum(value) FILTER (WHERE metric = 'FailedJobs') AS failed,
+       sum(value) FILTER (WHERE metric = 'CancellingJobs') AS cancelling,
+       sum(value) FILTER (WHERE metric = 'CancelledJobs') AS cancelled
+FROM m
+WHERE metric IN ('SubmittedJobs', 'PendingJobs', 'ScheduledJobs', 'RunningJobs', 'SuccessJobs',
+                 'FailedJobs', 'CancellingJobs', 'CancelledJobs')
+GROUP BY application_id, minute
+"""
+
+JOB_OUTCOMES_DAILY_SQL = f"""
+WITH m AS ({_METRIC_MINUTES}),
+agg AS (
+    SELECT application_id, day,
+           coalesce(sum(value) FILTER (WHERE metric = 'SuccessJobs'), 0) AS success,
+           coalesce(sum(value) FILTER (WHERE metric = 'FailedJobs'), 0) AS failed,
+           coalesce(sum(value) FILTER (WHERE metric = 'CancelledJobs'), 0) AS cancelled
+    FROM m GROUP BY application_id, day
+)
+SELECT application_id, day, success, failed, cancelled,
+       CASE WHEN success + failed + cancelled = 0 THEN NULL
+            ELSE success / (success + failed + cancelled) END AS success_rate
+FROM agg
+"""
+
+CAPACITY_USAGE_HOURS_SQL = f"""
+WITH m AS ({_METRIC_MINUTES}),
+per_minute AS (
+    SELECT application_id, metric, worker_type, capacity_type, minute, avg(value) AS value
+    FROM m WHERE worker_type IS NOT NULL OR capacity_type IS NOT NULL
+    GROUP BY application_id, metric, worker_type, capacity_type, minute
+)
+SELECT application_id, CAST(minute AT TIME ZONE 'UTC' AS DATE) AS day, worker_type, capacity_type,
+       coalesce(sum(value) FILTER (WHERE metric = 'CPUAllocated') / 60.0, 0) AS vcpu_hours,
+       coalesce(sum(value) FILTER (WHERE metric = 'MemoryAllocated') / 60.0, 0) AS memory_gb_hours,
+       coalesce(sum(value) FILTER (WHERE metric = 'StorageAllocated') / 60.0, 0) AS storage_gb_hours
+FROM per_minute
+GROUP BY application_id, CAST(minute AT TIME ZONE 'UTC' AS DATE), worker_type, capacity_type
+"""
+
+METRIC_MINUTE_COMPLETENESS_SQL = f"""
+WITH m AS ({_METRIC_MINUTES}),
+per_series AS (
+    SELECT application_id, minute, metric, worker_type, capacity_type,
+           count(*) AS samples, count(*) FILTER (WHERE value IS NULL) AS nulls
+    FROM m GROUP BY application_id, minute, metric, worker_type, capacity_type
+),
+per_minute AS (
+    SELECT application_id, minute, sum(samples) AS samples, count(*) AS present, sum(nulls) AS null_values
+    FROM per_series GROUP BY application_id, minute
+)
+SELECT application_id, minute, CAST(samples AS BIGINT) AS samples, present,
+       {SERIES_PER_MINUTE} - present AS missing, CAST(samples - present AS BIGINT) AS repeated,
+       CAST(null_values AS BIGINT) AS null_values
+FROM per_minute
+WHERE {SERIES_PER_MINUTE} - present > 0 OR samples - present > 0 OR null_values > 0
+"""

@@ -130,3 +130,74 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
     """One row per distinct reading with its number of copies (null = null, NaN = NaN)."""
     cols = ["deviceID", "timestamp", *SENSORS]
     return readings.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+
+
+# Reference SQL (DuckDB, tables registered as views) stating what the reading reports return.
+PREVIOUS_DAY_FILTER_SQL = """
+SELECT * FROM pv_readings
+WHERE timestamp >= TIMESTAMPTZ '2026-06-15 00:00:00+00' AND timestamp < TIMESTAMPTZ '2026-06-16 00:00:00+00'
+"""
+
+DEVICE_SERIES_SQL = """
+SELECT deviceID,
+       date_trunc('day', timestamp AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS period,
+       CAST(count(*) AS INTEGER) AS n,
+       list(voltage ORDER BY timestamp, voltage, current, temperature, irradiance) AS voltage,
+       list(current ORDER BY timestamp, voltage, current, temperature, irradiance) AS current,
+       list(temperature ORDER BY timestamp, voltage, current, temperature, irradiance) AS temperature,
+       list(irradiance ORDER BY timestamp, voltage, current, temperature, irradiance) AS irradiance
+FROM pv_readings
+WHERE deviceID IS NOT NULL AND timestamp IS NOT NULL
+  AND voltage IS NOT NULL AND NOT isnan(voltage) AND current IS NOT NULL AND NOT isnan(current)
+  AND temperature IS NOT NULL AND NOT isnan(temperature) AND irradiance IS NOT NULL AND NOT isnan(irradiance)
+GROUP BY deviceID, date_trunc('day', timestamp AT TIME ZONE 'UTC')
+"""
+
+DEVICE_DAY_COVERAGE_SQL = """
+WITH t AS (
+    SELECT deviceID, CAST(timestamp AT TIME ZONE 'UTC' AS DATE) AS day, timestamp, count(*) AS copies
+    FROM pv_readings WHERE deviceID IS NOT NULL AND timestamp IS NOT NULL
+    GROUP BY deviceID, CAST(timestamp AT TIME ZONE 'UTC' AS DATE), timestamp
+),
+g AS (
+    SELECT *, epoch_us(timestamp) - epoch_us(lag(timestamp) OVER (PARTITION BY deviceID, day ORDER BY timestamp)) AS gap
+    FROM t
+)
+SELECT deviceID, day, CAST(sum(copies) AS BIGINT) AS readings, count(*) AS distinct_times,
+       min(timestamp) AS first_ts, max(timestamp) AS last_ts, max(gap) / 1e6 AS max_gap_seconds,
+       count(*) / 4320.0 AS coverage
+FROM g GROUP BY deviceID, day
+"""
+
+DEVICE_READING_GAPS_SQL = """
+WITH t AS (
+    SELECT DISTINCT deviceID, timestamp FROM pv_readings WHERE deviceID IS NOT NULL AND timestamp IS NOT NULL
+),
+n AS (
+    SELECT deviceID, timestamp AS gap_start, lead(timestamp) OVER (PARTITION BY deviceID ORDER BY timestamp) AS gap_end
+    FROM t
+)
+SELECT deviceID, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds
+FROM n WHERE gap_end IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 > 60
+"""
+
+READING_QUALITY_PROFILE_SQL = """
+WITH long AS (
+    SELECT deviceID, CAST(timestamp AT TIME ZONE 'UTC' AS DATE) AS day, 'voltage' AS sensor, CAST(voltage AS DOUBLE) AS v FROM pv_readings
+    UNION ALL SELECT deviceID, CAST(timestamp AT TIME ZONE 'UTC' AS DATE), 'current', CAST(current AS DOUBLE) FROM pv_readings
+    UNION ALL SELECT deviceID, CAST(timestamp AT TIME ZONE 'UTC' AS DATE), 'temperature', CAST(temperature AS DOUBLE) FROM pv_readings
+    UNION ALL SELECT deviceID, CAST(timestamp AT TIME ZONE 'UTC' AS DATE), 'irradiance', CAST(irradiance AS DOUBLE) FROM pv_readings
+)
+SELECT deviceID, day, sensor, count(*) AS rows,
+       count(*) FILTER (WHERE v IS NULL) AS nulls,
+       count(*) FILTER (WHERE isnan(v)) AS nans,
+       count(*) FILTER (WHERE v = -9999) AS sentinels,
+       min(v) FILTER (WHERE v IS NOT NULL AND NOT isnan(v) AND v <> -9999) AS min_value,
+       max(v) FILTER (WHERE v IS NOT NULL AND NOT isnan(v) AND v <> -9999) AS max_value
+FROM long GROUP BY deviceID, day, sensor
+"""
+
+DEDUPE_READINGS_SQL = """
+SELECT deviceID, timestamp, voltage, current, temperature, irradiance, count(*) AS copies
+FROM pv_readings GROUP BY deviceID, timestamp, voltage, current, temperature, irradiance
+"""
