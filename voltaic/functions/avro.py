@@ -206,16 +206,20 @@ def encode_record(device_id, ts_micros, voltage, current, temperature, irradianc
     return bytes(out)
 
 
-@F.arrow_udf(DECODED_TYPE)
-def _decode_lenient(values: pa.Array) -> pa.Array:
+def _lenient(values: pa.Array) -> pa.Array:
     return decode_values(values, strict=False)
 
 
-@F.arrow_udf(DECODED_TYPE)
-def _decode_strict(values: pa.Array) -> pa.Array:
+def _strict(values: pa.Array) -> pa.Array:
     return decode_values(values, strict=True)
 
 
+# Declared non-deterministic so the optimizer never copies the decoder into a pushed-down
+# filter: each message is decoded exactly once, and filters on decoded fields run after it.
+_decode_lenient = F.arrow_udf(_lenient, DECODED_TYPE).asNondeterministic()
+_decode_strict = F.arrow_udf(_strict, DECODED_TYPE).asNondeterministic()
+
+
 @F.arrow_udf(T.BinaryType())
 def _encode(ids: pa.Array, ts: pa.Array, v: pa.Array, c: pa.Array, t: pa.Array, i: pa.Array) -> pa.Array:
     cols = [a.to_pylist() for a in (ids, ts, v, c, t, i)]
