@@ -8,8 +8,6 @@ any shuffle.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +15,9 @@ from voltaic.functions.time import day_window, seconds_between, utc_date
 from voltaic.schemas import PAYLOAD_BYTES_PER_READING, READINGS_PER_DAY, SENSORS
 from voltaic.sources.messages import record_time_in
 
-# A well-formed device id: "PV" or any other ten upper-case letters and digits.
-DEVICE_ID_PATTERN = "^[A-Z0-9]{10}$"
+# A well-formed device id: exactly ten upper-case letters and digits.
+DEVICE_ID_PATTERN = "^[A-Z0-9]+$"
+DEVICE_ID_LENGTH = 10
 
 
 def _bad_sensor() -> F.Column:
@@ -80,7 +79,9 @@ def message_quality_report(decoded: DataFrame) -> DataFrame:
             & (F.col("key").cast("string") != F.col("payload_id"))
         ).alias("key_mismatch"),
         F.count_if(
-            F.col("deviceID").isNull() | ~F.col("deviceID").rlike(DEVICE_ID_PATTERN)
+            F.col("deviceID").isNull()
+            | (F.length("deviceID") != DEVICE_ID_LENGTH)
+            | ~F.col("deviceID").rlike(DEVICE_ID_PATTERN)
         ).alias("odd_id"),
     )
     per_day = (
@@ -240,7 +241,3 @@ def volume_columns(counts: DataFrame) -> DataFrame:
         expected.cast("long").alias("expected_readings"),
         F.try_divide(F.col("readings").cast("double"), expected.cast("double")).alias("coverage"),
     )
-
-
-def record_day(ts: dt.datetime) -> dt.date:
-    return ts.astimezone(dt.timezone.utc).date()

@@ -31,12 +31,14 @@ def load_parameters(weights: DataFrame) -> dict:
     names = [r["name"] for r in weights.select("name").collect()]
     if sorted(names) != sorted(nn.PARAMETER_NAMES):
         raise ValueError(f"weights table must hold exactly {nn.PARAMETER_NAMES}, got {names}")
+    table = weights.select("name", "shape", "values").toArrow()
     params = {}
-    for row in weights.collect():
-        shape = tuple(row["shape"])
-        if shape != nn.parameter_shape(row["name"]):
-            raise ValueError(f"{row['name']} has shape {shape}, expected {nn.parameter_shape(row['name'])}")
-        params[row["name"]] = np.asarray(row["values"], dtype=np.float64).reshape(shape)
+    for i, name in enumerate(table.column("name").to_pylist()):
+        shape = tuple(table.column("shape")[i].as_py())
+        if shape != nn.parameter_shape(name):
+            raise ValueError(f"{name} has shape {shape}, expected {nn.parameter_shape(name)}")
+        values = table.column("values")[i].values.to_numpy(zero_copy_only=False)
+        params[name] = np.asarray(values, dtype=np.float64).reshape(shape)
     return params
 
 

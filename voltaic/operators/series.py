@@ -38,30 +38,37 @@ def field(name: str):
     return lambda r: r[name]
 
 
-def _ordered_readings() -> Column:
-    """A device's readings ordered by time, ties broken by the sensor values."""
-    return F.array_sort(F.collect_list(F.struct("timestamp", *SENSORS)))
-
-
 def device_series(readings: DataFrame, period: Column | None = None) -> DataFrame:
     """One row per (deviceID, period) holding the four sensors' time-ordered arrays.
 
     `period` defaults to the UTC day start of each reading. The arrays hold every reading,
     repeats included, ordered by timestamp and then by voltage, current, temperature and
     irradiance, so equal inputs always give the same series.
+
+    Exact repeats are first collapsed into one row with a copy count, which partial
+    aggregation does before any shuffle; a gateway replaying its readings many times
+    therefore moves one row per distinct reading, and the copies are expanded only in the
+    final arrays.
     """
     period = utc_day_start("timestamp") if period is None else period
-    grouped = (
+    distinct = (
         clean_readings(readings)
         .withColumn("period", period)
-        .groupBy("deviceID", "period")
-        .agg(_ordered_readings().alias("_r"))
+        .groupBy("deviceID", "period", "timestamp", *SENSORS)
+        .agg(F.count(F.lit(1)).alias("copies"))
     )
+    grouped = distinct.groupBy("deviceID", "period").agg(
+        F.array_sort(F.collect_list(F.struct("timestamp", *SENSORS, "copies"))).alias("_r")
+    )
+
+    def expand(sensor):
+        return F.flatten(F.transform("_r", lambda r: F.array_repeat(r[sensor], r["copies"].cast("int"))))
+
     return grouped.select(
         "deviceID",
         "period",
-        F.size("_r").alias("n"),
-        *[F.transform("_r", field(s)).alias(s) for s in SENSORS],
+        F.aggregate("_r", F.lit(0).cast("long"), lambda acc, r: acc + r["copies"]).cast("int").alias("n"),
+        *[expand(s).alias(s) for s in SENSORS],
     )
 
 

@@ -23,6 +23,7 @@ from voltaic.operators.scaling import apply_minmax, fit_minmax
 from voltaic.operators.scalograms import pooled_scalograms
 from voltaic.operators.series import clean_readings
 from voltaic.schemas import DEFAULT_TOPIC, READINGS_TOPIC, SENSORS, SILVER_COLUMNS
+from voltaic.session import checkpointed
 from voltaic.sources.messages import decode_messages, topic_range_scan
 from voltaic.sources.tables import (
     BatchExists,
@@ -54,7 +55,7 @@ def pooled_features(readings: DataFrame) -> DataFrame:
     expensive step, and both the fit and the scaling read it.
     """
     keyed = readings.withColumn("period", date_start("day"))
-    return pooled_scalograms(keyed, FEATURE_KEYS).checkpoint(eager=True)
+    return checkpointed(pooled_scalograms(keyed, FEATURE_KEYS))
 
 
 def scale_batches(pooled: DataFrame, topic: str) -> DataFrame:

@@ -34,7 +34,7 @@ from voltaic.schemas import (
     SILVER_SCHEMA,
     vector_column,
 )
-from voltaic.session import new_run_dir, table
+from voltaic.session import checkpointed, new_run_dir, table
 from voltaic.sources import messages as src
 from voltaic.sources.messages import decode_messages, topic_range_scan
 from voltaic.sources.tables import silver_scan
@@ -213,7 +213,7 @@ def class_mean_scalogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pca_per_scale(spark: SparkSession, tables_dir: str, k: int = 4, model_root: str | None = None) -> DataFrame:
     """Principal-component features per device-day; the fitted means and components are stored."""
-    by_scale = sc.pooled_by_scale(_reading_pooled(spark, tables_dir), SERIES_KEYS).checkpoint(eager=True)
+    by_scale = checkpointed(sc.pooled_by_scale(_reading_pooled(spark, tables_dir), SERIES_KEYS))
     model = tr.fit_pca_per_scale(by_scale, k)
     target = model_root or new_run_dir(spark, "pca")
     model.write.mode("overwrite").parquet(target)
@@ -483,7 +483,7 @@ def boosted_tree_classify(
     """One-vs-rest boosted trees on per-scale PCA features of the labelled device-days."""
     labels = tr.clean_labels(table(spark, tables_dir, "fault_labels"))
     pooled = _both_segments_pooled(spark, tables_dir).join(labels.select("deviceID", "period"), SERIES_KEYS, "left_semi")
-    by_scale = sc.pooled_by_scale(pooled, SERIES_KEYS).checkpoint(eager=True)
+    by_scale = checkpointed(sc.pooled_by_scale(pooled, SERIES_KEYS))
     model = tr.fit_pca_per_scale(by_scale, k)
     features = tr.project_pca(by_scale, model, k)
     examples = tr.labelled_examples(features, table(spark, tables_dir, "fault_labels"), validation_fraction)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,3 +29,16 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job` under the shared folder."""
     return os.path.join(shared_dir(spark), "voltaic", job, uuid.uuid4().hex)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Checkpoint `df` to the shared checkpoint folder (cutting its lineage), computing it once.
+
+    The plan is cached first so that writing the checkpoint reads the cached rows instead
+    of running the plan a second time; a lost executor later re-reads the checkpoint files.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
