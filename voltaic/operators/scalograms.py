@@ -120,7 +120,9 @@ def pooled_scalograms(
         fields += [T.StructField(s, T.ArrayType(T.DoubleType())) for s in SENSORS]
     if with_energy:
         fields += [T.StructField(f"energy_{s}", T.ArrayType(T.DoubleType())) for s in SENSORS]
-    partial = tasks.groupBy(*keys, "chunk_group").applyInPandas(
+    # Without this exchange the tasks would inherit the window's partitioning by key, and
+    # every chunk group of a long series would run in the same task.
+    partial = tasks.repartition(*keys, "chunk_group").groupBy(*keys, "chunk_group").applyInPandas(
         _chunk_task(keys, wavelet, scales, width, pool, chunk, chunks_per_task, reach, with_energy),
         T.StructType(fields),
     )
