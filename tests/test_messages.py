@@ -40,7 +40,7 @@ def test_quality_report_counts(spark):
     r = message_quality_report(_messages(spark)).collect()[0].asDict()
     assert r["messages"] == 10 and r["null_key"] == 2 and r["null_value"] == 1 and r["undecodable"] == 1
     assert r["null_payload_id"] == 1 and r["null_payload_time"] == 1 and r["bad_sensor"] == 1
-    assert r["key_mismatch"] == 1 and r["odd_id"] == 2 and r["repeated"] == 2
+    assert r["key_mismatch"] == 1 and r["odd_id"] == 1 and r["repeated"] == 2
 
 
 def test_quarantine_reasons(spark):

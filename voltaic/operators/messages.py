@@ -79,9 +79,8 @@ def message_quality_report(decoded: DataFrame) -> DataFrame:
             & (F.col("key").cast("string") != F.col("payload_id"))
         ).alias("key_mismatch"),
         F.count_if(
-            F.col("deviceID").isNull()
-            | (F.length("deviceID") != DEVICE_ID_LENGTH)
-            | ~F.col("deviceID").rlike(DEVICE_ID_PATTERN)
+            F.col("deviceID").isNotNull()
+            & ((F.length("deviceID") != DEVICE_ID_LENGTH) | ~F.col("deviceID").rlike(DEVICE_ID_PATTERN))
         ).alias("odd_id"),
     )
     per_day = (

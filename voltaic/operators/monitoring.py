@@ -163,8 +163,7 @@ def capacity_usage_hours(metrics: DataFrame) -> DataFrame:
     """
     keys = ["application_id", "metric", "worker_type", "capacity_type"]
     per_minute = (
-        metrics.where(F.col("worker_type").isNotNull() | F.col("capacity_type").isNotNull())
-        .groupBy(*keys, utc_minute("ts").alias("minute"))
+        metrics.groupBy(*keys, utc_minute("ts").alias("minute"))
         .agg(F.avg("value").alias("value"))
     )
 
@@ -304,7 +303,7 @@ CAPACITY_USAGE_HOURS_SQL = f"""
 WITH m AS ({_METRIC_MINUTES}),
 per_minute AS (
     SELECT application_id, metric, worker_type, capacity_type, minute, avg(value) AS value
-    FROM m WHERE worker_type IS NOT NULL OR capacity_type IS NOT NULL
+    FROM m
     GROUP BY application_id, metric, worker_type, capacity_type, minute
 )
 SELECT application_id, CAST(minute AT TIME ZONE 'UTC' AS DATE) AS day, worker_type, capacity_type,
