@@ -12,6 +12,7 @@ in the messages.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ from voltaic.schemas import (
 from voltaic.session import checkpointed, new_run_dir, table
 from voltaic.sources import messages as src
 from voltaic.sources.messages import decode_messages, topic_range_scan
-from voltaic.sources.tables import silver_scan
+from voltaic.sources.tables import gold_scan, silver_scan
 
 # Run date used when none is given; its batch is the day before.
 DEFAULT_AS_OF = dt.date(2026, 6, 16)
@@ -301,8 +302,41 @@ def daily_fault_run(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_T
     return out
 
 
+# Gold built by `all_days_gold`, keyed by input files and their size and modification time.
+_GOLD_BUILDS: dict[tuple, str] = {}
+
+
+def _file_signature(tables_dir: str, names: tuple[str, ...]) -> tuple | None:
+    """Size and modification time of local table files, or None for other file systems."""
+    try:
+        return tuple(
+            (n, os.stat(p).st_size, os.stat(p).st_mtime_ns)
+            for n in names
+            for p in [os.path.join(tables_dir, f"{n}.parquet")]
+        )
+    except OSError:
+        return None
+
+
 def all_days_gold(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> tuple[str | None, DataFrame]:
-    """Backfill silver and gold over every record day of the topic; returns (gold root, rows)."""
+    """Silver and gold over every record day of the topic; returns (gold root, rows).
+
+    Serving reports read gold as the daily runs leave it. Within one session a gold table
+    built from unchanged input files is read again instead of being rebuilt.
+    """
+    signature = _file_signature(tables_dir, ("pv_messages", "cnn_weights"))
+    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), topic, signature)
+    if signature is not None and key in _GOLD_BUILDS:
+        stored = gold_scan(spark, _GOLD_BUILDS[key], topic)
+        if stored is not None:
+            return _GOLD_BUILDS[key], stored
+    root, gold = _build_all_days_gold(spark, tables_dir, topic)
+    if root is not None and signature is not None:
+        _GOLD_BUILDS[key] = root
+    return root, gold
+
+
+def _build_all_days_gold(spark: SparkSession, tables_dir: str, topic: str) -> tuple[str | None, DataFrame]:
     span = record_day_range(spark, tables_dir, topic)
     if span is None:
         return None, _empty(spark, GOLD_SCHEMA)
