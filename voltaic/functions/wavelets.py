@@ -112,17 +112,20 @@ def _filter_spectra(name: str, scales: tuple, nfft: int) -> np.ndarray:
 
 
 def cwt(x: np.ndarray, name: str = "morl", scales=DEFAULT_SCALES) -> np.ndarray:
-    """W[a, b] for every scale (rows) and sample (columns), by FFT correlation."""
+    """W[a, b] for every scale (rows) and sample (columns), by FFT correlation.
+
+    `x` may also be a stack of series of equal length (..., N); the result is (..., scales, N).
+    """
     x = np.asarray(x, dtype=np.float64)
-    n = x.shape[0]
+    n = x.shape[-1]
     scales = tuple(int(a) for a in scales)
     if n == 0:
-        return np.zeros((len(scales), 0))
+        return np.zeros(x.shape[:-1] + (len(scales), 0))
     reach = 2 * halo(name, scales) + 2
     nfft = _fft_size(n + reach)
     spectrum = np.fft.rfft(x, nfft)
-    out = np.fft.irfft(_filter_spectra(name, scales, nfft) * spectrum[None, :], nfft)
-    return out[:, :n]
+    out = np.fft.irfft(_filter_spectra(name, scales, nfft) * spectrum[..., None, :], nfft)
+    return out[..., :n]
 
 
 def bin_edges(n: int, width: int = 64) -> tuple[np.ndarray, np.ndarray]:
@@ -150,12 +153,15 @@ def pool_partial(core: np.ndarray, start: int, n: int, width: int = 64, mode: st
     whole series, since every bin is a mean over a fixed set of positions.
     """
     values = np.abs(core) if mode == "mean_abs" else core
-    length = core.shape[1]
+    length = core.shape[-1]
     lo, hi = bin_edges(n, width)
+    if start == 0 and length == n and n >= width:
+        # Whole series with at least one position per bin: the bins tile [0, n) in order.
+        return np.add.reduceat(values, lo, axis=-1) / (hi - lo)
     a = np.clip(lo - start, 0, length)
     b = np.clip(hi - start, 0, length)
-    out = np.zeros((core.shape[0], width))
+    out = np.zeros(core.shape[:-1] + (width,))
     for i in range(width):
         if b[i] > a[i]:
-            out[:, i] = values[:, a[i] : b[i]].sum(axis=1) / (hi[i] - lo[i])
+            out[..., i] = values[..., a[i] : b[i]].sum(axis=-1) / (hi[i] - lo[i])
     return out

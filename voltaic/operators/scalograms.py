@@ -61,9 +61,9 @@ def _chunk_task(keys, wavelet, scales, width, pool_mode, chunk, per_task, reach,
         group = int(pdf["chunk_group"].iloc[0])
         starts = pdf["run_start"].to_numpy(np.int64)
         ends = pdf["run_end"].to_numpy(np.int64)
-        values = {s: pdf[s].to_numpy(np.float64) for s in SENSORS}
-        pooled = {s: np.zeros((n_scales, width)) for s in SENSORS}
-        energy = {s: np.zeros(n_scales) for s in SENSORS}
+        values = np.stack([pdf[s].to_numpy(np.float64) for s in SENSORS])
+        pooled = np.zeros((len(SENSORS), n_scales, width))
+        energy = np.zeros((len(SENSORS), n_scales))
         n_chunks = -(-n // chunk)
         for c in range(group * per_task, min((group + 1) * per_task, n_chunks)):
             core0, core1 = c * chunk, min(n, (c + 1) * chunk)
@@ -71,20 +71,19 @@ def _chunk_task(keys, wavelet, scales, width, pool_mode, chunk, per_task, reach,
             i0 = int(np.searchsorted(ends, s0, side="right"))
             i1 = int(np.searchsorted(starts, e0, side="left"))
             lengths = np.clip(ends[i0:i1], s0, e0) - np.clip(starts[i0:i1], s0, e0)
-            for s in SENSORS:
-                x = np.repeat(values[s][i0:i1], lengths)
-                w = wv.cwt(x, wavelet, scales)[:, core0 - s0 : core1 - s0]
-                if pool_mode is not None:
-                    pooled[s] += wv.pool_partial(w, core0, n, width, pool_mode)
-                if with_energy:
-                    energy[s] += np.einsum("ij,ij->i", w, w)
+            x = np.repeat(values[:, i0:i1], lengths, axis=1)
+            w = wv.cwt(x, wavelet, scales)[..., core0 - s0 : core1 - s0]
+            if pool_mode is not None:
+                pooled += wv.pool_partial(w, core0, n, width, pool_mode)
+            if with_energy:
+                energy += np.einsum("sij,sij->si", w, w)
         row = {k: [pdf[k].iloc[0]] for k in keys}
         row["n"] = [n]
-        for s in SENSORS:
+        for i, s in enumerate(SENSORS):
             if pool_mode is not None:
-                row[s] = [pooled[s].ravel()]
+                row[s] = [pooled[i].ravel()]
             if with_energy:
-                row[f"energy_{s}"] = [energy[s]]
+                row[f"energy_{s}"] = [energy[i]]
         return pd.DataFrame(row)
 
     return run
