@@ -106,10 +106,14 @@ def stack_channels(vectors: list[Column]) -> Column:
     return F.flatten(F.transform(zipped, lambda z: F.array(*[z[f"c{i}"] for i in range(len(vectors))])))
 
 
-def score(features: DataFrame, params: dict, spark: SparkSession | None = None) -> DataFrame:
-    """Add `probabilities`, `fault_class` and `fault_name` to rows of silver features."""
+def score(features: DataFrame, params: dict | None, spark: SparkSession | None = None, probs=None) -> DataFrame:
+    """Add `probabilities`, `fault_class` and `fault_name` to rows of silver features.
+
+    Pass `probs` (from `probabilities_udf`) to reuse one weight broadcast across many calls,
+    as a stream does across micro-batches.
+    """
     spark = spark or features.sparkSession
-    probs = probabilities_udf(spark, params)
+    probs = probs or probabilities_udf(spark, params)
     scored = features.withColumn("probabilities", probs(*[F.col(vector_column(s)) for s in SENSORS]))
     return scored.withColumn("fault_class", argmax_class(F.col("probabilities"))).withColumn(
         "fault_name", fault_name(F.col("fault_class"))

@@ -105,12 +105,24 @@ def device_day_coverage(readings: DataFrame) -> DataFrame:
 
 
 def device_reading_gaps(readings: DataFrame, threshold_seconds: float = 60.0) -> DataFrame:
-    """Every interval longer than the threshold in which a device sent no reading."""
-    times = _distinct_times(readings, ["deviceID"])
-    w = Window.partitionBy("deviceID").orderBy("timestamp")
-    nxt = times.select("deviceID", F.col("timestamp").alias("gap_start"), F.lead("timestamp").over(w).alias("gap_end"))
+    """Every interval longer than the threshold in which a device sent no reading.
+
+    Gaps inside a day come from a window over that device-day's distinct times; gaps that
+    cross midnight come from a second window over one (first, last) row per device-day. No
+    window ever holds more than one day of a device, or the list of its days.
+    """
+    times = _distinct_times(readings, ["deviceID", utc_date("timestamp").alias("day")])
+    in_day = Window.partitionBy("deviceID", "day").orderBy("timestamp")
+    within = times.select(
+        "deviceID", F.col("timestamp").alias("gap_start"), F.lead("timestamp").over(in_day).alias("gap_end")
+    ).where(F.col("gap_end").isNotNull())
+    days = times.groupBy("deviceID", "day").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    by_day = Window.partitionBy("deviceID").orderBy("day")
+    across = days.select(
+        "deviceID", F.col("last").alias("gap_start"), F.lead("first").over(by_day).alias("gap_end")
+    ).where(F.col("gap_end").isNotNull())
     return (
-        nxt.where(F.col("gap_end").isNotNull())
+        within.unionByName(across)
         .withColumn("gap_seconds", seconds_between("gap_end", "gap_start"))
         .where(F.col("gap_seconds") > F.lit(float(threshold_seconds)))
     )

@@ -125,7 +125,7 @@ def publish_keyed_readings(
     """Exported readings as keyed Avro messages, written to a folder in broker-record shape."""
     out = src.publish_keyed_readings(table(spark, tables_dir, "pv_readings"), topic, partitions)
     target = new_run_dir(spark, "publish")
-    out.write.partitionBy("topic", "partition").parquet(target)
+    src.write_messages(out, target)
     return spark.read.parquet(target).select("key", "value", "topic", "partition")
 
 

@@ -119,15 +119,17 @@ def publish_keyed_readings(readings: DataFrame, topic: str, partitions: int = 6)
 def write_messages(messages: DataFrame, target, topic: str | None = None) -> None:
     """Write messages to a Kafka topic (target = dict of Kafka options) or to a folder.
 
-    A folder receives the broker-record shape partitioned by topic and partition, with the
-    rows of each partition in their original order.
+    A folder receives the key, value, topic and partition columns in folders by topic and
+    partition. Every task writes its own rows, so the write is as parallel as the input
+    however few broker partitions there are.
     """
     if isinstance(target, dict):
         out = messages.select("key", "value", "topic", "partition")
         out.write.format("kafka").options(**target).save()
         return
     (
-        messages.repartition("topic", "partition")
+        messages.select("key", "value", "topic", "partition")
+        .sortWithinPartitions("topic", "partition")
         .write.mode("append")
         .partitionBy("topic", "partition")
         .parquet(target)
