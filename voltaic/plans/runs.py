@@ -448,6 +448,11 @@ def fault_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return srv.fault_transitions(all_days_gold(spark, tables_dir)[1])
 
 
+def fault_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices currently in a fault class, with the length of their current streak."""
+    return srv.fault_streaks(all_days_gold(spark, tables_dir)[1])
+
+
 def top_requested_devices(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return srv.top_requested_devices(table(spark, tables_dir, "lookup_requests"), k)
 
