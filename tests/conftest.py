@@ -36,11 +36,6 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session")
-def sf_small(data_root):
-    return os.path.join(data_root, "sf0.01")
-
-
 @pytest.fixture(scope="session")
 def sf_tiny(data_root):
     return os.path.join(data_root, "sf0.001")

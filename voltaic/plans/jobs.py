@@ -54,8 +54,13 @@ def pooled_features(readings: DataFrame) -> DataFrame:
     The result is checkpointed to the shared checkpoint folder: the transform is the
     expensive step, and both the fit and the scaling read it.
     """
-    keyed = readings.withColumn("period", date_start("day"))
-    return checkpointed(pooled_scalograms(keyed, FEATURE_KEYS))
+    keyed = readings.withColumn("period", date_start("day")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # The readings feed both the position sums and the per-hour totals; caching them
+        # until the features are checkpointed decodes every message once.
+        return checkpointed(pooled_scalograms(keyed, FEATURE_KEYS))
+    finally:
+        keyed.unpersist()
 
 
 def scale_batches(pooled: DataFrame, topic: str) -> DataFrame:
