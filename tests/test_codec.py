@@ -89,3 +89,14 @@ def test_decode_messages_prefers_the_key(spark):
     assert [r["payload_id"] for r in out] == ["PVBBBBBBBB", "PVCCCCCCCC", None, None]
     assert [r["decoded"] for r in out] == [True, True, False, False]
     assert out[0]["timestamp"] == dt.datetime(2024, 1, 1)
+
+
+def test_kafka_options_cover_the_day():
+    from voltaic.functions.time import day_bounds_ms
+    from voltaic.sources.messages import kafka_batch_options
+
+    start_ms, end_ms = day_bounds_ms("2024-01-16")
+    opts = kafka_batch_options("solar.segment.01", start_ms, end_ms)
+    assert opts["subscribe"] == "solar.segment.01"
+    assert opts["startingTimestamp"] == "1705276800000"
+    assert opts["endingTimestamp"] == "1705363200000"
