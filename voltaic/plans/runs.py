@@ -360,21 +360,41 @@ def cnn_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score(silver, _weights(spark, tables_dir), spark).select("deviceID", "period", "probabilities")
 
 
+# Silver of both segments built by `_both_segments_silver`, keyed like the gold builds.
+_SILVER_BUILDS: dict[tuple, str] = {}
+
+
 def _both_segments_silver(spark, tables_dir) -> DataFrame:
+    """Silver of every day of both segments, built once per unchanged input within a session."""
+    signature = _file_signature(tables_dir, ("pv_messages", "pv_readings"))
+    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), signature)
+    if signature is not None and key in _SILVER_BUILDS:
+        found = _read_both_segments(spark, _SILVER_BUILDS[key])
+        if found is not None:
+            return found
     run = new_run_dir(spark, "silver")
-    parts = []
     span = record_day_range(spark, tables_dir, DEFAULT_TOPIC)
     if span is not None:
         jobs.silver_backfill(spark, _messages_path(tables_dir), f"{run}/messages", span[0], span[1], DEFAULT_TOPIC)
     rspan = reading_day_range(spark, tables_dir)
     if rspan is not None:
         jobs.readings_backfill(spark, _readings(spark, tables_dir), f"{run}/readings", rspan[0], rspan[1], READINGS_TOPIC)
+    found = _read_both_segments(spark, run)
+    if found is None:
+        return _empty(spark, SILVER_SCHEMA)
+    if signature is not None:
+        _SILVER_BUILDS[key] = run
+    return found
+
+
+def _read_both_segments(spark, run: str) -> DataFrame | None:
+    parts = []
     for sub, topic in (("messages", DEFAULT_TOPIC), ("readings", READINGS_TOPIC)):
         rows = silver_scan(spark, f"{run}/{sub}", topic)
         if rows is not None:
             parts.append(rows)
     if not parts:
-        return _empty(spark, SILVER_SCHEMA)
+        return None
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
