@@ -20,7 +20,7 @@ def shared_dir(spark: SparkSession) -> str:
     Checkpoints, stream sinks and intermediate tables go there, never to a machine-local
     temporary folder, so that a lost executor or a restarted driver can still find them.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root
