@@ -75,7 +75,7 @@ def halo(name: str, scales) -> int:
 
 
 def cwt_direct(x: np.ndarray, name: str = "morl", scales=DEFAULT_SCALES) -> np.ndarray:
-    """Reference evaluation of W[a, b] by the defining sum (slow; for checks)."""
+    """W[a, b] evaluated by its defining sum (slow; used to check the FFT path)."""
     x = np.asarray(x, dtype=np.float64)
     n = x.shape[0]
     out = np.zeros((len(scales), n))

@@ -197,7 +197,7 @@ def metric_minute_completeness(metrics: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables registered as views) stating what the rollups return.
+# SQL (DuckDB, tables registered as views) stating what the rollups return.
 _METRIC_MINUTES = """
     SELECT application_id, metric, worker_type, capacity_type, value,
            date_trunc('minute', ts AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS minute,

@@ -151,7 +151,7 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
     return readings.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
 
 
-# Reference SQL (DuckDB, tables registered as views) stating what the reading reports return.
+# SQL (DuckDB, tables registered as views) stating what the reading reports return.
 PREVIOUS_DAY_FILTER_SQL = """
 SELECT * FROM pv_readings
 WHERE timestamp >= TIMESTAMPTZ '2026-06-15 00:00:00+00' AND timestamp < TIMESTAMPTZ '2026-06-16 00:00:00+00'

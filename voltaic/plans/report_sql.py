@@ -1,4 +1,4 @@
-"""Reference SQL of the reports whose result plain SQL can state, keyed by report name.
+"""SQL of the reports whose result plain SQL can state, keyed by report name.
 
 Each statement lives beside the operator it describes; this module only collects them.
 """
