@@ -318,7 +318,9 @@ def _file_signature(tables_dir: str, names: tuple[str, ...]) -> tuple | None:
         return None
 
 
-def all_days_gold(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> tuple[str | None, DataFrame]:
+def all_days_gold(
+    spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, rebuild: bool = False
+) -> tuple[str | None, DataFrame]:
     """Silver and gold over every record day of the topic; returns (gold root, rows).
 
     Serving reports read gold as the daily runs leave it. Within one session a gold table
@@ -326,7 +328,7 @@ def all_days_gold(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOP
     """
     signature = _file_signature(tables_dir, ("pv_messages", "cnn_weights"))
     key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), topic, signature)
-    if signature is not None and key in _GOLD_BUILDS:
+    if not rebuild and signature is not None and key in _GOLD_BUILDS:
         stored = gold_scan(spark, _GOLD_BUILDS[key], topic)
         if stored is not None:
             return _GOLD_BUILDS[key], stored
@@ -351,7 +353,8 @@ def _build_all_days_gold(spark: SparkSession, tables_dir: str, topic: str) -> tu
 
 
 def gold_backfill(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    return all_days_gold(spark, tables_dir, topic)[1]
+    """Silver and gold for every record day of the topic, always built afresh."""
+    return all_days_gold(spark, tables_dir, topic, rebuild=True)[1]
 
 
 def cnn_score(spark: SparkSession, tables_dir: str) -> DataFrame:
