@@ -42,3 +42,21 @@ def test_bounds_per_batch_key(spark):
     out = apply_minmax(data, fit_minmax(data, by=["day"], sensors=("voltage",)), by=["day"], sensors=("voltage",))
     got = sorted((r["day"], r["normalized_voltage_cwt_vector"][0]) for r in out.collect())
     assert got == [("a", 0.0), ("a", 1.0), ("b", 0.5), ("b", 0.5)]
+
+
+def test_matches_mllib_scaler(spark):
+    import numpy as np
+    from pyspark.ml.feature import MinMaxScaler
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    rng = np.random.default_rng(5)
+    values = rng.normal(size=(30, 6)) * 10
+    values[:, 2] = 3.0
+    data = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "id int, voltage array<double>")
+    ours = {r["id"]: r["normalized_voltage_cwt_vector"] for r in apply_minmax(
+        data, fit_minmax(data, sensors=("voltage",)), sensors=("voltage",)).collect()}
+    vectors = data.withColumn("v", array_to_vector("voltage"))
+    model = MinMaxScaler(inputCol="v", outputCol="s").fit(vectors)
+    theirs = {r["id"]: r["s"] for r in model.transform(vectors).select("id", vector_to_array("s").alias("s")).collect()}
+    for i in ours:
+        assert ours[i] == pytest.approx(theirs[i], abs=1e-6)
