@@ -100,3 +100,13 @@ def test_kafka_options_cover_the_day():
     assert opts["subscribe"] == "solar.segment.01"
     assert opts["startingTimestamp"] == "1705276800000"
     assert opts["endingTimestamp"] == "1705363200000"
+
+
+def test_strict_decoding_fails_the_job(spark):
+    from pyspark.errors import PythonException
+
+    # Made-up broker record for the test: its value is cut short.
+    ts = dt.datetime(2026, 6, 15, 12, tzinfo=dt.timezone.utc)
+    rows = [(b"PVAAAAAAAA", EXPECTED[:-3], "t", 0, 1, ts, 0)]
+    with pytest.raises(PythonException):
+        decode_messages(spark.createDataFrame(rows, MESSAGE_SCHEMA), strict=True).collect()

@@ -1,9 +1,11 @@
-"""Silver and gold tables: Parquet partitioned by topic and day.
+"""Silver, gold and keyed status tables on Parquet.
 
 A batch is one (topic, day) partition. Silver reruns replace only their own partition
 (dynamic partition overwrite). Gold batches are written once unless overwrite is asked,
 with rows range-partitioned and sorted by deviceID so that a lookup of one device reads
-only the row groups whose statistics can hold it.
+only the row groups whose statistics can hold it. Keyed tables (device status, running
+totals) are snapshots: each merge writes a new snapshot, so readers of the previous one are
+never disturbed.
 """
 
 from __future__ import annotations
@@ -108,3 +110,36 @@ def write_quarantine(quarantined: DataFrame, root: str) -> None:
         .partitionBy("topic", "day")
         .parquet(root)
     )
+
+
+def upsert_keyed(spark: SparkSession, root: str, updates: DataFrame, keys: list[str], better) -> DataFrame:
+    """Merge `updates` into the snapshot table at `root`, keeping per key the row `better` picks.
+
+    `better` is a struct column ordering candidate rows; the greatest wins. Each merge writes
+    a new snapshot folder named by a growing sequence number.
+    """
+    snapshots = _snapshots(spark, root)
+    merged = updates
+    if snapshots:
+        merged = spark.read.parquet(os.path.join(root, snapshots[-1])).select(*updates.columns).unionByName(updates)
+    cols = [c for c in updates.columns if c not in keys]
+    table = merged.groupBy(*keys).agg(F.max(F.struct(better.alias("_o"), *[F.col(c) for c in cols])).alias("_b"))
+    table = table.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in cols])
+    number = int(snapshots[-1].split("=")[1]) + 1 if snapshots else 0
+    target = os.path.join(root, f"snapshot={number:012d}")
+    table.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def _snapshots(spark: SparkSession, root: str) -> list[str]:
+    table = read_table(spark, root)
+    if table is None or "snapshot" not in table.columns:
+        return []
+    values = sorted(r[0] for r in table.select("snapshot").distinct().collect())
+    return [f"snapshot={v:012d}" for v in values]
+
+
+def read_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest snapshot of a keyed table, or None before the first merge."""
+    snaps = _snapshots(spark, root)
+    return spark.read.parquet(os.path.join(root, snaps[-1])) if snaps else None
