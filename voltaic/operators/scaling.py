@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from voltaic.schemas import SENSORS, vector_column
 
+# Bounds of at most this many batch keys (256 KB each) are broadcast; more are joined.
+MAX_BROADCAST_BATCHES = 64
+
 
 def fit_minmax(pooled: DataFrame, by: list[str] | None = None, sensors=SENSORS) -> DataFrame:
     """Bounds per batch key and sensor: `rows`, element-wise `min` and `max` (NaN ignored)."""
@@ -63,14 +66,15 @@ def wide_bounds(bounds: DataFrame, by: list[str] | None = None, sensors=SENSORS)
 def apply_minmax(pooled: DataFrame, bounds: DataFrame, by: list[str] | None = None, sensors=SENSORS) -> DataFrame:
     """Replace each sensor's pooled vector by `normalized_{sensor}_cwt_vector`.
 
-    Bounds hold eight 4,096-element vectors per batch key (256 KB), and callers bound the
-    number of batch keys per job, so the bounds side is broadcast. Stored bounds without a
-    batch key form a single row, joined on a constant key.
+    Bounds hold eight 4,096-element vectors per batch key (256 KB). They are broadcast when
+    they cover at most `MAX_BROADCAST_BATCHES` keys (counted first) and joined by key
+    otherwise. Stored bounds without a batch key form a single row, joined on a constant key.
     """
     by = list(by or [])
     wide = wide_bounds(bounds, by, sensors)
     if by:
-        joined = pooled.join(F.broadcast(wide), by, "inner")
+        small = wide.count() <= MAX_BROADCAST_BATCHES
+        joined = pooled.join(F.broadcast(wide) if small else wide, by, "inner")
     else:
         joined = pooled.withColumn("_batch", F.lit(0)).join(F.broadcast(wide.withColumn("_batch", F.lit(0))), "_batch")
     keep = [c for c in pooled.columns if c not in sensors]
