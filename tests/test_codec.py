@@ -110,3 +110,23 @@ def test_strict_decoding_fails_the_job(spark):
     rows = [(b"PVAAAAAAAA", EXPECTED[:-3], "t", 0, 1, ts, 0)]
     with pytest.raises(PythonException):
         decode_messages(spark.createDataFrame(rows, MESSAGE_SCHEMA), strict=True).collect()
+
+
+def test_publish_then_decode_round_trips_readings(spark, sf_tiny):
+    from pyspark.sql import functions as F
+
+    from tests.helpers import rows
+    from voltaic.schemas import SENSORS
+    from voltaic.sources.messages import publish_keyed_readings
+
+    readings = spark.read.parquet(f"{sf_tiny}/pv_readings.parquet")
+    published = publish_keyed_readings(readings, "solar.segment.02", 6)
+    assert published.where((F.col("partition") < 0) | (F.col("partition") > 5)).count() == 0
+    assert published.groupBy("key").agg(F.countDistinct("partition").alias("p")).where("p > 1").count() == 0
+    framed = published.select(
+        "key", "value", "topic", "partition", F.lit(0).cast("long").alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
+    decoded = decode_messages(framed).select("deviceID", "timestamp", *SENSORS)
+    expected = readings.where(F.col("deviceID").isNotNull())
+    assert rows(decoded.collect(), digits=9) == rows(expected.collect(), digits=9)
