@@ -69,6 +69,7 @@ def record_day_range(spark, tables_dir, topic: str = DEFAULT_TOPIC) -> tuple[dt.
 
 
 def reading_day_range(spark, tables_dir) -> tuple[dt.date, dt.date] | None:
+    """First and last UTC day of the exported readings."""
     row = table(spark, tables_dir, "pv_readings").agg(
         F.min(utc_date("timestamp")).alias("a"), F.max(utc_date("timestamp")).alias("b")
     ).first()
@@ -92,30 +93,37 @@ def topic_offset_ranges(spark: SparkSession, tables_dir: str, topic: str = DEFAU
 
 
 def message_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Defect counts of the messages of each topic and record day, to validate a batch before ingest."""
     return msg.message_quality_report(_decoded(spark, tables_dir))
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message that cannot give a clean reading, with the first reason, so ingest can go on without it."""
     return msg.quarantine_bad_messages(_decoded(spark, tables_dir))
 
 
 def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payloads delivered more than once (retries, replaying gateways), with copies and first and last time."""
     return msg.redelivered_messages(_decoded(spark, tables_dir))
 
 
 def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages recorded on a later UTC day than their reading, or before their reading's own time."""
     return msg.late_messages(_decoded(spark, tables_dir))
 
 
 def delivery_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of delivery lag per topic and reading day."""
     return msg.delivery_lag_quantiles(_decoded(spark, tables_dir))
 
 
 def approx_daily_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct reporting devices per topic and record day, with exact message counts."""
     return msg.approx_daily_devices(_decoded(spark, tables_dir))
 
 
 def daily_volume_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices, readings and payload bytes per topic and reading day against the 20 s cadence."""
     return msg.daily_volume_profile(_decoded(spark, tables_dir))
 
 
@@ -137,30 +145,37 @@ def _readings(spark, tables_dir) -> DataFrame:
 
 
 def previous_day_filter(spark: SparkSession, tables_dir: str, as_of=None, tz: str = "UTC") -> DataFrame:
+    """Readings of the calendar day before the run date in a time zone (default UTC)."""
     return ser.previous_day_filter(_readings(spark, tables_dir), as_of or DEFAULT_AS_OF, tz)
 
 
 def device_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's time-ordered series of the four sensors per UTC day."""
     return ser.device_series(_readings(spark, tables_dir))
 
 
 def running_sensor_history(spark: SparkSession, tables_dir: str, sensor: str = "voltage") -> DataFrame:
+    """Each reading with its device's values of one sensor up to and including its time."""
     return ser.running_sensor_history(_readings(spark, tables_dir), sensor)
 
 
 def device_day_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How completely each device reported each day against the 20 s cadence."""
     return ser.device_day_coverage(_readings(spark, tables_dir))
 
 
 def device_reading_gaps(spark: SparkSession, tables_dir: str, threshold_seconds: float = 60.0) -> DataFrame:
+    """Every interval longer than the threshold in which a device sent no reading."""
     return ser.device_reading_gaps(_readings(spark, tables_dir), threshold_seconds)
 
 
 def reading_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nulls, NaN, sentinel values and value range per device, day and sensor."""
     return ser.reading_quality_profile(_readings(spark, tables_dir))
 
 
 def dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct readings with the number of copies of each (re-exported chunks collapse)."""
     return ser.dedupe_readings(_readings(spark, tables_dir))
 
 
@@ -197,17 +212,20 @@ def scalogram_resize(spark: SparkSession, tables_dir: str, pool: str = "mean_abs
 
 
 def scalogram_energy(spark: SparkSession, tables_dir: str, by: str = "scale") -> DataFrame:
+    """Energy of each series per wavelet scale (or per time position with by='pos')."""
     if by == "pos":
         return sc.energy_by_position(_reading_series(spark, tables_dir), SERIES_KEYS)
     return sc.energy_by_scale(_reading_pooled(spark, tables_dir, pool=None, with_energy=True), SERIES_KEYS)
 
 
 def peak_energy_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wavelet scale with the most energy per device-day and sensor, and its share."""
     energy = sc.energy_by_scale(_reading_pooled(spark, tables_dir, pool=None, with_energy=True), SERIES_KEYS)
     return sc.peak_energy_scale(energy, SERIES_KEYS)
 
 
 def class_mean_scalogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cell-by-cell mean pooled scalogram per inspected fault class, sensor and scale."""
     by_scale = sc.pooled_by_scale(_reading_pooled(spark, tables_dir), SERIES_KEYS)
     return tr.class_mean_scalogram(by_scale, table(spark, tables_dir, "fault_labels"))
 
@@ -254,12 +272,14 @@ def minmax_transform_stored(
 
 
 def ingest_to_silver(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, as_of=None) -> DataFrame:
+    """The daily ingest: the previous day's messages of a topic to its silver batch, read back."""
     root = new_run_dir(spark, "silver")
     res = jobs.ingest_to_silver(spark, _messages_path(tables_dir), root, as_of or DEFAULT_AS_OF, topic)
     return res.rows if res.rows is not None else _empty(spark, SILVER_SCHEMA)
 
 
 def readings_to_silver(spark: SparkSession, tables_dir: str, topic: str = READINGS_TOPIC, as_of=None) -> DataFrame:
+    """The silver batch of one day built from exported reading files, read back."""
     root = new_run_dir(spark, "silver")
     res = jobs.readings_to_silver(spark, _readings(spark, tables_dir), root, as_of or DEFAULT_AS_OF, topic)
     return res.rows if res.rows is not None else _empty(spark, SILVER_SCHEMA)
@@ -282,6 +302,7 @@ def _weights(spark, tables_dir) -> dict:
 
 
 def predict_to_gold(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, as_of=None) -> DataFrame:
+    """Ingest a day to silver, then score it with the stored network into gold, read back."""
     as_of = as_of or DEFAULT_AS_OF
     run = new_run_dir(spark, "daily")
     jobs.ingest_to_silver(spark, _messages_path(tables_dir), f"{run}/silver", as_of, topic)
@@ -290,6 +311,7 @@ def predict_to_gold(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_T
 
 
 def daily_fault_run(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, as_of=None) -> DataFrame:
+    """The scheduled run for a topic and run date: ingest to silver, predict to gold, with the batch name."""
     run = new_run_dir(spark, "daily")
     out = jobs.daily_fault_run(
         spark, _messages_path(tables_dir), _weights(spark, tables_dir), f"{run}/silver", f"{run}/gold",
@@ -405,6 +427,7 @@ def _read_both_segments(spark, run: str) -> DataFrame | None:
 
 
 def labelled_training_set(spark: SparkSession, tables_dir: str, validation_fraction: float = 0.2) -> DataFrame:
+    """Labelled device-days of both segments with their tensors and a per-device train/validation split."""
     return tr.labelled_training_set(
         _both_segments_silver(spark, tables_dir), table(spark, tables_dir, "fault_labels"), validation_fraction
     )
@@ -418,14 +441,17 @@ def _scored_examples(spark, tables_dir, validation_fraction=0.2) -> DataFrame:
 
 
 def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy and cross-entropy of the stored network on the labelled examples, per split and overall."""
     return tr.classification_metrics(_scored_examples(spark, tables_dir))
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled examples by split, true label and predicted class."""
     return tr.confusion_matrix(_scored_examples(spark, tables_dir))
 
 
 def label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inspected device-days whose labels disagree, which training leaves out."""
     return tr.label_conflicts(table(spark, tables_dir, "fault_labels"))
 
 
@@ -446,11 +472,13 @@ def device_result_lookup(spark: SparkSession, tables_dir: str, device_id: str |
 
 
 def device_fault_history(spark: SparkSession, tables_dir: str, device_id: str | None = None) -> DataFrame:
+    """One device's classified days, newest first (default: the most requested device)."""
     device_id = device_id if device_id is not None else _most_requested(spark, tables_dir) or ""
     return srv.device_fault_history(all_days_gold(spark, tables_dir)[1], device_id)
 
 
 def lookup_requests_answer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged lookup request answered with the JSON body its raw parameter gets."""
     return srv.lookup_requests_answer(table(spark, tables_dir, "lookup_requests"), all_days_gold(spark, tables_dir)[1])
 
 
@@ -464,10 +492,12 @@ def latest_device_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fault_class_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices per predicted class and day, with their share of the day's fleet."""
     return srv.fault_class_daily_counts(all_days_gold(spark, tables_dir)[1])
 
 
 def fault_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices whose predicted class changed from their previous classified day."""
     return srv.fault_transitions(all_days_gold(spark, tables_dir)[1])
 
 
@@ -477,6 +507,7 @@ def fault_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_requested_devices(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k most requested device parameters in the lookup log."""
     return srv.top_requested_devices(table(spark, tables_dir, "lookup_requests"), k)
 
 
@@ -488,30 +519,37 @@ def _metrics(spark, tables_dir) -> DataFrame:
 
 
 def capacity_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CPU, memory, storage and workers per minute, worker type and pool, with pool totals."""
     return mon.capacity_rollup(_metrics(spark, tables_dir))
 
 
 def worker_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per application and minute, the share of pre-initialised workers that are running."""
     return mon.worker_utilization(_metrics(spark, tables_dir))
 
 
 def worker_utilization_gauge(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """One utilisation per application over a period, from average worker counts."""
     return mon.worker_utilization_gauge(_metrics(spark, tables_dir), start, end)
 
 
 def job_state_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per application and minute, the summed counters of the eight job states."""
     return mon.job_state_counts(_metrics(spark, tables_dir))
 
 
 def job_outcomes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per application and day, jobs succeeded, failed and cancelled, and the success rate."""
     return mon.job_outcomes_daily(_metrics(spark, tables_dir))
 
 
 def capacity_usage_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """vCPU-hours and memory and storage GB-hours per application, day, worker type and pool."""
     return mon.capacity_usage_hours(_metrics(spark, tables_dir))
 
 
 def metric_minute_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Application minutes whose metric samples are missing, repeated or null."""
     return mon.metric_minute_completeness(_metrics(spark, tables_dir))
 
 
