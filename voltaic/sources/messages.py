@@ -33,9 +33,14 @@ def kafka_batch_options(topic: str, start_ms: int, end_ms: int) -> dict[str, str
 
 
 def record_time_in(messages: DataFrame, start: dt.datetime, end: dt.datetime) -> Column:
-    """Record timestamp in [start, end), compared at the millisecond grain of the broker."""
-    ms = F.unix_millis(messages["timestamp"])
-    return (ms >= int(start.timestamp() * 1000)) & (ms < int(end.timestamp() * 1000))
+    """Record timestamp in [start, end).
+
+    For whole-millisecond bounds this equals comparing the broker's millisecond times with
+    [start, end - 1 ms], and comparing the column itself with literals lets Parquet skip
+    row groups by their time statistics.
+    """
+    ts = messages["timestamp"]
+    return (ts >= F.lit(start)) & (ts < F.lit(end))
 
 
 def topic_range_scan(
