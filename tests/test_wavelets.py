@@ -87,3 +87,18 @@ def test_full_transform_rows(spark):
     rows = wavelet_transform(series, ["deviceID", "period"]).where("sensor = 'voltage'").orderBy("scale").collect()
     assert len(rows) == 64
     assert np.allclose(rows[0]["coefficients"], [0.006345, 0.118609, -0.123129, -0.123129, 0.118609], atol=1e-6)
+
+
+def test_position_energy_equals_whole_series(spark):
+    from voltaic.operators.scalograms import energy_by_position
+
+    rng = np.random.default_rng(7)
+    day = dt.date(2026, 6, 15)
+    values = np.round(rng.normal(size=300) * 20) / 4
+    rows = _rows("PVAAAAAAAA", day, values, copies=2)
+    readings = spark.createDataFrame(rows, READING_SCHEMA).withColumn("period", utc_day_start("timestamp"))
+    got = energy_by_position(readings, ["deviceID", "period"], chunk=128, chunks_per_task=2)
+    voltage = sorted((r["index"], r["energy"]) for r in got.where("sensor = 'voltage'").collect())
+    w = wv.cwt(np.repeat(values, 2))
+    assert [i for i, _ in voltage] == list(range(600))
+    assert np.allclose([e for _, e in voltage], (w**2).sum(axis=0), rtol=1e-9)

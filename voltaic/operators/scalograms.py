@@ -71,26 +71,36 @@ def _sum_arrays(col: str, length: int) -> Column:
     return F.aggregate(F.collect_list(col), zero, lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b))
 
 
+def _chunks(pdf: pd.DataFrame, chunk: int, per_task: int, reach: int):
+    """Yield (n, first position, sensor stack) for each chunk of the task's chunk group.
+
+    The stack holds the four sensors over the chunk's positions plus `reach` on each side
+    (within [0, n)); positions come from the runs of distinct readings and their copies.
+    """
+    pdf = pdf.sort_values("run_start", kind="stable")
+    n = int(pdf["n"].iloc[0])
+    group = int(pdf["chunk_group"].iloc[0])
+    starts = pdf["run_start"].to_numpy(np.int64)
+    ends = pdf["run_end"].to_numpy(np.int64)
+    values = np.stack([pdf[s].to_numpy(np.float64) for s in SENSORS])
+    n_chunks = -(-n // chunk)
+    for c in range(group * per_task, min((group + 1) * per_task, n_chunks)):
+        core0, core1 = c * chunk, min(n, (c + 1) * chunk)
+        s0, e0 = max(0, core0 - reach), min(n, core1 + reach)
+        i0 = int(np.searchsorted(ends, s0, side="right"))
+        i1 = int(np.searchsorted(starts, e0, side="left"))
+        lengths = np.clip(ends[i0:i1], s0, e0) - np.clip(starts[i0:i1], s0, e0)
+        yield n, core0, core1, s0, np.repeat(values[:, i0:i1], lengths, axis=1)
+
+
 def _chunk_task(keys, wavelet, scales, width, pool_mode, chunk, per_task, reach, with_energy):
     n_scales = len(scales)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("run_start", kind="stable")
-        n = int(pdf["n"].iloc[0])
-        group = int(pdf["chunk_group"].iloc[0])
-        starts = pdf["run_start"].to_numpy(np.int64)
-        ends = pdf["run_end"].to_numpy(np.int64)
-        values = np.stack([pdf[s].to_numpy(np.float64) for s in SENSORS])
         pooled = np.zeros((len(SENSORS), n_scales, width))
         energy = np.zeros((len(SENSORS), n_scales))
-        n_chunks = -(-n // chunk)
-        for c in range(group * per_task, min((group + 1) * per_task, n_chunks)):
-            core0, core1 = c * chunk, min(n, (c + 1) * chunk)
-            s0, e0 = max(0, core0 - reach), min(n, core1 + reach)
-            i0 = int(np.searchsorted(ends, s0, side="right"))
-            i1 = int(np.searchsorted(starts, e0, side="left"))
-            lengths = np.clip(ends[i0:i1], s0, e0) - np.clip(starts[i0:i1], s0, e0)
-            x = np.repeat(values[:, i0:i1], lengths, axis=1)
+        n = int(pdf["n"].iloc[0])
+        for n, core0, core1, s0, x in _chunks(pdf, chunk, per_task, reach):
             w = wv.cwt(x, wavelet, scales)[..., core0 - s0 : core1 - s0]
             if pool_mode is not None:
                 pooled += wv.pool_partial(w, core0, n, width, pool_mode)
@@ -108,6 +118,36 @@ def _chunk_task(keys, wavelet, scales, width, pool_mode, chunk, per_task, reach,
     return run
 
 
+def _position_energy_task(keys, wavelet, scales, chunk, per_task, reach):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        frames = []
+        for _, core0, core1, s0, x in _chunks(pdf, chunk, per_task, reach):
+            w = wv.cwt(x, wavelet, scales)[..., core0 - s0 : core1 - s0]
+            energy = np.einsum("sij,sij->sj", w, w)
+            length = core1 - core0
+            frame = {k: [pdf[k].iloc[0]] * (len(SENSORS) * length) for k in keys}
+            frame["sensor"] = np.repeat(np.array(SENSORS, dtype=object), length)
+            frame["index"] = np.tile(np.arange(core0, core1, dtype=np.int32), len(SENSORS))
+            frame["energy"] = energy.ravel()
+            frames.append(pd.DataFrame(frame))
+        if not frames:
+            return pd.DataFrame({k: [] for k in [*keys, "sensor", "index", "energy"]})
+        return pd.concat(frames, ignore_index=True)
+
+    return run
+
+
+def _chunk_groups(readings: DataFrame, keys: list[str], reach: int, span: int) -> DataFrame:
+    """Runs of distinct readings, each sent to every chunk group its positions (with halo) touch."""
+    runs = sensor_runs(readings, keys)
+    first = F.greatest(F.lit(0), F.floor((F.col("run_start") - reach) / span))
+    last = F.least(F.floor((F.col("n") - 1) / span), F.floor((F.col("run_end") + reach - 1) / span))
+    tasks = runs.withColumn("chunk_group", F.explode(F.sequence(first.cast("long"), last.cast("long"))))
+    # Without this exchange the tasks would inherit the window's partitioning by key, and
+    # every chunk group of a long series would run in the same task.
+    return tasks.repartition(*keys, "chunk_group")
+
+
 def pooled_scalograms(
     readings: DataFrame,
     keys: list[str],
@@ -126,11 +166,7 @@ def pooled_scalograms(
     """
     scales = tuple(int(a) for a in scales)
     reach = wv.halo(wavelet, scales)
-    span = chunk * chunks_per_task
-    runs = sensor_runs(readings, keys)
-    first = F.greatest(F.lit(0), F.floor((F.col("run_start") - reach) / span))
-    last = F.least(F.floor((F.col("n") - 1) / span), F.floor((F.col("run_end") + reach - 1) / span))
-    tasks = runs.withColumn("chunk_group", F.explode(F.sequence(first.cast("long"), last.cast("long"))))
+    tasks = _chunk_groups(readings, keys, reach, chunk * chunks_per_task)
 
     key_fields = [readings.schema[k] for k in keys]
     fields = key_fields + [T.StructField("n", T.LongType())]
@@ -138,9 +174,7 @@ def pooled_scalograms(
         fields += [T.StructField(s, T.ArrayType(T.DoubleType())) for s in SENSORS]
     if with_energy:
         fields += [T.StructField(f"energy_{s}", T.ArrayType(T.DoubleType())) for s in SENSORS]
-    # Without this exchange the tasks would inherit the window's partitioning by key, and
-    # every chunk group of a long series would run in the same task.
-    partial = tasks.repartition(*keys, "chunk_group").groupBy(*keys, "chunk_group").applyInPandas(
+    partial = tasks.groupBy(*keys, "chunk_group").applyInPandas(
         _chunk_task(keys, wavelet, scales, width, pool, chunk, chunks_per_task, reach, with_energy),
         T.StructType(fields),
     )
@@ -219,31 +253,30 @@ def energy_by_scale(energies: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _position_energy_rows(keys, wavelet, scales):
-    def run(batches):
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                w = wv.cwt(np.asarray(row.x, dtype=np.float64), wavelet, scales)
-                e = np.einsum("ij,ij->j", w, w)
-                out = {k: [getattr(row, k)] * len(e) for k in keys}
-                out["sensor"] = [row.sensor] * len(e)
-                out["index"] = np.arange(len(e), dtype=np.int32)
-                out["energy"] = e
-                yield pd.DataFrame(out)
-
-    return run
-
+def energy_by_position(
+    readings: DataFrame,
+    keys: list[str],
+    wavelet: str = "morl",
+    scales=wv.DEFAULT_SCALES,
+    chunk: int = DEFAULT_CHUNK,
+    chunks_per_task: int = CHUNKS_PER_TASK,
+) -> DataFrame:
+    """One row per key, sensor and time position with the energy summed over scales.
 
-def energy_by_position(series: DataFrame, keys: list[str], wavelet: str = "morl", scales=wv.DEFAULT_SCALES) -> DataFrame:
-    """One row per key, sensor and time position with the energy summed over scales."""
+    Computed chunk by chunk like the pooled features, so a long series is spread over tasks
+    and each task emits only the rows of its own positions.
+    """
     scales = tuple(int(a) for a in scales)
-    long = series_by_sensor(series, keys)
-    fields = [series.schema[k] for k in keys] + [
+    reach = wv.halo(wavelet, scales)
+    tasks = _chunk_groups(readings, keys, reach, chunk * chunks_per_task)
+    fields = [readings.schema[k] for k in keys] + [
         T.StructField("sensor", T.StringType()),
         T.StructField("index", T.IntegerType()),
         T.StructField("energy", T.DoubleType()),
     ]
-    return long.mapInPandas(_position_energy_rows(keys, wavelet, scales), T.StructType(fields))
+    return tasks.groupBy(*keys, "chunk_group").applyInPandas(
+        _position_energy_task(keys, wavelet, scales, chunk, chunks_per_task, reach), T.StructType(fields)
+    )
 
 
 def peak_energy_scale(energy: DataFrame, keys: list[str]) -> DataFrame:

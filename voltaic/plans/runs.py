@@ -214,7 +214,8 @@ def scalogram_resize(spark: SparkSession, tables_dir: str, pool: str = "mean_abs
 def scalogram_energy(spark: SparkSession, tables_dir: str, by: str = "scale") -> DataFrame:
     """Energy of each series per wavelet scale (or per time position with by='pos')."""
     if by == "pos":
-        return sc.energy_by_position(_reading_series(spark, tables_dir), SERIES_KEYS)
+        clean = ser.clean_readings(_readings(spark, tables_dir)).withColumn("period", utc_day_start("timestamp"))
+        return sc.energy_by_position(clean, SERIES_KEYS)
     return sc.energy_by_scale(_reading_pooled(spark, tables_dir, pool=None, with_energy=True), SERIES_KEYS)
 
 
