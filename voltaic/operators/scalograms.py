@@ -72,10 +72,11 @@ def _sum_arrays(col: str, length: int) -> Column:
 
 
 def _chunks(pdf: pd.DataFrame, chunk: int, per_task: int, reach: int):
-    """Yield (n, first position, sensor stack) for each chunk of the task's chunk group.
+    """Yield (n, core start, core end, stack start, stack) for each chunk of the task's group.
 
-    The stack holds the four sensors over the chunk's positions plus `reach` on each side
-    (within [0, n)); positions come from the runs of distinct readings and their copies.
+    The chunk's own positions are [core start, core end). The stack holds the four sensors
+    from stack start over those positions plus `reach` on each side (within [0, n)), built
+    from the runs of distinct readings and their copies.
     """
     pdf = pdf.sort_values("run_start", kind="stable")
     n = int(pdf["n"].iloc[0])
