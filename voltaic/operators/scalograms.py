@@ -4,9 +4,9 @@ Pooled features are built without ever holding a whole device-day in one task:
 
 1. Exact repeated readings are collapsed into one row with a copy count (partial
    aggregation, so a gateway replaying a reading many times costs one row per reading).
-2. Prefix sums of copies over the distinct readings of each device-day (per hour, plus each
-   hour's offset) give every reading its run of positions [run_start, run_start + copies)
-   in the time-ordered series.
+2. Prefix sums of copies over the distinct readings of each device-day (per 15-minute
+   bucket, plus each bucket's offset) give every reading its run of positions
+   [run_start, run_start + copies) in the time-ordered series.
 3. Positions are cut into chunks of `chunk` samples; each chunk also needs `halo` samples on
    either side, because the widest filter reaches that far. Runs are sent to every chunk
    group they touch and an Arrow-batched task transforms each chunk with FFTs, keeping only
@@ -32,13 +32,14 @@ DEFAULT_CHUNK = 16384
 CHUNKS_PER_TASK = 16
 
 
-def sensor_runs(readings: DataFrame, keys: list[str], bucket_seconds: int = 3600) -> DataFrame:
+def sensor_runs(readings: DataFrame, keys: list[str], bucket_seconds: int = 900) -> DataFrame:
     """Distinct readings per key with their copy count and position run in the ordered series.
 
     Readings must already be clean (no null or NaN sensor). The order is by timestamp, then
     voltage, current, temperature and irradiance. Positions are a prefix sum of copies,
-    computed in two levels so that no window holds more than one hour of one key: a window
-    within each (key, hour), plus the hour's offset from a window over per-hour totals.
+    computed in two levels so that no window holds more than `bucket_seconds` (15 minutes)
+    of one key: a window within each (key, bucket), plus the bucket's offset from a window
+    over per-bucket totals.
     """
     bucket = F.floor(F.unix_micros("timestamp") / F.lit(bucket_seconds * 1_000_000))
     distinct = (
@@ -46,7 +47,7 @@ def sensor_runs(readings: DataFrame, keys: list[str], bucket_seconds: int = 3600
         .agg(F.count(F.lit(1)).alias("copies"))
         .withColumn("_bucket", bucket)
     )
-    # An hour's total of copies is its number of readings, so the totals come straight from
+    # A bucket's total of copies is its number of readings, so the totals come straight from
     # the readings with partial aggregation, without a second pass over the distinct rows.
     totals = readings.groupBy(*keys, bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_in_bucket"))
     by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
