@@ -134,6 +134,21 @@ def loss_and_gradients(params: dict, x: np.ndarray, labels: np.ndarray):
     return loss, grads
 
 
+# Standard deviation of a unit normal truncated to [-2, 2]; dividing by it keeps the variance.
+_TRUNCATED_STD = 0.87962566103423978
+
+
+def _he_normal(rng, shape, fan_in):
+    """Normal with variance 2 / fan_in, truncated at two standard deviations (redrawn)."""
+    std = np.sqrt(2.0 / fan_in) / _TRUNCATED_STD
+    w = rng.normal(0.0, std, shape)
+    outside = np.abs(w) > 2 * std
+    while outside.any():
+        w[outside] = rng.normal(0.0, std, int(outside.sum()))
+        outside = np.abs(w) > 2 * std
+    return w
+
+
 def initial_parameters(seed: int = 0) -> dict:
     """Glorot-uniform first conv and last dense kernels, He-normal other kernels, zero biases."""
     rng = np.random.default_rng(seed)
@@ -145,8 +160,7 @@ def initial_parameters(seed: int = 0) -> dict:
             limit = np.sqrt(6.0 / (fan_in + fan_out))
             params[f"{layer}/kernel"] = rng.uniform(-limit, limit, shape)
         else:
-            std = np.sqrt(2.0 / fan_in)
-            params[f"{layer}/kernel"] = np.clip(rng.normal(0, std, shape), -2 * std, 2 * std)
+            params[f"{layer}/kernel"] = _he_normal(rng, shape, fan_in)
         params[f"{layer}/bias"] = np.zeros(shape[-1])
     return params
 
