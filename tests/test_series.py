@@ -27,6 +27,7 @@ def test_day_bounds_and_label():
 
 
 def test_previous_day_edges(spark):
+    # Made-up readings for the test, on and around the day's edges.
     rows = [
         ("PV1", _ts(0), 1.0, 1.0, 1.0, 1.0),
         ("PV1", _ts(23, 59, 59, 999500), 2.0, 1.0, 1.0, 1.0),
@@ -53,6 +54,7 @@ def test_running_history_ties_and_nulls(spark):
 
 
 def test_series_order_repeats_and_exact_ids(spark):
+    # Made-up readings for the test: shuffled, tied, repeated, NaN and an id that differs by case.
     nan = float("nan")
     rows = [
         ("PV1", _ts(2), 2.0, 1.0, 1.0, 1.0),
@@ -68,6 +70,7 @@ def test_series_order_repeats_and_exact_ids(spark):
 
 
 def test_coverage_and_gaps(spark):
+    # Made-up readings for the test, with a repeat, a gap and a reading after midnight.
     rows = [("PV1", _ts(10, 0, s), 1.0, 1.0, 1.0, 1.0) for s in (0, 20, 20, 40)]
     rows += [("PV1", _ts(10, 5, 0), 1.0, 1.0, 1.0, 1.0), ("PV1", _ts(0, 0, 30, day=16), 1.0, 1.0, 1.0, 1.0)]
     df = spark.createDataFrame(rows, READING_SCHEMA)

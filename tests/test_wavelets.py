@@ -55,6 +55,7 @@ def test_pool_bins():
 
 
 def _rows(device, day, values, copies=1):
+    # Made-up readings for the test: one every 20 s from 06:00, each repeated `copies` times.
     start = dt.datetime(day.year, day.month, day.day, 6, tzinfo=dt.timezone.utc)
     rows = []
     for i, v in enumerate(values):
