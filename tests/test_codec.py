@@ -130,3 +130,27 @@ def test_publish_then_decode_round_trips_readings(spark, sf_tiny):
     decoded = decode_messages(framed).select("deviceID", "timestamp", *SENSORS)
     expected = readings.where(F.col("deviceID").isNotNull())
     assert rows(decoded.collect(), digits=9) == rows(expected.collect(), digits=9)
+
+
+@settings(max_examples=100, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.one_of(st.none(), st.text(max_size=300)),
+            st.one_of(st.none(), st.integers(min_value=-(2**63), max_value=2**63 - 1)),
+            floats, floats, floats, floats,
+        ),
+        max_size=30,
+    )
+)
+def test_batch_encoder_matches_single_records(rows):
+    from voltaic.functions.avro import encode_values
+
+    cols = list(zip(*rows)) if rows else [[]] * 6
+    arrays = [pa.array(cols[0], pa.string()), pa.array(cols[1], pa.int64())]
+    arrays += [pa.array(c, pa.float32()) for c in cols[2:]]
+    expected = []
+    for r in rows:
+        f32 = [None if v is None else struct.unpack("<f", struct.pack("<f", v))[0] for v in r[2:]]
+        expected.append(encode_record(r[0], r[1], *f32))
+    assert encode_values(*arrays).to_pylist() == expected

@@ -7,8 +7,10 @@ this order, each a union of null and its type:
     temperature float, irradiance float
 
 Spark's own `from_avro` / `to_avro` need the external spark-avro package. These functions
-do the same job for this one schema inside Arrow UDFs: the decoder walks whole batches of
-values with NumPy, one field at a time across all rows, so no Python code runs per message.
+do the same job for this one schema inside Arrow UDFs: the decoder and the encoder walk
+whole batches with NumPy, one field at a time across all rows, so no Python code runs per
+message. `encode_record` encodes a single reading and serves as the plain statement of the
+format.
 """
 
 from __future__ import annotations
@@ -220,10 +222,88 @@ _decode_lenient = F.arrow_udf(_lenient, DECODED_TYPE).asNondeterministic()
 _decode_strict = F.arrow_udf(_strict, DECODED_TYPE).asNondeterministic()
 
 
+def _varint_sizes(values: np.ndarray) -> np.ndarray:
+    """Bytes of the base-128 varint of each unsigned value."""
+    sizes = np.ones(values.shape[0], dtype=np.int64)
+    rest = values >> np.uint64(7)
+    while rest.any():
+        sizes += rest > 0
+        rest = rest >> np.uint64(7)
+    return sizes
+
+
+def _put_varints(buf: np.ndarray, pos: np.ndarray, values: np.ndarray, rows: np.ndarray) -> None:
+    """Write the varint of values[rows] at pos[rows], advancing pos."""
+    v = values[rows].copy()
+    at = pos[rows]
+    more = np.ones(v.shape[0], dtype=bool)
+    while more.any():
+        byte = (v & np.uint64(0x7F)).astype(np.uint8)
+        v = v >> np.uint64(7)
+        cont = more & (v > 0)
+        buf[at[more]] = byte[more] | np.where(cont[more], 0x80, 0).astype(np.uint8)
+        at = at + more
+        more = cont
+    pos[rows] = at
+
+
+def _zigzag_array(values: np.ndarray) -> np.ndarray:
+    v = values.astype(np.int64)
+    return ((v << np.int64(1)) ^ (v >> np.int64(63))).view(np.uint64)
+
+
+def encode_values(ids: pa.Array, ts: pa.Array, *floats: pa.Array) -> pa.BinaryArray:
+    """Encode whole Arrow columns of readings as bare Avro records, one field at a time."""
+    n = len(ids)
+    ids = ids.cast(pa.large_string())
+    id_ok = ~np.asarray(ids.is_null().to_numpy(zero_copy_only=False), dtype=bool)
+    id_offsets = np.frombuffer(ids.buffers()[1], dtype=np.int64)[ids.offset : ids.offset + n + 1]
+    id_data = ids.buffers()[2]
+    id_bytes = np.frombuffer(id_data, dtype=np.uint8) if id_data is not None else np.zeros(0, np.uint8)
+    id_len = np.where(id_ok, id_offsets[1:] - id_offsets[:-1], 0)
+    len_zz = (2 * id_len).astype(np.uint64)
+    ts_ok = ~np.asarray(ts.is_null().to_numpy(zero_copy_only=False), dtype=bool)
+    ts_zz = _zigzag_array(ts.fill_null(0).to_numpy(zero_copy_only=False))
+    float_ok = [~np.asarray(f.is_null().to_numpy(zero_copy_only=False), dtype=bool) for f in floats]
+    float_vals = [f.cast(pa.float32()).fill_null(0).to_numpy(zero_copy_only=False).astype("<f4") for f in floats]
+
+    size = 1 + np.where(id_ok, _varint_sizes(len_zz) + id_len, 0)
+    size += 1 + np.where(ts_ok, _varint_sizes(ts_zz), 0)
+    for ok in float_ok:
+        size += 1 + 4 * ok
+    offsets = np.concatenate([[0], np.cumsum(size)]).astype(np.int64)
+    buf = np.zeros(int(offsets[-1]), dtype=np.uint8)
+    pos = offsets[:-1].copy()
+
+    buf[pos] = np.where(id_ok, 2, 0)
+    pos += 1
+    _put_varints(buf, pos, len_zz, np.nonzero(id_ok)[0])
+    total = int(id_len.sum())
+    if total:
+        src = np.repeat(id_offsets[:-1] - np.cumsum(id_len) + id_len, id_len) + np.arange(total)
+        dst = np.repeat(pos - np.cumsum(id_len) + id_len, id_len) + np.arange(total)
+        buf[dst] = id_bytes[src]
+    pos += id_len
+    buf[pos] = np.where(ts_ok, 2, 0)
+    pos += 1
+    _put_varints(buf, pos, ts_zz, np.nonzero(ts_ok)[0])
+    for ok, vals in zip(float_ok, float_vals):
+        buf[pos] = np.where(ok, 2, 0)
+        pos += 1
+        rows = np.nonzero(ok)[0]
+        if rows.size:
+            buf[pos[rows, None] + np.arange(4)] = vals[rows].view(np.uint8).reshape(-1, 4)
+        pos += 4 * ok
+    data = pa.py_buffer(buf.tobytes())
+    if offsets[-1] < 2**31:
+        return pa.BinaryArray.from_buffers(pa.binary(), n, [None, pa.py_buffer(offsets.astype(np.int32).tobytes()), data])
+    large = pa.LargeBinaryArray.from_buffers(pa.large_binary(), n, [None, pa.py_buffer(offsets.tobytes()), data])
+    return large.cast(pa.binary())
+
+
 @F.arrow_udf(T.BinaryType())
 def _encode(ids: pa.Array, ts: pa.Array, v: pa.Array, c: pa.Array, t: pa.Array, i: pa.Array) -> pa.Array:
-    cols = [a.to_pylist() for a in (ids, ts, v, c, t, i)]
-    return pa.array([encode_record(*row) for row in zip(*cols)], type=pa.binary())
+    return encode_values(ids, ts, v, c, t, i)
 
 
 def decode_reading(value: Column | str, strict: bool = False) -> Column:
