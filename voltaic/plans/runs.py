@@ -507,6 +507,11 @@ def fault_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return srv.fault_streaks(all_days_gold(spark, tables_dir)[1])
 
 
+def device_fault_trend(spark: SparkSession, tables_dir: str, last_days: int = 7) -> DataFrame:
+    """Per device, the share of each predicted class over its last classified days."""
+    return srv.device_fault_trend(all_days_gold(spark, tables_dir)[1], last_days)
+
+
 def top_requested_devices(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k most requested device parameters in the lookup log."""
     return srv.top_requested_devices(table(spark, tables_dir, "lookup_requests"), k)
