@@ -103,3 +103,18 @@ def test_position_energy_equals_whole_series(spark):
     w = wv.cwt(np.repeat(values, 2))
     assert [i for i, _ in voltage] == list(range(600))
     assert np.allclose([e for _, e in voltage], (w**2).sum(axis=0), rtol=1e-9)
+
+
+def test_hot_device_day_spreads_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from voltaic.operators.scalograms import _chunk_groups
+
+    rng = np.random.default_rng(8)
+    values = np.round(rng.normal(size=400) * 20) / 4
+    rows = _rows("PVHOT00001", dt.date(2026, 6, 15), values, copies=40)
+    readings = spark.createDataFrame(rows, READING_SCHEMA).withColumn("period", utc_day_start("timestamp"))
+    tasks = _chunk_groups(readings, ["deviceID", "period"], reach=513, span=1024)
+    placed = tasks.select("chunk_group", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len({r["chunk_group"] for r in placed}) == 16
+    assert len({r["task"] for r in placed}) > 1

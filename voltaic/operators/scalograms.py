@@ -146,8 +146,11 @@ def _chunk_groups(readings: DataFrame, keys: list[str], reach: int, span: int) -
     last = F.least(F.floor((F.col("n") - 1) / span), F.floor((F.col("run_end") + reach - 1) / span))
     tasks = runs.withColumn("chunk_group", F.explode(F.sequence(first.cast("long"), last.cast("long"))))
     # Without this exchange the tasks would inherit the window's partitioning by key, and
-    # every chunk group of a long series would run in the same task.
-    return tasks.repartition(*keys, "chunk_group")
+    # every chunk group of a long series would run in the same task. The partition count is
+    # given explicitly: adaptive execution sizes partitions by input bytes and would merge
+    # these small inputs back together, although each chunk is heavy to transform.
+    partitions = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tasks.repartition(partitions, *keys, "chunk_group")
 
 
 def pooled_scalograms(
