@@ -180,6 +180,15 @@ def readings_backfill(
     return table.where(F.col("day").between(F.lit(days[0]), F.lit(days[-1])))
 
 
+def spread_rows(silver: DataFrame, spark: SparkSession) -> DataFrame:
+    """Silver rows spread over `spark.sql.shuffle.partitions` tasks before scoring.
+
+    A 128 MB file split holds about 2,000 device-days of 64 KB, each needing 67 million
+    multiply-adds, so scoring the splits as read would use only a handful of tasks.
+    """
+    return silver.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _parameters(weights) -> dict:
     if isinstance(weights, dict):
         return weights
@@ -206,7 +215,7 @@ def predict_to_gold(
         return None
     if not overwrite and batch_exists(spark, gold_root, topic, day):
         raise BatchExists(f"gold batch {topic}/{day} already exists")
-    write_gold(score(silver, _parameters(weights), spark), gold_root)
+    write_gold(score(spread_rows(silver, spark), _parameters(weights), spark), gold_root)
     return gold_scan(spark, gold_root, topic, day)
 
 
@@ -235,7 +244,7 @@ def gold_backfill(
             raise BatchExists(f"gold batches already exist for {topic}: {taken}")
     params = _parameters(weights)
     silver = silver_scan(spark, silver_root, topic).where(F.col("day").isin(*silver_days))
-    write_gold(score(silver, params, spark), gold_root)
+    write_gold(score(spread_rows(silver, spark), params, spark), gold_root)
     return gold_scan(spark, gold_root, topic).where(F.col("day").isin(*silver_days))
 
 

@@ -382,7 +382,7 @@ def gold_backfill(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOP
 
 def cnn_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class probabilities of every silver row of both segments, all days."""
-    silver = _both_segments_silver(spark, tables_dir)
+    silver = jobs.spread_rows(_both_segments_silver(spark, tables_dir), spark)
     return score(silver, _weights(spark, tables_dir), spark).select("deviceID", "period", "probabilities")
 
 
@@ -438,7 +438,7 @@ def _scored_examples(spark, tables_dir, validation_fraction=0.2) -> DataFrame:
     examples = tr.labelled_examples(
         _both_segments_silver(spark, tables_dir), table(spark, tables_dir, "fault_labels"), validation_fraction
     )
-    return score(examples, _weights(spark, tables_dir), spark)
+    return score(jobs.spread_rows(examples, spark), _weights(spark, tables_dir), spark)
 
 
 def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
