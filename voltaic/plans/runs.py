@@ -186,9 +186,27 @@ def _reading_series(spark, tables_dir) -> DataFrame:
     return ser.device_series(_readings(spark, tables_dir))
 
 
+# Pooled scalograms and energies of the readings, keyed like the gold builds.
+_POOLED_BUILDS: dict[tuple, DataFrame] = {}
+
+
 def _reading_pooled(spark, tables_dir, pool="mean_abs", with_energy=False) -> DataFrame:
+    """Pooled scalograms (and scale energies) of every device-day of the readings.
+
+    The default pooling and the energies come from one checkpointed pass, shared by the
+    wavelet reports of a session while the readings file is unchanged.
+    """
     clean = ser.clean_readings(_readings(spark, tables_dir)).withColumn("period", utc_day_start("timestamp"))
-    return sc.pooled_scalograms(clean, SERIES_KEYS, pool=pool, with_energy=with_energy)
+    if pool not in ("mean_abs", None):
+        return sc.pooled_scalograms(clean, SERIES_KEYS, pool=pool, with_energy=with_energy)
+    signature = _file_signature(tables_dir, ("pv_readings",))
+    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), signature)
+    if signature is None or key not in _POOLED_BUILDS:
+        both = checkpointed(sc.pooled_scalograms(clean, SERIES_KEYS, pool="mean_abs", with_energy=True))
+        if signature is None:
+            return both
+        _POOLED_BUILDS[key] = both
+    return _POOLED_BUILDS[key]
 
 
 def cwt_morlet(spark: SparkSession, tables_dir: str) -> DataFrame:
