@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -132,11 +133,12 @@ def upsert_keyed(spark: SparkSession, root: str, updates: DataFrame, keys: list[
 
 
 def _snapshots(spark: SparkSession, root: str) -> list[str]:
+    """Snapshot folders of a keyed table, oldest first, from the file listing alone."""
     table = read_table(spark, root)
     if table is None or "snapshot" not in table.columns:
         return []
-    values = sorted(r[0] for r in table.select("snapshot").distinct().collect())
-    return [f"snapshot={v:012d}" for v in values]
+    values = {int(m.group(1)) for f in table.inputFiles() for m in [re.search(r"snapshot=(\d+)", f)] if m}
+    return [f"snapshot={v:012d}" for v in sorted(values)]
 
 
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
