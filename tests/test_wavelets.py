@@ -118,3 +118,14 @@ def test_hot_device_day_spreads_over_tasks(spark):
     placed = tasks.select("chunk_group", F.spark_partition_id().alias("task")).distinct().collect()
     assert len({r["chunk_group"] for r in placed}) == 16
     assert len({r["task"] for r in placed}) > 1
+
+
+@pytest.mark.parametrize("n", [1, 5, 63, 64, 65, 100, 1299, 4320])
+def test_bins_are_nonempty_and_tile_long_series(n):
+    lo, hi = wv.bin_edges(n)
+    assert np.all(hi > lo) and np.all(np.diff(lo) >= 0) and hi.max() <= max(n, 1)
+    if n >= 64:
+        assert lo[0] == 0 and hi[-1] == n and np.array_equal(hi[:-1], lo[1:])
+    x = np.random.default_rng(n).normal(size=(3, n))
+    chunked = sum(wv.pool_partial(x[:, a : a + 17], a, n) for a in range(0, n, 17))
+    assert np.allclose(chunked, wv.pool(x))
