@@ -22,7 +22,8 @@ from voltaic.llm import tokens
 from voltaic.llm.tables import running_totals, shuffle_partitions
 from voltaic.session import new_run_dir, table
 
-BLOCK_IDS = 8192
+#: Ids in a block, fewer in a short segment so that it still has many blocks to code at once.
+BLOCK_IDS, SHORT_BLOCK = 8192, 1024
 LANES = 512
 #: Cases: right by order 2, right by order 1, 16 classes of places in the list (1, 2-3, 4-7, ...), new.
 ORDER_2, ORDER_1, FIRST_CLASS, NEW, CASES = 0, 1, 2, 18, 19
@@ -193,10 +194,10 @@ def _runs(blocks: int) -> list[np.ndarray]:
 
 
 def compress(ids: np.ndarray) -> bytes:
-    """Blocks of `BLOCK_IDS` ids, each as its number of ids, bytes and checksum (32 bits each) and its code."""
+    """Blocks of up to `BLOCK_IDS` ids, each as its number of ids, bytes and checksum (32 bits each) and its code."""
     if not len(ids):
         return b""
-    steps = min(BLOCK_IDS, len(ids))
+    steps = min(BLOCK_IDS, max(SHORT_BLOCK, -(-len(ids) // LANES)), len(ids))
     rows = np.zeros((-(-len(ids) // steps), steps), np.uint32)
     rows.ravel()[:len(ids)] = ids
     parts = []
