@@ -60,3 +60,11 @@ def test_outcomes_completeness_and_hours(spark):
         (F.col("worker_type") == "Spark_Executor") & (F.col("capacity_type") == "PreInitCapacity")
     ).first()
     assert abs(hours["vcpu_hours"] - 8.0 / 60) < 1e-12
+
+
+def test_capacity_rollup_keeps_samples_without_pool_or_worker_type(spark):
+    at = dt.datetime(2026, 6, 15, 13, 0, 5, tzinfo=dt.timezone.utc)
+    samples = [("a", "CPUAllocated", "Spark_Driver", None, 4.0), ("a", "CPUAllocated", None, None, 2.0), ("a", "IdleWorkerCount", None, None, 1.0)]
+    metrics = spark.createDataFrame([(at, *s) for s in samples], "ts timestamp, application_id string, metric string, worker_type string, capacity_type string, value double")
+    found = {(r.capacity_type, r.worker_type): (r.cpu, r.workers) for r in capacity_rollup(metrics).collect()}
+    assert found == {(None, "Spark_Driver"): (4.0, None), (None, None): (6.0, None)}

@@ -60,3 +60,8 @@ def test_weights_round_trip(spark):
     params = nn.initial_parameters(3)
     back = load_parameters(parameters_frame(spark, params))
     assert all(np.allclose(back[k], params[k].astype(np.float32)) for k in params)
+
+
+def test_pooling_gradient_goes_to_the_first_of_tied_maxima():
+    pre = np.array([[1.0, 0.0], [0.0, 1.0]]).reshape(1, 2, 2, 1)
+    assert nn._maxpool_backward(np.full((1, 1, 1, 1), 5.0), pre).ravel().tolist() == [5.0, 0.0, 0.0, 0.0]

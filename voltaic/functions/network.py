@@ -86,13 +86,10 @@ def predict(params: dict, x: np.ndarray, batch: int = 32) -> np.ndarray:
 
 def _maxpool_backward(grad, pre):
     b, h, w, c = pre.shape
-    blocks = pre.reshape(b, h // 2, 2, w // 2, 2, c)
-    mx = blocks.max(axis=(2, 4), keepdims=True)
-    mask = blocks == mx
-    # Route each pooled gradient to the first maximum of its 2x2 block only.
-    first = np.cumsum(np.cumsum(mask, axis=2), axis=4)
-    mask &= first == 1
-    return (mask * grad.reshape(b, h // 2, 1, w // 2, 1, c)).reshape(pre.shape)
+    # Each pooled gradient goes to the first maximum of its 2x2 block only.
+    cells = pre.reshape(b, h // 2, 2, w // 2, 2, c).transpose(0, 1, 3, 5, 2, 4).reshape(b, h // 2, w // 2, c, 4)
+    routed = (np.arange(4) == cells.argmax(axis=-1)[..., None]) * grad.reshape(b, h // 2, w // 2, c, 1)
+    return routed.reshape(b, h // 2, w // 2, c, 2, 2).transpose(0, 1, 4, 2, 5, 3).reshape(pre.shape)
 
 
 def _conv_backward(grad_out, x, kernel):

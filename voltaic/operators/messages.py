@@ -16,7 +16,7 @@ from voltaic.schemas import PAYLOAD_BYTES_PER_READING, READINGS_PER_DAY, SENSORS
 from voltaic.sources.messages import record_time_in
 
 # A well-formed device id: exactly ten upper-case letters and digits.
-DEVICE_ID_PATTERN = "^[A-Z0-9]+$"
+DEVICE_ID_PATTERN = r"^[A-Z0-9]+\z"
 DEVICE_ID_LENGTH = 10
 
 

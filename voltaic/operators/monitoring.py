@@ -45,12 +45,11 @@ def capacity_rollup(metrics: DataFrame, window: F.Column | None = None) -> DataF
 
     One grouping-sets aggregation gives the detail rows and the per-pool totals. Idle
     workers count toward the PreInitCapacity total only, since idle workers are
-    pre-initialised ones.
+    pre-initialised ones. Samples without a worker type count in their pool's total alone, and a
+    null pool is a pool of its own.
     """
     minute = utc_minute("ts") if window is None else window
-    worker_rows = metrics.where(
-        F.col("metric").isin(*WORKER_METRICS) & F.col("capacity_type").isNotNull() & F.col("worker_type").isNotNull()
-    ).withColumn("_pool_sample", F.lit(1))
+    worker_rows = metrics.where(F.col("metric").isin(*WORKER_METRICS)).withColumn("_pool_sample", F.lit(1))
     idle_rows = (
         metrics.where(F.col("metric") == "IdleWorkerCount")
         .withColumn("capacity_type", F.lit(PRE_INIT))
@@ -77,7 +76,7 @@ def capacity_rollup(metrics: DataFrame, window: F.Column | None = None) -> DataF
         F.sum("_pool_sample").alias("_pool_samples"),
         F.grouping_id().alias("_level"),
     )
-    detail = (F.col("_level") == 0) & (F.col("_pool_samples") > 0)
+    detail = (F.col("_level") == 0) & (F.col("_pool_samples") > 0) & F.col("worker_type").isNotNull()
     total = (F.col("_level") == 1) & (F.col("_pool_samples") > 0)
     return out.where(detail | total).select(
         "application_id",
@@ -215,7 +214,6 @@ detail AS (
            sum(value) FILTER (WHERE metric = 'RunningWorkerCount') AS workers
     FROM m
     WHERE metric IN ('CPUAllocated', 'MemoryAllocated', 'StorageAllocated', 'RunningWorkerCount')
-      AND capacity_type IS NOT NULL AND worker_type IS NOT NULL
     GROUP BY application_id, minute, capacity_type, worker_type
 ),
 idle AS (
@@ -228,6 +226,7 @@ pool AS (
     FROM detail GROUP BY application_id, minute, capacity_type
 )
 SELECT application_id, minute, capacity_type, worker_type, cpu, memory, storage, workers FROM detail
+WHERE worker_type IS NOT NULL
 UNION ALL
 SELECT p.application_id, p.minute, p.capacity_type, p.worker_type, p.cpu, p.memory, p.storage,
        CASE WHEN p.capacity_type = 'PreInitCapacity' AND (p.running IS NOT NULL OR i.idle IS NOT NULL)

@@ -12,7 +12,6 @@ in the messages.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -186,27 +185,10 @@ def _reading_series(spark, tables_dir) -> DataFrame:
     return ser.device_series(_readings(spark, tables_dir))
 
 
-# Pooled scalograms and energies of the readings, keyed like the gold builds.
-_POOLED_BUILDS: dict[tuple, DataFrame] = {}
-
-
 def _reading_pooled(spark, tables_dir, pool="mean_abs", with_energy=False) -> DataFrame:
-    """Pooled scalograms (and scale energies) of every device-day of the readings.
-
-    The default pooling and the energies come from one checkpointed pass, shared by the
-    wavelet reports of a session while the readings file is unchanged.
-    """
+    """Pooled scalograms (and scale energies) of every device-day of the readings."""
     clean = ser.clean_readings(_readings(spark, tables_dir)).withColumn("period", utc_day_start("timestamp"))
-    if pool not in ("mean_abs", None):
-        return sc.pooled_scalograms(clean, SERIES_KEYS, pool=pool, with_energy=with_energy)
-    signature = _file_signature(tables_dir, ("pv_readings",))
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), signature)
-    if signature is None or key not in _POOLED_BUILDS:
-        both = checkpointed(sc.pooled_scalograms(clean, SERIES_KEYS, pool="mean_abs", with_energy=True))
-        if signature is None:
-            return both
-        _POOLED_BUILDS[key] = both
-    return _POOLED_BUILDS[key]
+    return sc.pooled_scalograms(clean, SERIES_KEYS, pool=pool, with_energy=with_energy)
 
 
 def cwt_morlet(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,12 +216,12 @@ def scalogram_energy(spark: SparkSession, tables_dir: str, by: str = "scale") ->
     if by == "pos":
         clean = ser.clean_readings(_readings(spark, tables_dir)).withColumn("period", utc_day_start("timestamp"))
         return sc.energy_by_position(clean, SERIES_KEYS)
-    return sc.energy_by_scale(_reading_pooled(spark, tables_dir, pool=None, with_energy=True), SERIES_KEYS)
+    return sc.energy_by_scale(_reading_pooled(spark, tables_dir, with_energy=True), SERIES_KEYS)
 
 
 def peak_energy_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wavelet scale with the most energy per device-day and sensor, and its share."""
-    energy = sc.energy_by_scale(_reading_pooled(spark, tables_dir, pool=None, with_energy=True), SERIES_KEYS)
+    energy = sc.energy_by_scale(_reading_pooled(spark, tables_dir, with_energy=True), SERIES_KEYS)
     return sc.peak_energy_scale(energy, SERIES_KEYS)
 
 
@@ -343,40 +325,18 @@ def daily_fault_run(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_T
     return out
 
 
-# Gold built by `all_days_gold`, keyed by input files and their size and modification time.
-_GOLD_BUILDS: dict[tuple, str] = {}
-
-
-def _file_signature(tables_dir: str, names: tuple[str, ...]) -> tuple | None:
-    """Size and modification time of local table files, or None for other file systems."""
-    try:
-        return tuple(
-            (n, os.stat(p).st_size, os.stat(p).st_mtime_ns)
-            for n in names
-            for p in [os.path.join(tables_dir, f"{n}.parquet")]
-        )
-    except OSError:
-        return None
-
-
 def all_days_gold(
-    spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, rebuild: bool = False
+    spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, gold_root: str | None = None
 ) -> tuple[str | None, DataFrame]:
-    """Silver and gold over every record day of the topic; returns (gold root, rows).
+    """Gold over every record day of the topic; returns (gold root, rows).
 
-    Serving reports read gold as the daily runs leave it. Within one session a gold table
-    built from unchanged input files is read again instead of being rebuilt.
+    Reads the stored table at `gold_root`, as the daily runs leave it, if one is given. Without
+    it, silver and gold are built afresh from the messages.
     """
-    signature = _file_signature(tables_dir, ("pv_messages", "cnn_weights"))
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), topic, signature)
-    if not rebuild and signature is not None and key in _GOLD_BUILDS:
-        stored = gold_scan(spark, _GOLD_BUILDS[key], topic)
-        if stored is not None:
-            return _GOLD_BUILDS[key], stored
-    root, gold = _build_all_days_gold(spark, tables_dir, topic)
-    if root is not None and signature is not None:
-        _GOLD_BUILDS[key] = root
-    return root, gold
+    if gold_root is None:
+        return _build_all_days_gold(spark, tables_dir, topic)
+    stored = gold_scan(spark, gold_root, topic)
+    return (None, _empty(spark, GOLD_SCHEMA)) if stored is None else (gold_root, stored)
 
 
 def _build_all_days_gold(spark: SparkSession, tables_dir: str, topic: str) -> tuple[str | None, DataFrame]:
@@ -395,7 +355,7 @@ def _build_all_days_gold(spark: SparkSession, tables_dir: str, topic: str) -> tu
 
 def gold_backfill(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Silver and gold for every record day of the topic, always built afresh."""
-    return all_days_gold(spark, tables_dir, topic, rebuild=True)[1]
+    return all_days_gold(spark, tables_dir, topic)[1]
 
 
 def cnn_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -404,18 +364,8 @@ def cnn_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score(silver, _weights(spark, tables_dir), spark).select("deviceID", "period", "probabilities")
 
 
-# Silver of both segments built by `_both_segments_silver`, keyed like the gold builds.
-_SILVER_BUILDS: dict[tuple, str] = {}
-
-
 def _both_segments_silver(spark, tables_dir) -> DataFrame:
-    """Silver of every day of both segments, built once per unchanged input within a session."""
-    signature = _file_signature(tables_dir, ("pv_messages", "pv_readings"))
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), signature)
-    if signature is not None and key in _SILVER_BUILDS:
-        found = _read_both_segments(spark, _SILVER_BUILDS[key])
-        if found is not None:
-            return found
+    """Silver of every day of both segments."""
     run = new_run_dir(spark, "silver")
     span = record_day_range(spark, tables_dir, DEFAULT_TOPIC)
     if span is not None:
@@ -424,11 +374,7 @@ def _both_segments_silver(spark, tables_dir) -> DataFrame:
     if rspan is not None:
         jobs.readings_backfill(spark, _readings(spark, tables_dir), f"{run}/readings", rspan[0], rspan[1], READINGS_TOPIC)
     found = _read_both_segments(spark, run)
-    if found is None:
-        return _empty(spark, SILVER_SCHEMA)
-    if signature is not None:
-        _SILVER_BUILDS[key] = run
-    return found
+    return _empty(spark, SILVER_SCHEMA) if found is None else found
 
 
 def _read_both_segments(spark, run: str) -> DataFrame | None:
@@ -482,52 +428,52 @@ def _most_requested(spark, tables_dir) -> str | None:
     return None if top is None else top["device_param"]
 
 
-def device_result_lookup(spark: SparkSession, tables_dir: str, device_id: str | None = None) -> DataFrame:
+def device_result_lookup(spark: SparkSession, tables_dir: str, device_id: str | None = None, gold_root: str | None = None) -> DataFrame:
     """Lookup of one device (default: the most requested one) over the gold of all days."""
     device_id = device_id if device_id is not None else _most_requested(spark, tables_dir) or ""
-    root, gold = all_days_gold(spark, tables_dir)
+    root, gold = all_days_gold(spark, tables_dir, gold_root=gold_root)
     source = spark.read.parquet(root).select(*gold.columns) if root else gold
     return srv.device_result_lookup(source, device_id)
 
 
-def device_fault_history(spark: SparkSession, tables_dir: str, device_id: str | None = None) -> DataFrame:
+def device_fault_history(spark: SparkSession, tables_dir: str, device_id: str | None = None, gold_root: str | None = None) -> DataFrame:
     """One device's classified days, newest first (default: the most requested device)."""
     device_id = device_id if device_id is not None else _most_requested(spark, tables_dir) or ""
-    return srv.device_fault_history(all_days_gold(spark, tables_dir)[1], device_id)
+    return srv.device_fault_history(all_days_gold(spark, tables_dir, gold_root=gold_root)[1], device_id)
 
 
-def lookup_requests_answer(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lookup_requests_answer(spark: SparkSession, tables_dir: str, gold_root: str | None = None) -> DataFrame:
     """Every logged lookup request answered with the JSON body its raw parameter gets."""
-    return srv.lookup_requests_answer(table(spark, tables_dir, "lookup_requests"), all_days_gold(spark, tables_dir)[1])
+    return srv.lookup_requests_answer(table(spark, tables_dir, "lookup_requests"), all_days_gold(spark, tables_dir, gold_root=gold_root)[1])
 
 
-def latest_device_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_device_status(spark: SparkSession, tables_dir: str, gold_root: str | None = None) -> DataFrame:
     """Newest class per device, merged into a status table."""
-    gold = all_days_gold(spark, tables_dir)[1]
+    gold = all_days_gold(spark, tables_dir, gold_root=gold_root)[1]
     updates = srv.latest_device_status(gold)
     return srv.upsert_status(spark, new_run_dir(spark, "status"), updates).select(
         "deviceID", "period", "fault_class", "fault_name"
     )
 
 
-def fault_class_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fault_class_daily_counts(spark: SparkSession, tables_dir: str, gold_root: str | None = None) -> DataFrame:
     """Devices per predicted class and day, with their share of the day's fleet."""
-    return srv.fault_class_daily_counts(all_days_gold(spark, tables_dir)[1])
+    return srv.fault_class_daily_counts(all_days_gold(spark, tables_dir, gold_root=gold_root)[1])
 
 
-def fault_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fault_transitions(spark: SparkSession, tables_dir: str, gold_root: str | None = None) -> DataFrame:
     """Devices whose predicted class changed from their previous classified day."""
-    return srv.fault_transitions(all_days_gold(spark, tables_dir)[1])
+    return srv.fault_transitions(all_days_gold(spark, tables_dir, gold_root=gold_root)[1])
 
 
-def fault_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fault_streaks(spark: SparkSession, tables_dir: str, gold_root: str | None = None) -> DataFrame:
     """Devices currently in a fault class, with the length of their current streak."""
-    return srv.fault_streaks(all_days_gold(spark, tables_dir)[1])
+    return srv.fault_streaks(all_days_gold(spark, tables_dir, gold_root=gold_root)[1])
 
 
-def device_fault_trend(spark: SparkSession, tables_dir: str, last_days: int = 7) -> DataFrame:
+def device_fault_trend(spark: SparkSession, tables_dir: str, last_days: int = 7, gold_root: str | None = None) -> DataFrame:
     """Per device, the share of each predicted class over its last classified days."""
-    return srv.device_fault_trend(all_days_gold(spark, tables_dir)[1], last_days)
+    return srv.device_fault_trend(all_days_gold(spark, tables_dir, gold_root=gold_root)[1], last_days)
 
 
 def top_requested_devices(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
