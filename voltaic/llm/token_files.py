@@ -1,12 +1,13 @@
 """Token ids in compressed files: adaptive context mixing with a range coder.
 
 Ids are cut into blocks that start from an empty model and carry a checksum, so each can be read
-alone. Within a block an id is first compared with two predictions, the id that last followed
-the previous two ids (order 2) and the previous one (order 1). Otherwise it is coded by its
-place in a list of the block's ids that moves frequent ones forward (order 0), or in full when
-it is new. How likely each case is comes from counts mixed over the predictions' track records.
+alone. Two guesses come first: the id that last followed the previous two ids (order 2) and the
+previous one (order 1). How far each is trusted comes from counts, mixed by both guesses' track
+records. Any other id is coded by its share of the block so far (order 0), or in full when new.
 
-Python codes one id of many blocks at a time, so that each step is a few array operations.
+A block is many stretches of ids side by side, all feeding one model. Python codes one id of
+every stretch at a time, so that each step is a few array operations; the model learns after a
+step at first, later after up to `EPOCH_STEPS`.
 """
 
 from __future__ import annotations
@@ -22,207 +23,220 @@ from voltaic.llm import tokens
 from voltaic.llm.tables import running_totals, shuffle_partitions
 from voltaic.session import new_run_dir, table
 
-#: Ids in a block, fewer in a short segment so that it still has many blocks to code at once.
-BLOCK_IDS, SHORT_BLOCK = 8192, 1024
-LANES = 512
-#: Cases: right by order 2, right by order 1, 16 classes of places in the list (1, 2-3, 4-7, ...), new.
-ORDER_2, ORDER_1, FIRST_CLASS, NEW, CASES = 0, 1, 2, 18, 19
-SLOTS_1, SLOTS_2 = 1024, 2048
-_CLASS = np.array([0] + [int(i).bit_length() - 1 for i in range(1, BLOCK_IDS + 2)], np.int64)
-_STEPS = np.arange(1, CASES + 1)
-_LOW, _WINDOW = np.uint64(0xFFFFFFFF), np.uint64(48)
+#: Ids in a block, its stretches (fewer in a short block), and steps between two updates of the model.
+BLOCK_IDS, LANES, STRETCH_IDS, EPOCH_STEPS = 1 << 22, 2048, 1024, 64
+#: Cases: right by order 2, right by order 1, neither.
+OTHER, CASE_BITS = 2, 16
+#: Order-0 shares are parts of 2**20; ids from 2**19 are always coded in full.
+SHARE_BITS, MAX_LISTED = 20, 1 << 19
+_LOW, _WINDOW = (1 << 32) - 1, 48
 
 
 class _Model:
-    """What a reader and a writer both know of each block (lane) after the same ids."""
+    """What a reader and a writer both know of a block after the same ids."""
 
-    def __init__(self, lanes: int):
-        lane = np.arange(lanes)
-        self.last = np.zeros(lanes, np.int64)
-        self.before = np.zeros(lanes, np.int64)
+    def __init__(self, ids: int, listed: int):
+        slots = 1 << min(20, max(10, ids.bit_length()))
+        self.mask, self.new = slots - 1, listed
         # For each context the id that last followed it, and how often it did in a row (0 to 3).
-        self.follow_1, self.follow_2 = np.full(lanes * SLOTS_1, -4), np.full(lanes * SLOTS_2, -4)
-        self.row_1, self.row_2, self.row_c = lane * SLOTS_1, lane * SLOTS_2, lane * 16
-        self.listed = np.zeros((lanes, BLOCK_IDS + 1), np.uint32)
-        self.length = np.zeros(lanes, np.int64)
-        self.all_counts = np.ones((lanes, CASES), np.int32)
-        self.counts = np.ones((lanes * 16, CASES), np.int32)
-        self.row_a = lane * CASES
-        self.bounds = np.zeros((lanes, CASES + 1), np.int64)
-
-    def predict(self) -> np.ndarray:
-        """Look up both predictions; return the cases' bounds on a scale of 65536."""
-        mixed_last = self.last * 40503
-        self.slot_1 = self.row_1 + (mixed_last >> 4 & SLOTS_1 - 1)
-        self.slot_2 = self.row_2 + (mixed_last + self.before * 60493 >> 4 & SLOTS_2 - 1)
-        self.was_1, self.was_2 = self.follow_1.take(self.slot_1), self.follow_2.take(self.slot_2)
-        self.id_1, self.id_2 = self.was_1 >> 2, self.was_2 >> 2
-        self.record = self.row_c + ((self.was_2 & 3) << 2 | self.was_1 & 3)
-        mixed = self.counts.take(self.record, axis=0)
-        mixed <<= 2
-        mixed += self.all_counts
-        total = np.cumsum(mixed, axis=1, dtype=np.int64)
-        total *= (((65536 - CASES) << 20) // total[:, -1])[:, None]
-        total >>= 20
-        total += _STEPS
-        self.bounds[:, 1:] = total
-        self.bounds[:, -1] = 65536
-        return self.bounds
-
-    def learn(self, ids: np.ndarray, case: np.ndarray) -> None:
-        self.all_counts.reshape(-1)[self.row_a + case] += 8
-        self.counts.reshape(-1)[self.record * CASES + case] += 8
-        for follow, slot, was, known in ((self.follow_1, self.slot_1, self.was_1, self.id_1), (self.follow_2, self.slot_2, self.was_2, self.id_2)):
-            follow[slot] = np.where(known == ids, was + ((was & 3) < 3), ids << 2)
-        self.before, self.last = self.last, ids
-
-
-def encode_blocks(ids: np.ndarray) -> list[bytes]:
-    """Code each row of `ids` (lanes x steps, unsigned 32-bit) from an empty model."""
-    lanes, steps = ids.shape
-    names, local = np.unique(ids, return_inverse=True)
-    local = local.reshape(ids.shape)
-    place_of = np.full((lanes, len(names)), -1, np.int16)
-    model, lane = _Model(lanes), np.arange(lanes)
-    low, width = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 48) - 1, np.uint64)
-    out, written = np.zeros((lanes, 4 * steps + 4), np.uint16), np.zeros(lanes, np.int64)
-
-    def put(start, share, rows=slice(None)):
-        """Narrow the lanes' intervals to `share` of 65536 parts from `start`."""
-        nonlocal low, width
-        unit = width[rows] >> np.uint64(16)
-        low[rows] += unit * start.astype(np.uint64)
-        width[rows] = unit * share.astype(np.uint64)
-        over = np.flatnonzero(low >> _WINDOW)
+        self.follow_1, self.follow_2 = np.full(slots, -4), np.full(slots, -4)
+        self.cases = np.ones((16, 3), np.int64)
+        self.counts = np.zeros(listed + 1, np.int64)
+        self.counts[self.new] = 1
+        self._settle()
+
+    def _settle(self) -> None:
+        """Turn counts into bounds of cases and shares of ids."""
+        self.bounds = np.zeros((16, 4), np.int64)
+        ends = np.cumsum(self.cases, axis=1)
+        self.bounds[:, 1:] = ends * ((1 << CASE_BITS) - 3) // ends[:, -1:] + [1, 2, 3]
+        seen = self.counts > 0
+        self.shares = seen + self.counts * ((1 << SHARE_BITS) - int(seen.sum())) // int(self.counts.sum())
+        self.ends = np.cumsum(self.shares)
+        self.starts = self.ends - self.shares
+
+    def guess(self, before: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Both guesses and their track record."""
+        was_1 = self.follow_1.take(last & self.mask)
+        was_2 = self.follow_2.take(self._pair(before, last))
+        return was_1 >> 2, was_2 >> 2, (was_2 & 3) << 2 | was_1 & 3
+
+    def _pair(self, before, last):
+        return (last * 40503 + before * 2654435761) >> 9 & self.mask
+
+    def learn(self, before: np.ndarray, last: np.ndarray, ids: np.ndarray) -> None:
+        id_1, id_2, record = self.guess(before, last)
+        case = np.where(id_2 == ids, 0, np.where(id_1 == ids, 1, OTHER))
+        self.cases += np.bincount((record * 3 + case).ravel(), minlength=48).reshape(16, 3)
+        self.counts += np.bincount(np.minimum(ids, self.new).ravel(), minlength=self.new + 1)
+        for follow, slot in ((self.follow_1, last & self.mask), (self.follow_2, self._pair(before, last))):
+            was = follow.take(slot)
+            follow[slot] = np.where(was >> 2 == ids, was + ((was & 3) < 3), ids << 2)
+        self._settle()
+
+
+def _shape(ids: int) -> tuple[int, int]:
+    """Stretches of a block and the steps they take."""
+    lanes = min(LANES, -(-ids // STRETCH_IDS))
+    return lanes, -(-ids // lanes)
+
+
+def _epochs(steps: int):
+    start = 0
+    while start < steps:
+        end = min(steps, start + max(1, min(start, EPOCH_STEPS)))
+        yield start, end
+        start = end
+
+
+class _Writer:
+    """Narrows one interval per stretch and writes its settled digits, 16 bits each."""
+
+    def __init__(self, lanes: int, steps: int):
+        self.low, self.width = np.zeros(lanes, np.int64), np.full(lanes, (1 << _WINDOW) - 1)
+        self.out, self.written = np.zeros((lanes, 5 * steps + 4), np.uint16), np.zeros(lanes, np.int64)
+
+    def put(self, start, share, bits: int, rows=slice(None)) -> None:
+        """Narrow the intervals to `share` of 2**bits parts from `start`."""
+        unit = self.width[rows] >> bits
+        self.low[rows] += unit * start
+        self.width[rows] = unit * share
+        over = (self.low >> _WINDOW).nonzero()[0]
         if len(over):  # add one to the number written so far
-            low[over] &= np.uint64((1 << 48) - 1)
-            at = written[over] - 1
+            self.low[over] &= (1 << _WINDOW) - 1
+            at = self.written[over] - 1
             while len(over):
-                out[over, at] += 1
-                wrapped = out[over, at] == 0
+                self.out[over, at] += 1
+                wrapped = self.out[over, at] == 0
                 over, at = over[wrapped], at[wrapped] - 1
-        small = np.flatnonzero(width <= _LOW)
-        out[small, written[small]] = low[small] >> np.uint64(32)
-        written[small] += 1
-        low[small] = (low[small] & _LOW) << np.uint64(16)
-        width[small] <<= np.uint64(16)
-
-    for step in range(steps):
-        now, mine = ids[:, step].astype(np.int64), local[:, step]
-        bounds = model.predict()
-        place = place_of[lane, mine].astype(np.int64)
-        kind = _CLASS[place + 1]
-        case = np.where(model.id_2 == now, ORDER_2, np.where(model.id_1 == now, ORDER_1, np.where(place < 0, NEW, FIRST_CLASS + kind)))
-        start = bounds[lane, case]
-        put(start, bounds[lane, case + 1] - start)
-        old = np.flatnonzero((case >= FIRST_CLASS) & (case < NEW))
-        if len(old):
-            at, bits = place[old], kind[old]
-            put((at + 1 - (1 << bits)) << (16 - bits), 65536 >> bits, old)
-            ahead = at // 2
-            other = model.listed[old, ahead]
-            model.listed[old, ahead], model.listed[old, at] = mine[old], other
-            place_of[old, other], place_of[old, mine[old]] = at, ahead
-        new = np.flatnonzero(case == NEW)
-        if len(new):
-            put(now[new] >> 16, np.ones(len(new), np.int64), new)
-            put(now[new] & 65535, np.ones(len(new), np.int64), new)
-            model.listed[new, model.length[new]] = mine[new]
-            place_of[new, mine[new]] = model.length[new]
-            model.length[new] += 1
-        model.learn(now, case)
-    for shift in (32, 16, 0):
-        out[lane, written] = low >> np.uint64(shift) & np.uint64(65535)
-        written += 1
-    return [row[:n].astype("<u2").tobytes() for row, n in zip(out, written)]
-
-
-def decode_blocks(blocks: list[bytes], steps: int) -> np.ndarray:
-    """The first `steps` ids of each block, as `encode_blocks` took them."""
-    lanes = len(blocks)
-    source = np.zeros((lanes, max(map(len, blocks)) // 2 + 4), np.int64)
-    for row, block in zip(source, blocks):
-        row[:len(block) // 2] = np.frombuffer(block, "<u2")
-    model, lane = _Model(lanes), np.arange(lanes)
-    code, width, read = source[:, 0] << 32 | source[:, 1] << 16 | source[:, 2], np.full(lanes, (1 << 48) - 1), np.full(lanes, 3)
-    ids = np.empty((lanes, steps), np.uint32)
-
-    def take(start, share, unit, rows=slice(None)):
-        code[rows] -= unit * start
-        width[rows] = unit * share
-        small = np.flatnonzero(width <= 0xFFFFFFFF)
-        code[small] = code[small] << 16 | source[small, read[small]]
-        width[small] <<= 16
-        read[small] += 1
-
-    def number(bits, rows):
-        unit = width[rows] >> 16
-        value = np.minimum(code[rows] // unit, 65535) >> (16 - bits)
-        take(value << (16 - bits), 65536 >> bits, unit, rows)
+        small = (self.width <= _LOW).nonzero()[0]
+        while len(small):
+            low, width, written = self.low[small], self.width[small] << 16, self.written[small]
+            self.out[small, written] = low >> 32
+            self.low[small], self.width[small], self.written[small] = (low & _LOW) << 16, width, written + 1
+            small = small[width <= _LOW]
+
+    def close(self) -> list[bytes]:
+        for shift in (32, 16, 0):
+            self.out[np.arange(len(self.low)), self.written] = self.low >> shift & 65535
+            self.written += 1
+        return [row[:n].astype("<u2").tobytes() for row, n in zip(self.out, self.written)]
+
+
+def encode_block(ids: np.ndarray, listed: int) -> list[bytes]:
+    """The code of each stretch of `ids`, from an empty model that lists ids below `listed`."""
+    lanes, steps = _shape(len(ids))
+    padded = np.zeros(lanes * steps, np.int64)
+    padded[:len(ids)] = ids
+    seen = np.zeros((steps + 2, lanes), np.int64)
+    seen[2:] = padded.reshape(lanes, steps).T
+    model, writer = _Model(len(ids), listed), _Writer(lanes, steps)
+    for begin, end in _epochs(steps):
+        before, last, now = seen[begin:end], seen[begin + 1:end + 1], seen[begin + 2:end + 2]
+        id_1, id_2, record = model.guess(before, last)
+        case = np.where(id_2 == now, 0, np.where(id_1 == now, 1, OTHER))
+        start = model.bounds[record, case]
+        share = model.bounds[record, case + 1] - start
+        other = case == OTHER
+        name = np.minimum(now, model.new)
+        name[model.shares.take(name) == 0] = model.new
+        place, size = np.where(other, model.starts.take(name), 0), np.where(other, model.shares.take(name), 1 << SHARE_BITS)
+        new = other & (name == model.new)
+        for k in range(end - begin):
+            writer.put(start[k], share[k], CASE_BITS)
+            writer.put(place[k], size[k], SHARE_BITS)
+            rows = new[k].nonzero()[0]
+            if len(rows):
+                writer.put(now[k, rows] >> 16, 1, 16, rows)
+                writer.put(now[k, rows] & 65535, 1, 16, rows)
+        model.learn(before, last, now)
+    return writer.close()
+
+
+class _Reader:
+    """Follows the intervals that a `_Writer` narrowed."""
+
+    def __init__(self, codes: list[bytes]):
+        self.source = np.zeros((len(codes), max(map(len, codes)) // 2 + 4), np.int64)
+        for row, code in zip(self.source, codes):
+            row[:len(code) // 2] = np.frombuffer(code, "<u2")
+        self.code = self.source[:, 0] << 32 | self.source[:, 1] << 16 | self.source[:, 2]
+        self.width, self.read = np.full(len(codes), (1 << _WINDOW) - 1), np.full(len(codes), 3)
+
+    def take(self, start, share, unit, rows=slice(None)) -> None:
+        self.code[rows] -= unit * start
+        self.width[rows] = unit * share
+        small = (self.width <= _LOW).nonzero()[0]
+        while len(small):
+            width, read = self.width[small] << 16, self.read[small]
+            self.code[small] = self.code[small] << 16 | self.source[small, read]
+            self.width[small], self.read[small] = width, read + 1
+            small = small[width <= _LOW]
+
+    def number(self, rows) -> np.ndarray:
+        """A number of 16 bits with even shares."""
+        unit = self.width[rows] >> 16
+        value = np.minimum(self.code[rows] // unit, 65535)
+        self.take(value, 1, unit, rows)
         return value
 
-    for step in range(steps):
-        bounds = model.predict()
-        unit = width >> 16
-        case = (bounds[:, 1:-1] <= np.minimum(code // unit, 65535)[:, None]).sum(axis=1)
-        start = bounds[lane, case]
-        take(start, bounds[lane, case + 1] - start, unit)
-        now = np.where(case == ORDER_2, model.id_2, model.id_1)
-        old = np.flatnonzero((case >= FIRST_CLASS) & (case < NEW))
-        if len(old):
-            bits = case[old] - FIRST_CLASS
-            at = number(bits, old) + (1 << bits) - 1
-            now[old] = model.listed[old, at]
-            ahead = at // 2
-            model.listed[old, at] = model.listed[old, ahead]
-            model.listed[old, ahead] = now[old]
-        new = np.flatnonzero(case == NEW)
-        if len(new):
-            sixteen = np.full(len(new), 16)
-            high = number(sixteen, new)
-            now[new] = high << 16 | number(sixteen, new)
-            model.listed[new, model.length[new]] = now[new]
-            model.length[new] += 1
-        model.learn(now, case)
-        ids[:, step] = now
-    return ids
-
-
-def _runs(blocks: int) -> list[np.ndarray]:
-    """Blocks that are coded together: even runs of about `LANES`."""
-    return np.array_split(np.arange(blocks), max(1, round(blocks / LANES))) if blocks else []
+
+def decode_block(codes: list[bytes], ids: int, listed: int) -> np.ndarray:
+    """The ids that `encode_block` took."""
+    lanes, steps = _shape(ids)
+    seen = np.zeros((steps + 2, lanes), np.int64)
+    model, reader = _Model(ids, listed), _Reader(codes)
+    for begin, end in _epochs(steps):
+        name_at = np.repeat(np.arange(listed + 1, dtype=np.int32), model.shares)
+        for step in range(begin, end):
+            id_1, id_2, record = model.guess(seen[step], seen[step + 1])
+            bounds, unit = model.bounds.take(record, axis=0), reader.width >> CASE_BITS
+            case = (reader.code >= unit * bounds[:, 1]).astype(np.int64) + (reader.code >= unit * bounds[:, 2])
+            start = np.where(case == 0, 0, np.where(case == 1, bounds[:, 1], bounds[:, 2]))
+            stop = np.where(case == 0, bounds[:, 1], np.where(case == 1, bounds[:, 2], bounds[:, 3]))
+            reader.take(start, stop - start, unit)
+            other, unit = case == OTHER, reader.width >> SHARE_BITS
+            name = name_at.take(np.minimum(reader.code // unit, len(name_at) - 1))
+            reader.take(np.where(other, model.starts.take(name), 0), np.where(other, model.shares.take(name), 1 << SHARE_BITS), unit)
+            now = np.where(other, name, np.where(case == 0, id_2, id_1))
+            rows = (other & (name == model.new)).nonzero()[0]
+            if len(rows):
+                high = reader.number(rows)
+                now[rows] = high << 16 | reader.number(rows)
+            seen[step + 2] = now
+        model.learn(seen[begin:end], seen[begin + 1:end + 1], seen[begin + 2:end + 2])
+    return seen[2:].T.reshape(-1)[:ids].astype(np.uint32)
 
 
 def compress(ids: np.ndarray) -> bytes:
-    """Blocks of up to `BLOCK_IDS` ids, each as its number of ids, bytes and checksum (32 bits each) and its code."""
-    if not len(ids):
-        return b""
-    steps = min(BLOCK_IDS, max(SHORT_BLOCK, -(-len(ids) // LANES)), len(ids))
-    rows = np.zeros((-(-len(ids) // steps), steps), np.uint32)
-    rows.ravel()[:len(ids)] = ids
+    """Blocks of up to `BLOCK_IDS` ids.
+
+    Each is five 32-bit numbers (ids, listed ids, stretches, bytes that follow, checksum of the
+    rest), then the length of each stretch's code, then the codes.
+    """
     parts = []
-    for some in _runs(len(rows)):
-        for k, code in zip(some, encode_blocks(rows[some])):
-            own = ids[k * steps:(k + 1) * steps].astype("<u4")
-            parts += [np.array([len(own), len(code), zlib.crc32(own.tobytes())], "<u4").tobytes(), code]
+    for at in range(0, len(ids), BLOCK_IDS):
+        block = ids[at:at + BLOCK_IDS]
+        listed = min(MAX_LISTED, int(block.max()) + 1)
+        codes = encode_block(block, listed)
+        body = np.array([len(c) for c in codes], "<u4").tobytes() + b"".join(codes)
+        head = np.array([len(block), listed, len(codes), len(body)], "<u4").tobytes()
+        parts += [head, np.array([zlib.crc32(body, zlib.crc32(head))], "<u4").tobytes(), body]
     return b"".join(parts)
 
 
 def decompress(data: bytes) -> np.ndarray:
     """The ids in `data`; fails if a block does not match its checksum."""
-    at, heads, codes = 0, [], []
+    at, found = 0, [np.empty(0, np.uint32)]
     while at < len(data):
-        heads.append(np.frombuffer(data, "<u4", 3, at).tolist())
-        codes.append(data[at + 12:at + 12 + heads[-1][1]])
-        at += 12 + heads[-1][1]
-    found = []
-    for some in _runs(len(codes)):
-        ids = decode_blocks([codes[k] for k in some], max(heads[k][0] for k in some))
-        for row, (n, _, checksum) in zip(ids, (heads[k] for k in some)):
-            if zlib.crc32(row[:n].astype("<u4").tobytes()) != checksum:
-                raise ValueError("a block of token ids is damaged")
-            found.append(row[:n])
-    return np.concatenate(found) if found else np.empty(0, np.uint32)
+        ids, listed, lanes, size, checksum = np.frombuffer(data, "<u4", 5, at).tolist()
+        body = data[at + 20:at + 20 + size]
+        if zlib.crc32(body, zlib.crc32(data[at:at + 16])) != checksum:
+            raise ValueError("a block of token ids is damaged")
+        ends = 4 * lanes + np.concatenate([[0], np.cumsum(np.frombuffer(body, "<u4", lanes), dtype=np.int64)])
+        found.append(decode_block([body[a:b] for a, b in zip(ends[:-1], ends[1:])], ids, listed))
+        at += 20 + size
+    return np.concatenate(found)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
@@ -251,7 +265,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
                 part = piece.column("part")[0].as_py()
                 ids, counts = tokens.with_end(*encode(piece.column("text")), end_id)
                 names.append(piece.column("doc_id")), lengths.append(counts), held.append(ids)
-                if sum(map(len, held)) >= LANES * BLOCK_IDS:
+                if sum(map(len, held)) >= BLOCK_IDS:
                     yield row()
                     names, lengths, held, segment = [], [], [], segment + 1
         if held:
