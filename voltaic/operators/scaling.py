@@ -4,52 +4,98 @@ Each of the 4,096 elements of a sensor's vector is scaled on its own across all
 batch: (v - min) / (max - min), 0.5 where max = min. NaN is ignored by the fit and passes
 through the transform; values outside stored bounds are not clipped.
 
-The fit explodes vectors into (sensor, position) cells and takes min and max per cell. The
-partial aggregation leaves at most one row per cell and task before the shuffle, so the
-exchanged data is bounded by the vector length, not by the number of devices.
+The fit keeps one pair of element-wise minima and maxima per batch key and sensor in each
+task, then merges those few vectors per key. What is shuffled grows with the tasks and the
+vector length, not with the devices.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from voltaic.schemas import SENSORS, vector_column
 
-# Bounds of at most this many batch keys (256 KB each) are broadcast; more are joined.
-MAX_BROADCAST_BATCHES = 64
+Bounds = tuple[int, np.ndarray, np.ndarray]
 
 
-def fit_minmax(pooled: DataFrame, by: list[str] | None = None, sensors=SENSORS) -> DataFrame:
-    """Bounds per batch key and sensor: `rows`, element-wise `min` and `max` (NaN ignored)."""
-    by = list(by or [])
-    long = pooled.select(*by, *sensors).unpivot(by, list(sensors), "sensor", "vec") if by else pooled.select(
-        *sensors
-    ).unpivot([], list(sensors), "sensor", "vec")
-    cells = long.select(*by, "sensor", F.posexplode("vec").alias("pos", "v"))
-    v = F.when(~F.isnan(F.col("v")), F.col("v"))
-    per_cell = cells.groupBy(*by, "sensor", "pos").agg(
-        F.min(v).alias("lo"), F.max(v).alias("hi"), F.count(F.lit(1)).alias("rows")
-    )
-    ordered = F.array_sort(F.collect_list(F.struct("pos", "lo", "hi")))
-    return per_cell.groupBy(*by, "sensor").agg(F.max("rows").alias("rows"), ordered.alias("_c")).select(
-        *by,
-        "sensor",
-        "rows",
-        F.transform("_c", lambda c: c["lo"]).alias("min"),
-        F.transform("_c", lambda c: c["hi"]).alias("max"),
-    )
+def _vectors(column: pa.Array) -> list[np.ndarray | None]:
+    """The rows of a list column as float vectors (null elements become NaN)."""
+    flat = column.flatten().cast(pa.float64()).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    rows = np.split(flat, ends[:-1]) if len(column) else []
+    return [v if ok else None for v, ok in zip(rows, column.is_valid().to_pylist())]
+
 
+def _nullable(vector: np.ndarray) -> pa.Array:
+    return pa.array(vector, mask=np.isnan(vector))
 
-def scale_vector(vec: Column, lo: Column, hi: Column) -> Column:
-    """(v - min) / (max - min) element-wise as floats, 0.5 where max = min."""
 
-    def one(v, i):
-        a = F.get(lo, i)
-        b = F.get(hi, i)
-        return F.when(b == a, F.lit(0.5)).otherwise(F.try_divide(v - a, b - a))
+def _merge(found: dict[tuple, Bounds], key: tuple, rows: int, lo: np.ndarray, hi: np.ndarray) -> None:
+    n, low, high = found.get(key, (0, lo, hi))
+    found[key] = n + rows, np.fmin(low, lo), np.fmax(high, hi)
 
-    return F.transform(vec, one).cast("array<float>")
+
+def fit_minmax(pooled: DataFrame, by: list[str] | None = None, sensors=SENSORS) -> DataFrame:
+    """Bounds per batch key and sensor: `rows`, element-wise `min` and `max` (NaN ignored).
+
+    A row without a sensor's vector does not count for that sensor. An element that is NaN in
+    every row has null bounds.
+    """
+    by, sensors = list(by or []), tuple(sensors)
+    keys = [*by, "sensor"]
+    kinds = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in pooled.select(*by).schema)
+    schema = f"{kinds}sensor string, rows long, min array<double>, max array<double>"
+
+    def batch_of(found: dict[tuple, Bounds], types: list[pa.DataType]) -> pa.RecordBatch:
+        columns = [pa.array([k[i] for k in found], t) for i, t in enumerate([*types, pa.string()])]
+        columns.append(pa.array([rows for rows, _, _ in found.values()], pa.int64()))
+        for side in (1, 2):
+            columns.append(pa.array([_nullable(b[side]) for b in found.values()], pa.list_(pa.float64())))
+        return pa.RecordBatch.from_arrays(columns, [*keys, "rows", "min", "max"])
+
+    def per_task(batches):
+        found, types = {}, []
+        for batch in batches:
+            types = [batch.schema.field(c).type for c in by]
+            names = list(zip(*[batch.column(c).to_pylist() for c in by])) if by else [()] * len(batch)
+            for sensor in sensors:
+                for name, vector in zip(names, _vectors(batch.column(sensor))):
+                    if vector is not None:
+                        _merge(found, (*name, sensor), 1, vector, vector)
+        if found:
+            yield batch_of(found, types)
+
+    def per_key(batches):
+        found, types = {}, []
+        for batch in batches:
+            types = [batch.schema.field(c).type for c in by]
+            names = zip(*[batch.column(c).to_pylist() for c in keys])
+            parts = zip(names, batch.column("rows").to_pylist(), _vectors(batch.column("min")), _vectors(batch.column("max")))
+            for part in parts:
+                _merge(found, *part)
+        if found:
+            yield batch_of(found, types)
+
+    partial = pooled.select(*by, *sensors).mapInArrow(per_task, schema)
+    return partial.repartition(*keys).mapInArrow(per_key, schema)
+
+
+@F.arrow_udf(T.ArrayType(T.FloatType()))
+def _scaled(vectors: pa.Array, lows: pa.Array, highs: pa.Array) -> pa.Array:
+    out = []
+    for v, lo, hi in zip(_vectors(vectors), _vectors(lows), _vectors(highs)):
+        if v is None or lo is None or hi is None:
+            out.append(None)
+            continue
+        width = hi - lo
+        flat = width == 0
+        share = np.where(flat, 0.5, (v - lo) / np.where(flat, 1.0, width))
+        out.append(pa.array(share.astype(np.float32), mask=np.isnan(width)))
+    return pa.array(out, pa.list_(pa.float32()))
 
 
 def wide_bounds(bounds: DataFrame, by: list[str] | None = None, sensors=SENSORS) -> DataFrame:
@@ -66,19 +112,17 @@ def wide_bounds(bounds: DataFrame, by: list[str] | None = None, sensors=SENSORS)
 def apply_minmax(pooled: DataFrame, bounds: DataFrame, by: list[str] | None = None, sensors=SENSORS) -> DataFrame:
     """Replace each sensor's pooled vector by `normalized_{sensor}_cwt_vector`.
 
-    Bounds hold eight 4,096-element vectors per batch key (256 KB). They are broadcast when
-    they cover at most `MAX_BROADCAST_BATCHES` keys (counted first) and joined by key
-    otherwise. Stored bounds without a batch key form a single row, joined on a constant key.
+    Bounds hold eight 4,096-element vectors per batch key (256 KB) and are broadcast, so a
+    call may cover a month of batches (8 MB), as the backfills do, but not a whole history.
     """
     by = list(by or [])
     wide = wide_bounds(bounds, by, sensors)
     if by:
-        small = wide.count() <= MAX_BROADCAST_BATCHES
-        joined = pooled.join(F.broadcast(wide) if small else wide, by, "inner")
+        joined = pooled.join(F.broadcast(wide), by, "inner")
     else:
         joined = pooled.withColumn("_batch", F.lit(0)).join(F.broadcast(wide.withColumn("_batch", F.lit(0))), "_batch")
     keep = [c for c in pooled.columns if c not in sensors]
     return joined.select(
         *keep,
-        *[scale_vector(F.col(s), F.col(f"min_{s}"), F.col(f"max_{s}")).alias(vector_column(s)) for s in sensors],
+        *[_scaled(F.col(s), F.col(f"min_{s}"), F.col(f"max_{s}")).alias(vector_column(s)) for s in sensors],
     )

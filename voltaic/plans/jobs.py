@@ -28,6 +28,7 @@ from voltaic.sources.messages import decode_messages, topic_range_scan
 from voltaic.sources.tables import (
     BatchExists,
     batch_exists,
+    by_device,
     gold_scan,
     silver_scan,
     write_gold,
@@ -82,10 +83,14 @@ def silver_from_messages(messages: DataFrame, topic: str) -> DataFrame:
     return scale_batches(pooled_features(message_readings(decode_messages(messages))), topic)
 
 
+def reading_features(readings: DataFrame) -> DataFrame:
+    """Unscaled features of every reading day present in exported readings."""
+    return pooled_features(clean_readings(readings).withColumn("day", utc_date("timestamp")))
+
+
 def silver_from_readings(readings: DataFrame, topic: str) -> DataFrame:
     """Silver rows of every reading day present in already-selected exported readings."""
-    clean = clean_readings(readings).withColumn("day", utc_date("timestamp"))
-    return scale_batches(pooled_features(clean), topic)
+    return scale_batches(reading_features(readings), topic)
 
 
 def _days(first, last) -> list[dt.date]:
@@ -109,7 +114,8 @@ def ingest_to_silver(
 
     Undecodable, null and unusable messages are set aside in the quarantine table next to
     the batch and counted; the rest are ingested. A rerun replaces only this topic-day
-    partition, and a day without clean readings writes no silver.
+    partition. A day without clean readings writes and returns no silver; a batch that an
+    earlier run wrote for it stays in the table.
     """
     day = previous_day(as_of)
     start, end = day_window(day)
@@ -120,15 +126,19 @@ def ingest_to_silver(
         quarantine_root = quarantine_root or silver_root.rstrip("/") + "_quarantine"
         quarantined = quarantine_bad_messages(decoded).withColumn("day", F.lit(day))
         write_quarantine(quarantined, quarantine_root)
-        written = spark.read.parquet(quarantine_root).where(
-            (F.col("topic") == topic) & (F.col("day") == F.lit(day))
-        ) if batch_exists(spark, quarantine_root, topic, day) else None
-        counts = _reason_counts(written) if written is not None else {}
-        silver = scale_batches(pooled_features(message_readings(decoded)), topic)
-        write_silver(silver, silver_root)
+        counts = _reason_counts(quarantined)
+        pooled = pooled_features(message_readings(decoded))
     finally:
         decoded.unpersist()
-    return BatchResult(silver_scan(spark, silver_root, topic, day), counts)
+    return BatchResult(_write_batch(pooled, silver_root, topic, day), counts)
+
+
+def _write_batch(pooled: DataFrame, silver_root: str, topic: str, day) -> DataFrame | None:
+    """Scale and write one day's features; None if there are none."""
+    if pooled.isEmpty():
+        return None
+    write_silver(scale_batches(pooled, topic), silver_root)
+    return silver_scan(pooled.sparkSession, silver_root, topic, day)
 
 
 def readings_to_silver(
@@ -138,8 +148,7 @@ def readings_to_silver(
     day = previous_day(as_of)
     start, end = day_window(day)
     selected = readings.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
-    write_silver(silver_from_readings(selected, topic), silver_root)
-    return BatchResult(silver_scan(spark, silver_root, topic, day), {})
+    return BatchResult(_write_batch(reading_features(selected), silver_root, topic, day), {})
 
 
 def silver_backfill(
@@ -215,7 +224,7 @@ def predict_to_gold(
         return None
     if not overwrite and batch_exists(spark, gold_root, topic, day):
         raise BatchExists(f"gold batch {topic}/{day} already exists")
-    write_gold(score(spread_rows(silver, spark), _parameters(weights), spark), gold_root)
+    write_gold(score(by_device(silver), _parameters(weights), spark), gold_root)
     return gold_scan(spark, gold_root, topic, day)
 
 
@@ -244,7 +253,7 @@ def gold_backfill(
             raise BatchExists(f"gold batches already exist for {topic}: {taken}")
     params = _parameters(weights)
     silver = silver_scan(spark, silver_root, topic).where(F.col("day").isin(*silver_days))
-    write_gold(score(spread_rows(silver, spark), params, spark), gold_root)
+    write_gold(score(by_device(silver), params, spark), gold_root)
     return gold_scan(spark, gold_root, topic).where(F.col("day").isin(*silver_days))
 
 

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.functions.time import day_window, parse_date, previous_day, utc_date, utc_day_start
+from voltaic.functions.time import date_start, day_window, parse_date, previous_day, utc_date, utc_day_start
 from voltaic.operators import messages as msg
 from voltaic.operators import monitoring as mon
 from voltaic.operators import scalograms as sc
@@ -185,9 +185,11 @@ def _reading_series(spark, tables_dir) -> DataFrame:
     return ser.device_series(_readings(spark, tables_dir))
 
 
-def _reading_pooled(spark, tables_dir, pool="mean_abs", with_energy=False) -> DataFrame:
-    """Pooled scalograms (and scale energies) of every device-day of the readings."""
+def _reading_pooled(spark, tables_dir, pool="mean_abs", with_energy=False, only=None) -> DataFrame:
+    """Pooled scalograms (and scale energies) of the readings' device-days, or those in `only`."""
     clean = ser.clean_readings(_readings(spark, tables_dir)).withColumn("period", utc_day_start("timestamp"))
+    if only is not None:
+        clean = clean.join(only, SERIES_KEYS, "left_semi")
     return sc.pooled_scalograms(clean, SERIES_KEYS, pool=pool, with_energy=with_energy)
 
 
@@ -227,8 +229,9 @@ def peak_energy_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def class_mean_scalogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cell-by-cell mean pooled scalogram per inspected fault class, sensor and scale."""
-    by_scale = sc.pooled_by_scale(_reading_pooled(spark, tables_dir), SERIES_KEYS)
-    return tr.class_mean_scalogram(by_scale, table(spark, tables_dir, "fault_labels"))
+    labels = table(spark, tables_dir, "fault_labels")
+    by_scale = sc.pooled_by_scale(_reading_pooled(spark, tables_dir, only=tr.clean_labels(labels)), SERIES_KEYS)
+    return tr.class_mean_scalogram(by_scale, labels)
 
 
 def pca_per_scale(spark: SparkSession, tables_dir: str, k: int = 4, model_root: str | None = None) -> DataFrame:
@@ -334,28 +337,41 @@ def all_days_gold(
     it, silver and gold are built afresh from the messages.
     """
     if gold_root is None:
-        return _build_all_days_gold(spark, tables_dir, topic)
+        return _build_gold(spark, tables_dir, topic)
     stored = gold_scan(spark, gold_root, topic)
     return (None, _empty(spark, GOLD_SCHEMA)) if stored is None else (gold_root, stored)
 
 
-def _build_all_days_gold(spark: SparkSession, tables_dir: str, topic: str) -> tuple[str | None, DataFrame]:
-    span = record_day_range(spark, tables_dir, topic)
-    if span is None:
-        return None, _empty(spark, GOLD_SCHEMA)
+def _build_gold(
+    spark: SparkSession, tables_dir: str, topic: str, first_day=None, last_day=None,
+    overwrite: bool = False, gold_root: str | None = None,
+) -> tuple[str | None, DataFrame]:
+    if first_day is None or last_day is None:
+        span = record_day_range(spark, tables_dir, topic)
+        if span is None:
+            return None, _empty(spark, GOLD_SCHEMA)
+        first_day, last_day = first_day or span[0], last_day or span[1]
     run = new_run_dir(spark, "gold")
-    jobs.silver_backfill(spark, _messages_path(tables_dir), f"{run}/silver", span[0], span[1], topic)
+    gold_root = gold_root or f"{run}/gold"
+    jobs.silver_backfill(spark, _messages_path(tables_dir), f"{run}/silver", first_day, last_day, topic)
     gold = jobs.gold_backfill(
-        spark, f"{run}/silver", f"{run}/gold", _weights(spark, tables_dir), span[0], span[1], topic
+        spark, f"{run}/silver", gold_root, _weights(spark, tables_dir), first_day, last_day, topic, overwrite
     )
     if gold is None:
         return None, _empty(spark, GOLD_SCHEMA)
-    return f"{run}/gold", gold
+    return gold_root, gold
 
 
-def gold_backfill(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Silver and gold for every record day of the topic, always built afresh."""
-    return all_days_gold(spark, tables_dir, topic)[1]
+def gold_backfill(
+    spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, first_day=None, last_day=None,
+    overwrite: bool = False, gold_root: str | None = None,
+) -> DataFrame:
+    """Silver and gold from `first_day` to `last_day` (default: all record days).
+
+    Gold goes to `gold_root`, by default a new folder. Without `overwrite`, a batch that is
+    already there fails the run.
+    """
+    return _build_gold(spark, tables_dir, topic, first_day, last_day, overwrite, gold_root)[1]
 
 
 def cnn_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -476,6 +492,11 @@ def device_fault_trend(spark: SparkSession, tables_dir: str, last_days: int = 7,
     return srv.device_fault_trend(all_days_gold(spark, tables_dir, gold_root=gold_root)[1], last_days)
 
 
+def fault_alerts(spark: SparkSession, tables_dir: str, threshold: float = 0.3, day=None, gold_root: str | None = None) -> DataFrame:
+    """Device-days newly classified into a fault with high probability, over the gold of all days."""
+    return srv.fault_alerts(all_days_gold(spark, tables_dir, gold_root=gold_root)[1], threshold, day)
+
+
 def top_requested_devices(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k most requested device parameters in the lookup log."""
     return srv.top_requested_devices(table(spark, tables_dir, "lookup_requests"), k)
@@ -538,12 +559,16 @@ def train_fault_classifier(
     return history
 
 
-def _both_segments_pooled(spark, tables_dir) -> DataFrame:
-    """Unscaled pooled scalograms per (deviceID, period) of both segments, all days."""
+def _both_segments_pooled(spark, tables_dir, only: DataFrame) -> DataFrame:
+    """Unscaled pooled scalograms of both segments for the device-days in `only`."""
+
+    def chosen(readings):
+        return readings.withColumn("period", date_start("day")).join(only, SERIES_KEYS, "left_semi").drop("period")
+
     decoded = decode_messages(table(spark, tables_dir, "pv_messages").where(F.col("topic") == DEFAULT_TOPIC))
-    from_messages = jobs.pooled_features(jobs.message_readings(decoded)).drop("day")
+    from_messages = jobs.pooled_features(chosen(jobs.message_readings(decoded))).drop("day")
     clean = ser.clean_readings(_readings(spark, tables_dir)).withColumn("day", utc_date("timestamp"))
-    from_files = jobs.pooled_features(clean).drop("day")
+    from_files = jobs.pooled_features(chosen(clean)).drop("day")
     return from_messages.unionByName(from_files)
 
 
@@ -552,8 +577,7 @@ def boosted_tree_classify(
 ) -> DataFrame:
     """One-vs-rest boosted trees on per-scale PCA features of the labelled device-days."""
     labels = tr.clean_labels(table(spark, tables_dir, "fault_labels"))
-    pooled = _both_segments_pooled(spark, tables_dir).join(labels.select("deviceID", "period"), SERIES_KEYS, "left_semi")
-    by_scale = checkpointed(sc.pooled_by_scale(pooled, SERIES_KEYS))
+    by_scale = checkpointed(sc.pooled_by_scale(_both_segments_pooled(spark, tables_dir, labels), SERIES_KEYS))
     model = tr.fit_pca_per_scale(by_scale, k)
     features = tr.project_pca(by_scale, model, k)
     examples = tr.labelled_examples(features, table(spark, tables_dir, "fault_labels"), validation_fraction)

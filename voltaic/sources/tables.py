@@ -31,17 +31,18 @@ def partition_path(root: str, topic: str, day) -> str:
 
 def batch_exists(spark: SparkSession, root: str, topic: str, day) -> bool:
     """Whether the (topic, day) partition holds any Parquet data."""
-    try:
-        return len(spark.read.parquet(partition_path(root, topic, day)).schema) > 0
-    except AnalysisException:
-        return False
+    batch = read_table(spark, partition_path(root, topic, day))
+    return batch is not None and len(batch.schema) > 0
 
 
 def read_table(spark: SparkSession, root: str) -> DataFrame | None:
+    """The table at `root`, or None if nothing is there; a table that cannot be read is an error."""
     try:
         return spark.read.parquet(root)
-    except AnalysisException:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def _ordered(df: DataFrame, columns) -> DataFrame:
@@ -88,14 +89,22 @@ def write_silver(features: DataFrame, root: str) -> None:
     )
 
 
-def write_gold(scored: DataFrame, root: str, partitions: int | None = None) -> None:
-    """Write gold rows into their (topic, day) partitions, sorted by deviceID within each."""
-    out = _ordered(scored, GOLD_COLUMNS)
-    ranged = out.repartitionByRange(partitions, "topic", "day", "deviceID") if partitions else out.repartitionByRange(
-        "topic", "day", "deviceID"
-    )
+def by_device(silver: DataFrame) -> DataFrame:
+    """Deal silver rows into device ranges of each batch, over `spark.sql.shuffle.partitions` tasks.
+
+    Done before scoring: finding the ranges reads the rows once more, which would run the
+    network a second time if it came after. A fixed count also keeps scoring spread out, as a
+    128 MB file split holds about 2,000 device-days of 67 million multiply-adds each.
+    """
+    tasks = int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return silver.repartitionByRange(tasks, "topic", "day", "deviceID")
+
+
+def write_gold(scored: DataFrame, root: str) -> None:
+    """Write rows dealt by `by_device` into their (topic, day) partitions, sorted by deviceID."""
     (
-        ranged.sortWithinPartitions("topic", "day", "deviceID")
+        _ordered(scored, GOLD_COLUMNS)
+        .sortWithinPartitions("topic", "day", "deviceID")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("topic", "day")
