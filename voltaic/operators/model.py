@@ -72,7 +72,11 @@ def _stack(arrays: list[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def probabilities_udf(spark: SparkSession, params: dict):
-    """An Arrow UDF of four feature vectors returning the six class probabilities."""
+    """An Arrow UDF of four feature vectors returning the six class probabilities.
+
+    A NaN element, which a series with gaps can leave, counts as 0, the low end of the scaled
+    range. A missing vector or one of another length gives null.
+    """
     shipped = spark.sparkContext.broadcast({k: v.astype(np.float32) for k, v in params.items()})
 
     @F.arrow_udf(T.ArrayType(T.FloatType()))

@@ -444,12 +444,14 @@ def _most_requested(spark, tables_dir) -> str | None:
     return None if top is None else top["device_param"]
 
 
-def device_result_lookup(spark: SparkSession, tables_dir: str, device_id: str | None = None, gold_root: str | None = None) -> DataFrame:
-    """Lookup of one device (default: the most requested one) over the gold of all days."""
+def device_result_lookup(
+    spark: SparkSession, tables_dir: str, device_id: str | None = None, gold_root: str | None = None, day=None
+) -> DataFrame:
+    """Lookup of one device (default: the most requested one) over the gold of all days, or of one `day`."""
     device_id = device_id if device_id is not None else _most_requested(spark, tables_dir) or ""
     root, gold = all_days_gold(spark, tables_dir, gold_root=gold_root)
     source = spark.read.parquet(root).select(*gold.columns) if root else gold
-    return srv.device_result_lookup(source, device_id)
+    return srv.device_result_lookup(source, device_id, day)
 
 
 def device_fault_history(spark: SparkSession, tables_dir: str, device_id: str | None = None, gold_root: str | None = None) -> DataFrame:
