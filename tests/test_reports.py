@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from voltaic.operators.model import fault_name, stack_channels
 from voltaic.operators.serving import device_fault_history, device_result_lookup, fault_class_daily_counts, fault_transitions
-from voltaic.operators.training import classification_metrics, confusion_matrix
+from voltaic.operators.training import classification_metrics, confusion_matrix, labelled_training_set
+from voltaic.plans import runs
+from voltaic.session import table
 
 DAYS = [dt.datetime(2026, 6, d) for d in (10, 11, 14)]
 
@@ -64,3 +66,13 @@ def test_channels_are_interleaved_and_classes_named(spark):
     ).first()
     assert row["tensor"] == [0, 10, 20, 30, 1, 11, 21, 31]
     assert (row["first"], row["last"]) == ("Line-Line", "none")
+
+
+def test_building_only_labelled_days_changes_no_example(spark, sf_tiny):
+    labels = table(spark, sf_tiny, "fault_labels")
+    whole = labelled_training_set(runs._both_segments_silver(spark, sf_tiny), labels)
+    narrow = runs.labelled_training_set(spark, sf_tiny)
+    expected, got = ({(r["deviceID"], r["period"], r["label"], r["split"]): r["tensor"] for r in t.collect()} for t in (whole, narrow))
+    assert expected and got.keys() == expected.keys()
+    for key, tensor in expected.items():
+        assert got[key] == pytest.approx(tensor, abs=1e-5, nan_ok=True)

@@ -380,15 +380,22 @@ def cnn_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score(silver, _weights(spark, tables_dir), spark).select("deviceID", "period", "probabilities")
 
 
-def _both_segments_silver(spark, tables_dir) -> DataFrame:
-    """Silver of every day of both segments."""
+def _both_segments_silver(spark, tables_dir, labels: DataFrame | None = None) -> DataFrame:
+    """Silver of every day of both segments, or of the days in `labels`.
+
+    A labelled day keeps all its devices, as each day is scaled on its own rows.
+    """
     run = new_run_dir(spark, "silver")
+    messages, readings = table(spark, tables_dir, "pv_messages"), _readings(spark, tables_dir)
+    if labels is not None:
+        days = labels.select(utc_date("period").alias("_day")).distinct()
+        messages, readings = (t.join(days, utc_date(t["timestamp"]) == days["_day"], "left_semi") for t in (messages, readings))
     span = record_day_range(spark, tables_dir, DEFAULT_TOPIC)
     if span is not None:
-        jobs.silver_backfill(spark, _messages_path(tables_dir), f"{run}/messages", span[0], span[1], DEFAULT_TOPIC)
+        jobs.silver_backfill(spark, messages, f"{run}/messages", span[0], span[1], DEFAULT_TOPIC)
     rspan = reading_day_range(spark, tables_dir)
     if rspan is not None:
-        jobs.readings_backfill(spark, _readings(spark, tables_dir), f"{run}/readings", rspan[0], rspan[1], READINGS_TOPIC)
+        jobs.readings_backfill(spark, readings, f"{run}/readings", rspan[0], rspan[1], READINGS_TOPIC)
     found = _read_both_segments(spark, run)
     return _empty(spark, SILVER_SCHEMA) if found is None else found
 
@@ -409,15 +416,13 @@ def _read_both_segments(spark, run: str) -> DataFrame | None:
 
 def labelled_training_set(spark: SparkSession, tables_dir: str, validation_fraction: float = 0.2) -> DataFrame:
     """Labelled device-days of both segments with their tensors and a per-device train/validation split."""
-    return tr.labelled_training_set(
-        _both_segments_silver(spark, tables_dir), table(spark, tables_dir, "fault_labels"), validation_fraction
-    )
+    labels = table(spark, tables_dir, "fault_labels")
+    return tr.labelled_training_set(_both_segments_silver(spark, tables_dir, labels), labels, validation_fraction)
 
 
 def _scored_examples(spark, tables_dir, validation_fraction=0.2) -> DataFrame:
-    examples = tr.labelled_examples(
-        _both_segments_silver(spark, tables_dir), table(spark, tables_dir, "fault_labels"), validation_fraction
-    )
+    labels = table(spark, tables_dir, "fault_labels")
+    examples = tr.labelled_examples(_both_segments_silver(spark, tables_dir, labels), labels, validation_fraction)
     return score(jobs.spread_rows(examples, spark), _weights(spark, tables_dir), spark)
 
 
@@ -554,7 +559,8 @@ def train_fault_classifier(
     store_root: str | None = None,
 ) -> DataFrame:
     """Train the network on labelled device-days of both segments; returns the epoch history."""
-    examples = tr.labelled_examples(_both_segments_silver(spark, tables_dir), table(spark, tables_dir, "fault_labels"))
+    labels = table(spark, tables_dir, "fault_labels")
+    examples = tr.labelled_examples(_both_segments_silver(spark, tables_dir, labels), labels)
     _, history = training.train_network(
         spark, examples, epochs, batch_size, seed, store_root or new_run_dir(spark, "model")
     )
