@@ -165,6 +165,16 @@ def test_repeated_lines(spark):
     assert found[None] == ("", [(0, n)]) and found[3] == (None, []) and found[4] == ("", []) and found[5] == (rows[5][1], [])
 
 
+def test_repeated_sentences_go_from_lines_that_differ(spark):
+    shared = "The same five words here. "
+    rows = [(1, f"First of all lines is this. {shared}Yes."), (2, f"Here a line of another kind. {shared.upper()}\nNo. {shared}It goes on in its own way."),
+            (3, f"First of all lines is this. {shared}Yes.\nthe end"), (4, f"{shared}{shared}\nthe end")]
+    found = {r.doc_id: (r.text, [rows[r.doc_id - 1][1][a:b] for a, b in r.removed]) for r in repeated_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1] == (rows[0][1], [])
+    assert found[2] == ("Here a line of another kind. \nNo. It goes on in its own way.", [shared.upper(), shared])
+    assert found[3] == ("the end", [rows[2][1][:-7]]) and found[4] == ("the end", [shared * 2 + "\n"])
+
+
 def test_personal_data_matches_plain_patterns():
     rng = np.random.default_rng(5)
     texts = ["".join(rng.choice(list("+41- .()@ab"), rng.integers(0, 60))) for _ in range(5000)] + [t or "" for t in TEXTS]
