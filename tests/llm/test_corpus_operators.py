@@ -189,6 +189,17 @@ def test_personal_data_matches_plain_patterns():
     assert pii.redact_text("password=abc12345 a@b.org.") == "password=<ACCOUNT> <EMAIL>."
 
 
+def test_long_tokens_and_spaced_ibans_are_masked():
+    # Made-up credentials and the usual sample IBANs.
+    token = "a1B2" * 20
+    assert pii.redact_text(f"token = {token}, next") == "token = <ACCOUNT>, next"
+    for iban in ("DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "DE89 37040044 0532013000", "DE89370400440532013000"):
+        assert [s for s in pii.find_spans(f"IBAN: {iban} and more") if s[0] == "account"] == [("account", 6, 6 + len(iban))]
+    assert not [s for s in pii.find_spans("iban DE88 3704 0044 0532 0130 00") if s[0] == "account"]
+    assert pii.redact_text("token: password: abc12345") == "token: password: <ACCOUNT>"
+    assert pii.find_spans("token" * 200_000) == []
+
+
 def test_text_quality_on_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     scores = {r.doc_id: r for r in quality_model.text_quality(spark, folder).collect()}

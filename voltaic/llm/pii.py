@@ -31,7 +31,10 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-ACCOUNT = re.compile(r"""(?:[ ]?(?:no|number|id|key)\b\.?)?[ ]{0,2}[:=]?[ ]{0,2}["']?([A-Za-z0-9_-]{8,64})(?![A-Za-z0-9_-])""", re.I)
+# What may stand between a cue and its value, up to where a long value or a spaced IBAN starts.
+LEAD = re.compile(r"""(?:[ ]?(?:no|number|id|key)\b\.?)?[ ]{0,2}[:=]?[ ]{0,2}["']?(?=[A-Za-z0-9_-]{8}|[A-Z]{2}[0-9]{2}[ ])""", re.I)
+ACCOUNT = re.compile(r"[A-Za-z0-9_-]{8,}", re.I)
+IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
 AWS_KEY = re.compile(r"AKIA[A-Z0-9]{16}(?![A-Za-z0-9])")
 LOGIN = re.compile(r"[a-z]+://[^\s/@:]+:[^\s/@]+@[A-Za-z0-9.-]+")
 
@@ -54,6 +57,17 @@ def _is_phone(m: re.Match) -> bool:
     return 9 <= sum(c.isdigit() for c in m[0]) <= 15
 
 
+def _iban_end(text: str, start: int) -> int | None:
+    """Where the longest IBAN with right check digits ends that starts at `start`, spaces allowed."""
+    longest = IBAN.match(text, start)
+    for end in range(longest.end(), start + 14, -1) if longest else ():
+        if text[end - 1] != " " and not text[end:end + 1].isalnum():
+            code = text[start:end].replace(" ", "")
+            if len(code) >= 15 and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1:
+                return end
+    return None
+
+
 # What a digit may belong to: kind, the characters the kind may hold, its pattern, its check.
 NUMBERS = (
     ("ip", frozenset("0123456789."), IP, _is_ip),
@@ -89,6 +103,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
         return []
     spans: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
     seen = dict.fromkeys(KINDS, 0)
+    plain = range(0)  # the last value without digits: cues inside it are not followed to its end again
     for last, (what, length) in _anchors().iter(text):
         at = last + 1 - length
         if what == "at":
@@ -110,11 +125,18 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
                 seen[kind] = end
                 spans[kind] += [m.span() for m in pattern.finditer(text, start, end) if valid(m)]
         elif what == "cue" and at >= seen["account"]:
-            key = AWS_KEY.match(text, at)
-            value = key or ACCOUNT.match(text, last + 1)
-            if value and any(c.isdigit() for c in value[value.re.groups]):
-                spans["account"].append(value.span(value.re.groups))
-                seen["account"] = value.end()
+            if key := AWS_KEY.match(text, at):
+                start, end = key.span()
+            elif (lead := LEAD.match(text, last + 1)) and lead.end() not in plain:
+                start = lead.end()
+                end = _iban_end(text, start) or ((value := ACCOUNT.match(text, start)) and value.end())
+            else:
+                continue
+            if end and any(c.isdigit() for c in text[start:end]):
+                spans["account"].append((start, end))
+                seen["account"] = end
+            elif end:
+                plain = range(start, end)
         elif what == "scheme" and at >= seen["login"] and (login := LOGIN.match(text, at)):
             spans["login"].append(login.span())
             seen["login"] = login.end()
