@@ -15,6 +15,10 @@ from voltaic.llm.tables import stored
 from voltaic.session import table
 
 
+#: Evens out training steps: no sequence costs over half the attention of a single full piece, or holds a crowd of tiny documents.
+SEQUENCE = packing.Limits(tokens=4096, documents=32, attention=4096**2 // 2)
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, fitted to `labels`, rejects."""
     return quality_model.good_documents(docs, table(spark, tables_dir, "labels"))
@@ -37,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of at most 4096 tokens."""
-    return packing.packed_documents(docs)
+    """Place every piece of every document in a sequence within the limits of `SEQUENCE`."""
+    return packing.packed_documents(docs, limits=SEQUENCE)
 
 
 STAGES = [

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from voltaic.llm import jaccard, mixing, packing, pii, quality_model, quality_rules, repeated_lines, sharding, token_files, tokens, topk
 
 PROSE = "the cat and the dog of the house went to see a bird that was in the garden with some other birds"
@@ -128,6 +129,15 @@ def test_best_fit_respects_every_limit():
         assert mine.sum() <= 100 and len(mine) <= 4 and (mine**2).sum() <= 5000
 
 
+def test_pipeline_sequences_keep_all_limits(spark, docs, tokenizer):
+    short = spark.createDataFrame([(100 + i, "one") for i in range(200)], "doc_id long, text string")
+    texts = docs.select("doc_id", "text").union(short)
+    packed = corpus_pipeline.pack_sequences(spark, texts, "").toPandas()
+    assert packed.length.sum() == sum(len(tokens.Encoder(tokenizer)._whole([r.text or ""])[0]) + 1 for r in texts.collect())
+    for _, group in packed.groupby("sequence_id"):
+        assert group.length.sum() <= 4096 and len(group) <= 32 and (group.length**2).sum() <= 4096**2 // 2
+
+
 @pytest.mark.parametrize("n,percent", [(3, 90), (5, 80)])
 def test_linked_documents_match_brute_force(spark, n, percent):
     rng = np.random.default_rng(n)

@@ -7,6 +7,7 @@ smallest weighted norm of what stays free; if none has room, it opens one.
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -24,12 +25,20 @@ GROUP_PIECES = 20_000
 
 
 class Limits(NamedTuple):
-    """Room of one sequence; `attention` defaults to that of a single piece filling it."""
+    """Room of one sequence; `attention` defaults to that of a single piece filling it.
+
+    With the defaults only `tokens` can bind, which gives the fewest sequences.
+    """
 
     tokens: int = 4096
     documents: int = 4096
     attention: int | None = None
 
+    @property
+    def longest(self) -> int:
+        """The most tokens a piece may have."""
+        return min(self.tokens, math.isqrt(self.attention or self.tokens**2))
+
 
 def best_fit(lengths: np.ndarray, limits: Limits = Limits(), weights=(1.0, 0.01, 0.01)) -> tuple[np.ndarray, np.ndarray]:
     """Sequence number and offset of each piece; longer pieces are placed first."""
@@ -56,14 +65,14 @@ def best_fit(lengths: np.ndarray, limits: Limits = Limits(), weights=(1.0, 0.01,
             n_open, n_all = n_open + 1, n_all + 1
         sequence[i], offset[i] = names[at], room[0] - free[0, at]
         free[:, at] -= need
-        if free[0, at] < least or free[1, at] < 1:  # full: the last open one takes its place
+        if free[0, at] < least or free[1, at] < 1 or free[2, at] < least**2:  # full: the last open one takes its place
             n_open -= 1
             free[:, at], names[at] = free[:, n_open], names[n_open]
     return sequence, offset
 
 
 def pack(pieces: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Add `sequence_id` and `offset` to pieces with a `length` (1 to `limits.tokens`).
+    """Add `sequence_id` and `offset` to pieces with a `length` (1 to `limits.longest`).
 
     Pieces are dealt evenly into groups of about `GROUP_PIECES` whatever their columns hold, so
     repeated rows and hot documents spread. Columns named like the result's are replaced. Pass a
@@ -116,7 +125,7 @@ def packed_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int
 
     The ids themselves are not moved: a writer reads `token_pieces` again and joins the places.
     """
-    pieces = token_pieces(docs, tokenizer or tokens.default_tokenizer("word_bpe_49k.json"), end_id, limits.tokens)
+    pieces = token_pieces(docs, tokenizer or tokens.default_tokenizer("word_bpe_49k.json"), end_id, limits.longest)
     return pack(stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pack-pieces"), limits)
 
 
