@@ -86,6 +86,18 @@ def test_top_k_matches_brute_force(spark):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_top_k_keeps_large_components_whole(spark):
+    def scores(*vectors):
+        rows = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "v long, e array<double>")
+        return [(r.vec_id, r.score) for r in topk.top_k(topk.index_blocks(rows, "v", "e", 64.0), every=20, k=2).orderBy("rank").collect()]
+
+    assert scores([1, 0], [300_000, 0], [400_000, 0]) == [(2, 64 * 64 * 400_000), (1, 64 * 64 * 300_000)]
+    # The first row's product with itself is beyond a long, but is no score.
+    assert scores([2**40, 1], [1, 0], [0, 1]) == [(1, 2**52), (2, 2**12)]
+    with pytest.raises(Exception, match="does not fit a 64-bit integer"):
+        scores([2**40, 1], [2**40, 0])
+
+
 def test_word_by_word_ids_equal_the_tokenizers(tokenizer):
     encoder = tokens.Encoder(tokenizer)
     odd = ["It's DON'T 're", "a_b--c!! <|endoftext|> éÉ", "\x1c  İſ ²½ 中文 😀", *[t or "" for t in TEXTS]]

@@ -20,8 +20,8 @@ BLOCK_ROWS = 512
 QUERY_ROWS = 1024
 #: Bytes of vectors that meet one group of queries in a task.
 PART_BYTES = 32 << 20
-#: Integer components are held within this bound, so that scores fit a long.
-LARGEST = 1 << 24
+#: Scores and components are longs.
+LARGEST = (1 << 63) - 1
 
 INDEX = "block long, n int, width int, ids binary, vectors binary, highs binary, lows binary"
 
@@ -30,7 +30,7 @@ def index_blocks(vectors: DataFrame, id_col: str, vector_col: str, scale: float)
     """Integer vectors floor(scale * x) in blocks, stored under the shared folder.
 
     Rows with a null id, a null vector or a null or non-finite component are left out. Vectors
-    of different lengths may mix: missing components count as 0.
+    of different lengths may mix: missing components count as 0. A component beyond a long is an error.
     """
 
     def build(batches):
@@ -44,7 +44,10 @@ def index_blocks(vectors: DataFrame, id_col: str, vector_col: str, scale: float)
                 full = np.zeros((len(part), max(len(v) for _, v in part)))
                 for row, (_, v) in zip(full, part):
                     row[:len(v)] = v
-                whole = np.clip(np.floor(scale * full), -LARGEST, LARGEST).astype(np.int32)
+                steps = np.floor(scale * full)
+                if (np.abs(steps) >= 2.0**63).any():
+                    raise ValueError(f"a vector component times {scale} does not fit a 64-bit integer")
+                whole = steps.astype(np.int64)
                 columns = [number, *whole.shape, np.array([i for i, _ in part], np.int64).tobytes(), whole.tobytes(), whole.max(0).tobytes(), whole.min(0).tobytes()]
                 yield pa.RecordBatch.from_arrays([pa.array([c], t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), *[pa.binary()] * 4))], names=[f.split()[0] for f in INDEX.split(", ")])
                 number += 1
@@ -58,7 +61,7 @@ def _unpack(blocks: pa.Table) -> tuple:
     width = max(r["width"] for r in rows)
 
     def matrix(r, name, n):
-        return np.pad(np.frombuffer(r[name], np.int32).reshape(n, -1) if r["width"] else np.zeros((n, 0), np.int32), ((0, 0), (0, width - r["width"])))
+        return np.pad(np.frombuffer(r[name], np.int64).reshape(n, -1) if r["width"] else np.zeros((n, 0), np.int64), ((0, 0), (0, width - r["width"])))
 
     ids = [np.frombuffer(r["ids"], np.int64) for r in rows]
     vectors = [matrix(r, "vectors", r["n"]) for r in rows]
@@ -67,22 +70,25 @@ def _unpack(blocks: pa.Table) -> tuple:
 
 
 def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact integer a @ b.T: in floating point while every sum stays below 2**53."""
-    most = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * a.shape[1]
-    kind = np.float64 if most < 2**53 else np.int64
-    return (a.astype(kind) @ b.astype(kind).T).astype(np.int64)
+    """Exact integer a @ b.T: in floating point while every sum stays below 2**53, as Python integers if one may pass a long."""
+    most = int(np.abs(a).max(initial=0)) * int(np.abs(b).max(initial=0)) * a.shape[1]
+    kind = np.float64 if most < 2**53 else np.int64 if most <= LARGEST else object
+    product = a.astype(kind) @ b.astype(kind).T
+    return product if kind is object else product.astype(np.int64)
 
 
 def search_blocks(own: np.ndarray, places: np.ndarray, queries: np.ndarray, blocks: tuple, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query, id, score) of each query's k best rows in `blocks` but for its own row.
 
-    A query is itself row `places` of block `own`. Equal scores go to the smaller id.
+    A query is itself row `places` of block `own`. Equal scores go to the smaller id. A score
+    beyond a long is an error.
     """
     names, ids, vectors, highs, lows = blocks
     width = max(queries.shape[1], highs.shape[1])
     widen = lambda m: np.pad(m, ((0, 0), (0, width - m.shape[1])))
     queries, highs, lows, vectors = widen(queries), widen(highs), widen(lows), [widen(v) for v in vectors]
     bounds = _product(np.maximum(queries, 0), highs) + _product(np.minimum(queries, 0), lows)
+    bounds = np.clip(bounds, -LARGEST, LARGEST).astype(np.int64)
     order = np.argsort(-bounds, axis=1, kind="stable")
     kth = np.full(len(queries), np.iinfo(np.int64).min)
     best = [np.empty(0, np.int64)] * 3
@@ -95,8 +101,13 @@ def search_blocks(own: np.ndarray, places: np.ndarray, queries: np.ndarray, bloc
         for b in np.unique(block[active]):
             q = active[block[active] == b]
             scores = _product(queries[q], vectors[b])
-            hit = scores >= kth[q][:, None]
             mine = np.flatnonzero(own[q] == names[b])
+            scores[mine, places[q[mine]]] = 0
+            if scores.dtype == object:
+                if (np.abs(scores) > LARGEST).any():
+                    raise ValueError("an inner product does not fit a 64-bit integer: use a smaller scale")
+                scores = scores.astype(np.int64)
+            hit = scores >= kth[q][:, None]
             hit[mine, places[q[mine]]] = False
             row, col = np.nonzero(hit)
             found.append([q[row], ids[b][col], scores[row, col]])
@@ -140,7 +151,7 @@ def top_k(index: DataFrame, every: int, k: int) -> DataFrame:
         found = [[np.empty(0, np.int64)] * 3]
         for q in queries.to_pylist() if len(blocks) else []:
             own, place, ids = (np.frombuffer(q[c], np.int64) for c in ("own", "place", "ids"))
-            query, vec, score = search_blocks(own, place, np.frombuffer(q["vectors"], np.int32).reshape(len(ids), -1), _unpack(blocks), k)
+            query, vec, score = search_blocks(own, place, np.frombuffer(q["vectors"], np.int64).reshape(len(ids), -1), _unpack(blocks), k)
             found.append([own[query], place[query], ids[query], vec, score])
         found = found[1:] or [[np.empty(0, np.int64)] * 5]
         return pa.table([np.concatenate(c) for c in zip(*found)], names=["own", "place", "query_id", "vec_id", "score"])
