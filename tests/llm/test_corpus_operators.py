@@ -48,6 +48,11 @@ def test_quality_measures(docs):
         assert row.n_symbols == len(re.findall(r"[#*$%&|<>]", row.text or ""))
 
 
+def test_length_alone_fails_no_long_text(spark):
+    measures = dict(n_words=3_000_000, word_chars=15_000_000, n_symbols=0, n_stop_words=40, n_lines=9, n_dup_lines=0, n_repeat_words=0, n_ellipsis_lines=0, n_bullet_lines=0)
+    assert spark.createDataFrame([measures]).select(quality_rules.failed_rules().alias("failed")).first().failed == []
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = [(i % 50 if i % 3 else 7, 16 + i % 11, "x") for i in range(3000)] + [(None, 16, None)] * 40
     found = sharding.shard(spark.createDataFrame(rows, "k long, bytes long, shard string"), 7, "k", "bytes").toPandas()

@@ -36,7 +36,7 @@ class Rule(NamedTuple):
 
 
 RULES = (
-    Rule("words", "n_words", low=50, high=1_000_000),
+    Rule("words", "n_words", low=50),
     Rule("word_length", "word_chars", per="n_words", low=2, high=15),
     Rule("symbols", "n_symbols", per="n_words", high=0.3),
     Rule("stop_words", "n_stop_words", low=2),
