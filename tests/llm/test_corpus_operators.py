@@ -176,6 +176,15 @@ def test_linked_documents_match_brute_force(spark, n, percent):
     assert sorted(map(tuple, found)) == [(i, len(s), root[i]) for i, s in enumerate(sets)]
 
 
+def test_rows_without_id_link_others(spark):
+    word = [f"w{i}" for i in range(130)]
+    text = lambda a: " ".join(word[a:a + 100])
+    # Neighbours share over 80 percent of their n-grams, the first and the last do not.
+    rows = [(1, text(0)), (None, text(9)), (2, text(18)), (None, "a text of its own with a few words")]
+    found = jaccard.linked_documents(spark.createDataFrame(rows, "id long, text string")).collect()
+    assert Counter(map(tuple, found)) == Counter([(1, 96, 1), (None, 96, 1), (2, 96, 1), (None, 5, None)])
+
+
 def test_one_of_each_keeps_unlinked_rows_whole(docs):
     kept = jaccard.one_of_each(docs)
     assert kept.columns == docs.columns

@@ -289,7 +289,8 @@ def linked_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
     # Smaller sets can only link to equal ones.
     able = distinct.where(F.col("n") >= -(-percent // (100 - percent)))
     partnered = stored(_with_partner(able, percent).join(distinct, "name").select("name", "first"), "partnered-sets")
-    sources = docs.join(partnered.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
+    # No id finds the rows without one, so all of those are read; their sets are then picked by name.
+    sources = docs.join(partnered.select(F.col("first").alias("id")).distinct(), "id", "left_semi").select("id", "text").union(docs.where("id is null").select("id", "text"))
     sets = _sets(sources, n, "ngrams").join(partnered.select("name"), "name", "left_semi").groupBy("name").agg(F.max("n").alias("n"), F.max("payload").alias("payload"))
     roots = components(_links(stored(sets, "partnered-ngrams"), percent))
     rooted = distinct.select("name", "first").join(roots, "name", "left")
