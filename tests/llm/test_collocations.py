@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from voltaic.llm import collocations as co
@@ -71,19 +72,17 @@ def test_collocations(spark, rows, monkeypatch, entries, burst):
 
 def test_the_trie_bursts_and_releases_whole_subtrees(monkeypatch):
     monkeypatch.setattr(co, "BURST", 4)
-    trie, truth = co.HatTrie(3), Counter()
-    rng = random.Random(1)
-    for _ in range(3000):
-        window = bytes(b for _ in range(3) for b in (rng.randint(1, 9), 0, 0, 0))
-        truth[window] += 2
-        trie.add([window], [2])
-    assert len(trie) == len(truth) and any(type(node) is co.Branch for node in trie.root.values())
-    windows, counts = trie.take(0.3)
-    released = {bytes(w.tobytes()): int(n) for w, n in zip(windows, counts)}
-    firsts = {w[:4] for w in released}
-    assert released == {w: n for w, n in truth.items() if w[:4] in firsts} and len(firsts) < 9
-    windows, counts = trie.take()
-    assert released | {w.tobytes(): int(n) for w, n in zip(windows, counts)} == truth and len(trie) == 0
+    trie, truth, rng = co.HatTrie(4), Counter(), np.random.default_rng(1)
+    for _ in range(30):
+        windows = np.unique(rng.integers(1, 8, (200, 4)).astype(np.uint32), axis=0)
+        truth.update({tuple(w): 2 for w in windows.tolist()})
+        trie.add(windows, [2] * len(windows))
+    assert len(trie) == len(truth) and any(type(child) is co.Branch for node in trie.root.values() for child in node.values())
+    released = dict(zip(map(tuple, (part := trie.take(0.3))[0].tolist()), part[1].tolist()))
+    firsts = {w[0] for w in released}
+    assert released == {w: n for w, n in truth.items() if w[0] in firsts} and len(firsts) < 7
+    left = dict(zip(map(tuple, (part := trie.take())[0].tolist()), part[1].tolist()))
+    assert released | left == truth and len(trie) == 0
 
 
 def test_an_empty_table(spark):

@@ -11,6 +11,9 @@ inside is frequent, as no other phrase can be.
 
 from __future__ import annotations
 
+from itertools import chain, repeat
+from operator import add
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,7 +27,7 @@ LONGEST = 4
 # Upper-case letters become lower-case ones; every character that ends a piece becomes a full stop.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + BREAKS, b"abcdefghijklmnopqrstuvwxyz" + b"." * len(BREAKS))
-CHUNK = 1 << 20  # bytes of text split into words at a time
+CHUNK = 4 << 20  # bytes of text split into words at a time
 BURST = 4096  # entries of a hash table before it becomes a node
 ENTRIES = 1_000_000  # windows or words that a task holds
 # Frequent pairs are marked in a bitmap of this fixed size. Two pairs may share a bit: then a phrase is counted in vain, never missed.
@@ -49,7 +52,7 @@ class Branch(dict):
 
 
 class HatTrie:
-    """Counts windows of `width` word ids, each packed into four bytes a word."""
+    """Counts windows of `width` word ids. Tables are keyed by the ids that the path to them leaves over."""
 
     def __init__(self, width: int):
         self.width, self.root, self.sizes = width, Branch(), {}
@@ -57,46 +60,62 @@ class HatTrie:
     def __len__(self) -> int:
         return sum(self.sizes.values())
 
-    def add(self, windows: list[bytes], counts: list[int]) -> None:
-        root, sizes = self.root, self.sizes
-        for window, n in zip(windows, counts):
-            node, at = root, 0
-            while type(node) is Branch:
-                parent, word = node, window[at:at + 4]
-                at += 4
-                node = parent.get(word)
+    def add(self, windows: np.ndarray, counts: list[int]) -> None:
+        """Add distinct windows in ascending order, each with its count."""
+        self._add(self.root, windows, counts, self.sizes)
+
+    def _add(self, parent: Branch, windows: np.ndarray, counts: list[int], sizes: dict | None = None) -> int:
+        rests = _packed(windows[:, 1:])
+        edges = [0, *(np.flatnonzero(np.diff(windows[:, 0])) + 1).tolist(), len(windows)]
+        total = 0
+        for word, start, end in zip(windows[edges[:-1], 0].tolist(), edges, edges[1:]):
+            node = parent.get(word)
+            if type(node) is Branch:
+                new = self._add(node, windows[start:end, 1:], counts[start:end])
+            else:
                 if node is None:
                     node = parent[word] = {}
-            rest = window[at:]
-            if rest in node:
-                node[rest] += n
-                continue
-            node[rest] = n
-            first = window[:4]
-            sizes[first] = sizes.get(first, 0) + 1
-            if len(node) > BURST:
-                parent[word] = burst = Branch()
-                for key, count in node.items():
-                    burst.setdefault(key[:4], {})[key[4:]] = count
+                new, own = -len(node), rests[start:end]
+                node.update(zip(own, map(add, map(node.get, own, repeat(0)), counts[start:end])))
+                new += len(node)
+                if len(node) > BURST and windows.shape[1] > 2:
+                    parent[word] = Branch()
+                    inner = np.frombuffer(b"".join(node), np.uint32).reshape(len(node), -1)
+                    order = np.lexsort(inner.T[::-1])
+                    self._add(parent[word], inner[order], np.array(list(node.values()))[order].tolist())
+            total += new
+            if sizes is not None:
+                sizes[word] = sizes.get(word, 0) + new
+        return total
 
     def take(self, share: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
         """Remove the largest subtrees until `share` of the entries is out; their windows and counts."""
-        windows, counts, wanted = [], [], len(self) * share
+        found, out, wanted = [], 0, len(self) * share
 
         def walk(node, path):
             if type(node) is Branch:
                 for word, child in node.items():
-                    walk(child, path + word)
+                    walk(child, (*path, word))
             else:
-                windows.extend([path + rest for rest in node])
-                counts.extend(node.values())
+                found.append((path, node))
 
         for first in sorted(self.sizes, key=self.sizes.get, reverse=True):
-            if len(windows) >= wanted:
+            if out >= wanted:
                 break
-            del self.sizes[first]
-            walk(self.root.pop(first), first)
-        return np.frombuffer(b"".join(windows), np.uint32).reshape(-1, self.width), np.array(counts, np.int64)
+            out += self.sizes.pop(first)
+            walk(self.root.pop(first), (first,))
+        windows, at = np.zeros((out, self.width), np.uint32), 0
+        counts = np.fromiter(chain.from_iterable(node.values() for _, node in found), np.int64, out)
+        for path, node in found:
+            windows[at:at + len(node), :len(path)] = path
+            windows[at:at + len(node), len(path):] = np.frombuffer(b"".join(node), np.uint32).reshape(len(node), -1)
+            at += len(node)
+        return windows, counts
+
+
+def _packed(ids: np.ndarray) -> list[bytes]:
+    """The rows of a table of word ids as bytes."""
+    return np.ascontiguousarray(ids).view(f"V{4 * ids.shape[1]}")[:, 0].tolist()
 
 
 def _chunks(text: str):
@@ -110,19 +129,6 @@ def _chunks(text: str):
         start = end
 
 
-def _batched(texts):
-    """Join short texts and cut long ones into stretches of about `CHUNK` bytes, ready to split."""
-    held, size = [], 0
-    for text in texts:
-        for part in _chunks(text or ""):
-            held.append(part)
-            size += len(part)
-            if size >= CHUNK:
-                yield b" . ".join(held).replace(b".", b" . ")
-                held, size = [], 0
-    yield b" . ".join(held).replace(b".", b" . ")
-
-
 def _windows(ids: np.ndarray, width: int) -> np.ndarray:
     """The window of up to `width` words that starts at each word, 0 after the end of its piece."""
     padded = np.concatenate([ids, np.zeros(width, np.uint32)])
@@ -173,12 +179,24 @@ class _Counter:
     def __init__(self, lang: str, width: int, frequent: np.ndarray | None):
         self.lang, self.width, self.frequent = lang, width, frequent
         self.shortest = 1 if frequent is None else 3
+        self.held, self.size = [], 0
         self.restart()
 
     def restart(self):
         self.ids, self.trie, self.hashes = Ids(), HatTrie(self.width), np.zeros(0, np.uint64)
 
-    def count(self, data: bytes) -> None:
+    def read(self, text: str):
+        """Hold back `text` until there is enough to count; yields after each count."""
+        for part in _chunks(text):
+            self.held.append(part)
+            self.size += len(part)
+            if self.size >= CHUNK:
+                self.count()
+                yield
+
+    def count(self) -> None:
+        data = b" . ".join(self.held).replace(b".", b" . ")
+        self.held, self.size = [], 0
         windows = _windows(np.array(list(map(self.ids.__getitem__, data.split())), np.uint32), self.width)
         if self.frequent is not None:
             windows = self._promising(windows)
@@ -199,18 +217,17 @@ class _Counter:
                 windows[~common, i:] = 0
         return windows
 
-    def _distinct(self, windows: np.ndarray) -> tuple[list[bytes], list[int]]:
-        packed = np.ascontiguousarray(windows).view(np.uint64)
-        keys, counts = packed[:, 0], None
-        for i in range(1, packed.shape[1]):
-            firsts, left = np.unique(keys, return_inverse=True)
-            rests, right = np.unique(packed[:, i], return_inverse=True)
-            both, counts = np.unique(left.astype(np.uint64) << np.uint64(32) | right.astype(np.uint64), return_counts=True)
-            keys = np.stack([firsts[both >> np.uint64(32)], rests[both & np.uint64(0xFFFFFFFF)]], axis=1)
-        if counts is None:
-            keys, counts = np.unique(keys, return_counts=True)
-        size, joined = 4 * self.width, np.ascontiguousarray(keys).tobytes()
-        return [joined[i:i + size] for i in range(0, len(joined), size)], counts.tolist()
+    def _distinct(self, windows: np.ndarray) -> tuple[np.ndarray, list[int]]:
+        """Each different window once, in ascending order, with its count."""
+        high, low = np.uint64(32), np.uint64(0xFFFFFFFF)
+        pairs = [windows[:, i].astype(np.uint64) << high | windows[:, i + 1] for i in range(0, self.width, 2)]
+        if len(pairs) > 1:
+            (firsts, left), (lasts, right) = [np.unique(p, return_inverse=True) for p in pairs]
+            both, counts = np.unique(left.astype(np.uint64) << high | right.astype(np.uint64), return_counts=True)
+            pairs = [firsts[both >> high], lasts[both & low]]
+        else:
+            pairs[0], counts = np.unique(pairs[0], return_counts=True)
+        return np.stack([half for p in pairs for half in (p >> high, p & low)], axis=1).astype(np.uint32), counts.tolist()
 
     def spill(self, share: float = 1.0):
         if len(self.trie):
@@ -223,18 +240,25 @@ def _count_task(width: int, frequent=None):
     def run(batches):
         counters: dict[str, _Counter] = {}
         marked = None if frequent is None else np.frombuffer(frequent.value, np.uint8)
+
+        def relieved():
+            for counter in counters.values():
+                if len(counter.ids) > ENTRIES:
+                    yield from counter.spill()
+            while sum(len(c.trie) for c in counters.values()) > ENTRIES:
+                yield from max(counters.values(), key=lambda c: len(c.trie)).spill(0.5)
+
         for batch in batches:
-            texts = pa.Table.from_batches([batch])
-            for lang in pc.unique(texts["lang"]).to_pylist():
-                counter = counters.setdefault(lang, _Counter(lang, width, marked))
-                own = texts.filter(pc.equal(texts["lang"], lang))["text"]
-                for data in _batched(t.as_py() for t in own):
-                    counter.count(data)
-                    if len(counter.ids) > ENTRIES:
-                        yield from counter.spill()
-                    while sum(len(c.trie) for c in counters.values()) > ENTRIES:
-                        yield from max(counters.values(), key=lambda c: len(c.trie)).spill(0.5)
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
+                counter = counters.get(lang) or counters.setdefault(lang, _Counter(lang, width, marked))
+                for _ in counter.read(text.as_py()):
+                    yield from relieved()
+            if sum(c.size for c in counters.values()) > 8 * CHUNK:  # many languages
+                for counter in counters.values():
+                    counter.count()
+                yield from relieved()
         for counter in counters.values():
+            counter.count()
             yield from counter.spill()
 
     return run
