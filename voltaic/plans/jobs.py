@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import functools
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -257,6 +258,62 @@ def gold_backfill(
     return gold_scan(spark, gold_root, topic).where(F.col("day").isin(*silver_days))
 
 
+def late_day_repair(
+    spark: SparkSession, messages: DataFrame, silver_root: str, gold_root: str, weights, topic: str = DEFAULT_TOPIC,
+    recorded_since=None,
+) -> DataFrame | None:
+    """Rebuild the batches of days whose readings were recorded on another day.
+
+    The daily run takes what was recorded on a day, so after an outage a day lacks what came later
+    and the next day holds it. Comparing both clocks finds those days: a day counts if any of its
+    readings was recorded on another UTC day (on or after `recorded_since`, if given, so that a
+    nightly repair looks for new arrivals only). All readings of such a day, whenever recorded, form
+    its new silver and gold batch; other days' files stay as they are.
+
+    Returns a row per device of the rebuilt days: `n` readings, of them `n_late` recorded on another
+    day, the new class and the class that the gold table held before. None if no day is late.
+    A repeated repair gives the same batches.
+    """
+    decoded = decode_messages(messages.where(F.col("topic") == topic))
+    readings = clean_messages(decoded).select(
+        "deviceID", "timestamp", *SENSORS, utc_date("timestamp").alias("day"), utc_date("record_time").alias("_recorded")
+    )
+    arrived = readings.where(F.col("_recorded") != F.col("day"))
+    if recorded_since is not None:
+        arrived = arrived.where(F.col("_recorded") >= F.lit(parse_date(recorded_since)))
+    days = sorted(r["day"] for r in arrived.select("day").distinct().collect())
+    if not days:
+        return None
+    params, reports = _parameters(weights), []
+    for i in range(0, len(days), DAYS_PER_JOB):
+        block = days[i : i + DAYS_PER_JOB]
+        reports.append(_rebuild_days(spark, readings.where(F.col("day").isin(*block)), block, silver_root, gold_root, params, topic))
+    return functools.reduce(DataFrame.unionByName, reports)
+
+
+def _rebuild_days(spark, readings: DataFrame, days: list[dt.date], silver_root: str, gold_root: str, params: dict, topic: str) -> DataFrame:
+    """Replace the batches of `days` by these readings and report each device's old and new class."""
+    keys = ["deviceID", "period"]
+    counts = readings.groupBy("deviceID", date_start("day").alias("period")).agg(
+        F.count_if(F.col("_recorded") != F.col("day")).cast("int").alias("n_late")
+    )
+    gold = gold_scan(spark, gold_root, topic)
+    if gold is None:
+        counts = counts.withColumn("old_class", F.lit(None).cast("int"))
+    else:
+        before = gold.where(F.col("day").isin(*days)).select(*keys, F.col("fault_class").alias("old_class"))
+        counts = counts.join(before, keys, "left")
+    # Kept before the gold batches that it reads are replaced.
+    counts = checkpointed(counts)
+    write_silver(scale_batches(pooled_features(readings.drop("_recorded")), topic), silver_root)
+    silver = silver_scan(spark, silver_root, topic).where(F.col("day").isin(*days))
+    write_gold(score(by_device(silver), params, spark), gold_root)
+    rebuilt = gold_scan(spark, gold_root, topic).where(F.col("day").isin(*days))
+    return rebuilt.join(counts, keys).select(
+        *keys, "n", "n_late", "old_class", "probabilities", "fault_class", "fault_name"
+    )
+
+
 def daily_fault_run(
     spark: SparkSession,
     source,

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.functions.time import date_start, day_window, parse_date, previous_day, utc_date, utc_day_start
+from voltaic.operators import energy as en
 from voltaic.operators import messages as msg
 from voltaic.operators import monitoring as mon
 from voltaic.operators import scalograms as sc
@@ -36,7 +37,7 @@ from voltaic.schemas import (
 )
 from voltaic.session import checkpointed, new_run_dir, table
 from voltaic.sources import messages as src
-from voltaic.sources.messages import decode_messages, topic_range_scan
+from voltaic.sources.messages import decode_messages, readings_from_messages, topic_range_scan
 from voltaic.sources.tables import gold_scan, silver_scan
 
 # Run date used when none is given; its batch is the day before.
@@ -374,6 +375,29 @@ def gold_backfill(
     return _build_gold(spark, tables_dir, topic, first_day, last_day, overwrite, gold_root)[1]
 
 
+def late_day_repair(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Build silver and gold as the daily runs do, then rebuild the days whose readings came on another day."""
+    run = new_run_dir(spark, "repair")
+    messages, weights = table(spark, tables_dir, "pv_messages"), _weights(spark, tables_dir)
+    span = record_day_range(spark, tables_dir, topic)
+    repaired = None
+    if span is not None:
+        jobs.silver_backfill(spark, messages, f"{run}/silver", *span, topic)
+        jobs.gold_backfill(spark, f"{run}/silver", f"{run}/gold", weights, *span, topic)
+        repaired = jobs.late_day_repair(spark, messages, f"{run}/silver", f"{run}/gold", weights, topic)
+    if repaired is None:
+        return _empty(spark, "deviceID string, period timestamp, n int, n_late int, old_class int, "
+                             "probabilities array<float>, fault_class int, fault_name string")
+    return repaired
+
+
+def fault_energy_loss(spark: SparkSession, tables_dir: str, gold_root: str | None = None) -> DataFrame:
+    """Energy each panel of all segments lost per day against the plant's median yield, with its predicted class."""
+    readings = readings_from_messages(_decoded(spark, tables_dir)).unionByName(_readings(spark, tables_dir).select("deviceID", "timestamp", *SENSORS))
+    gold = all_days_gold(spark, tables_dir, gold_root=gold_root)[1]
+    return en.fault_energy_loss(readings, gold)
+
+
 def cnn_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class probabilities of every silver row of both segments, all days."""
     silver = jobs.spread_rows(_both_segments_silver(spark, tables_dir), spark)
@@ -454,9 +478,7 @@ def device_result_lookup(
 ) -> DataFrame:
     """Lookup of one device (default: the most requested one) over the gold of all days, or of one `day`."""
     device_id = device_id if device_id is not None else _most_requested(spark, tables_dir) or ""
-    root, gold = all_days_gold(spark, tables_dir, gold_root=gold_root)
-    source = spark.read.parquet(root).select(*gold.columns) if root else gold
-    return srv.device_result_lookup(source, device_id, day)
+    return srv.device_result_lookup(all_days_gold(spark, tables_dir, gold_root=gold_root)[1], device_id, day)
 
 
 def device_fault_history(spark: SparkSession, tables_dir: str, device_id: str | None = None, gold_root: str | None = None) -> DataFrame:
