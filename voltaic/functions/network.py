@@ -84,6 +84,12 @@ def predict(params: dict, x: np.ndarray, batch: int = 32) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros((0, N_CLASSES))
 
 
+def last_hidden(params: dict, x: np.ndarray, batch: int = 32) -> np.ndarray:
+    """What the last dense layer receives, (B, 54), evaluated `batch` tensors at a time."""
+    out = [forward(params, x[i : i + batch], keep=True)[1][-1] for i in range(0, x.shape[0], batch)]
+    return np.concatenate(out) if out else np.zeros((0, LAYER_SHAPES["dense3"][0]))
+
+
 def _maxpool_backward(grad, pre):
     b, h, w, c = pre.shape
     # Each pooled gradient goes to the first maximum of its 2x2 block only.

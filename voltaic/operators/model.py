@@ -93,6 +93,39 @@ def probabilities_udf(spark: SparkSession, params: dict):
     return probabilities
 
 
+def last_hidden_udf(spark: SparkSession, params: dict):
+    """An Arrow UDF of four feature vectors returning what the network's last layer receives.
+
+    Missing values are treated as in `probabilities_udf`.
+    """
+    shipped = spark.sparkContext.broadcast({k: v.astype(np.float32) for k, v in params.items()})
+
+    @F.arrow_udf(T.ArrayType(T.DoubleType()))
+    def hidden(v: pa.Array, c: pa.Array, t: pa.Array, i: pa.Array) -> pa.Array:
+        p = {k: np.asarray(a, dtype=np.float64) for k, a in shipped.value.items()}
+        x, valid = _stack([v, c, t, i])
+        width = nn.LAYER_SHAPES["dense3"][0]
+        out = np.zeros((len(valid), width))
+        out[valid] = nn.last_hidden(p, x[valid])
+        offsets = pa.array(np.arange(0, (len(valid) + 1) * width, width, dtype=np.int32))
+        return pa.ListArray.from_arrays(offsets, pa.array(out.ravel()), mask=pa.array(~valid))
+
+    return hidden
+
+
+def last_layer_udf(kernel: np.ndarray, bias: np.ndarray):
+    """An Arrow UDF of `last_hidden_udf` results returning the class probabilities of a last layer."""
+
+    @F.arrow_udf(T.ArrayType(T.FloatType()))
+    def probabilities(hidden: pa.Array) -> pa.Array:
+        known = hidden.is_valid()
+        x = hidden.filter(known).flatten().to_numpy(zero_copy_only=False).reshape(-1, kernel.shape[0])
+        found = iter(nn.softmax(x @ kernel + bias).astype(np.float32))
+        return pa.array([next(found) if ok else None for ok in known.to_pylist()], pa.list_(pa.float32()))
+
+    return probabilities
+
+
 def argmax_class(probabilities: Column) -> Column:
     """0-based index of the largest probability; the first wins a tie."""
     return (F.array_position(probabilities, F.array_max(probabilities)) - 1).cast("int")

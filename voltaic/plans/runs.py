@@ -26,7 +26,7 @@ from voltaic.operators import serving as srv
 from voltaic.operators import training as tr
 from voltaic.operators.model import load_parameters, score
 from voltaic.operators.scaling import apply_minmax, fit_minmax
-from voltaic.plans import jobs, training
+from voltaic.plans import adapting, jobs, training
 from voltaic.schemas import (
     DEFAULT_TOPIC,
     GOLD_SCHEMA,
@@ -589,6 +589,26 @@ def train_fault_classifier(
     return history
 
 
+def _all_examples(spark, tables_dir) -> DataFrame:
+    labels = table(spark, tables_dir, "fault_labels")
+    return tr.labelled_examples(_both_segments_silver(spark, tables_dir, labels), labels)
+
+
+def finetune_output_layer(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Retrain the stored network's last layer on the plant's labels; classes before and after per example."""
+    return adapting.finetune_output_layer(
+        spark, jobs.spread_rows(_all_examples(spark, tables_dir), spark), _weights(spark, tables_dir),
+        store_root=store_root or new_run_dir(spark, "adapted-model"),
+    )
+
+
+def tune_fault_classifier(spark: SparkSession, tables_dir: str, folds: int = 3, epochs: int = 10, store_root: str | None = None) -> DataFrame:
+    """Accuracy and loss of each training setting by cross-validation; the best one is trained and stored."""
+    return adapting.tune_fault_classifier(
+        spark, _all_examples(spark, tables_dir), folds=folds, epochs=epochs, store_root=store_root or new_run_dir(spark, "tuned-model")
+    )
+
+
 def _both_segments_pooled(spark, tables_dir, only: DataFrame) -> DataFrame:
     """Unscaled pooled scalograms of both segments for the device-days in `only`."""
 
