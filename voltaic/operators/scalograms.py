@@ -191,6 +191,33 @@ def pooled_scalograms(
     return partial.groupBy(*keys).agg(F.first("n").cast("int").alias("n"), *sums)
 
 
+def pooled_series(series: DataFrame, keys: list[str], chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """As `pooled_scalograms`, from whole series in arrays (`n` and the four sensors), without a shuffle.
+
+    A series is transformed in chunks, so a long one takes no more memory. For series that are
+    already in one row, such as windows of a stream; a day's readings spread better as rows.
+    """
+    scales = wv.DEFAULT_SCALES
+    reach = wv.halo("morl", scales)
+
+    def run(batches):
+        for pdf in batches:
+            out = {s: [] for s in SENSORS}
+            for arrays in zip(*[pdf[s] for s in SENSORS]):
+                x = np.stack(arrays).astype(np.float64)
+                n, pooled = x.shape[1], 0.0
+                for start in range(0, n, chunk):
+                    end, first = min(n, start + chunk), max(0, start - reach)
+                    w = wv.cwt(x[:, first : end + reach], "morl", scales)[..., start - first : end - first]
+                    pooled = pooled + wv.pool_partial(w, start, n, N_BINS, "mean_abs")
+                for s, image in zip(SENSORS, pooled):
+                    out[s].append(image.ravel())
+            yield pdf[[*keys, "n"]].assign(**{s: pd.Series(v, index=pdf.index, dtype=object) for s, v in out.items()})
+
+    fields = [*[series.schema[c] for c in (*keys, "n")], *[T.StructField(s, T.ArrayType(T.DoubleType())) for s in SENSORS]]
+    return series.select(*keys, "n", *SENSORS).mapInPandas(run, T.StructType(fields))
+
+
 def series_by_sensor(series: DataFrame, keys: list[str]) -> DataFrame:
     """Long form of `device_series`: one row per key and sensor with its value array."""
     return series.select(*keys, *SENSORS).unpivot(keys, list(SENSORS), "sensor", "x")
