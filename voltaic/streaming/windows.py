@@ -10,9 +10,8 @@ from __future__ import annotations
 import contextlib
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor
@@ -21,12 +20,14 @@ from voltaic.operators.series import clean_readings
 from voltaic.schemas import SENSORS
 
 READING = ["micros", *SENSORS]
-COPIES = "deviceID string, timestamp timestamp, " + ", ".join(f"{s} float" for s in SENSORS) + ", copies long"
+WINDOW = ["deviceID", "start", "end"]
+# What an open window holds: a list per field, with one entry per distinct reading.
+HELD = "micros array<long>, " + ", ".join(f"{s} array<float>" for s in SENSORS) + ", copies array<long>"
 SERIES = T.StructType(
     [
         T.StructField("deviceID", T.StringType()),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("window_end", T.TimestampType()),
+        T.StructField("start", T.LongType()),
+        T.StructField("end", T.LongType()),
         T.StructField("n", T.IntegerType()),
     ]
     + [T.StructField(s, T.ArrayType(T.FloatType())) for s in SENSORS]
@@ -35,11 +36,14 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _count_copies(batches):
+def _collapsed(batches):
+    """One row per window of a batch of readings, holding each distinct reading and its copies once."""
     for batch in batches:
         table = pa.Table.from_batches([batch])
-        counted = table.group_by(table.column_names).aggregate([([], "count_all")])
-        yield from counted.rename_columns([*table.column_names, "copies"]).to_batches()
+        distinct = table.group_by(table.column_names).aggregate([([], "count_all")]).rename_columns([*table.column_names, "copies"])
+        held = [*READING, "copies"]
+        windows = distinct.group_by(WINDOW).aggregate([("micros", "max"), *[(c, "list") for c in held]])
+        yield from windows.rename_columns([*WINDOW, "newest", *held]).to_batches()
 
 
 class WindowSeries(StatefulProcessor):
@@ -50,27 +54,24 @@ class WindowSeries(StatefulProcessor):
 
     def init(self, handle) -> None:
         self.handle = handle
-        fields = ["micros array<long>", *[f"{s} array<float>" for s in SENSORS], "copies array<long>"]
-        self.readings = handle.getValueState("readings", ", ".join(fields))
+        self.readings = handle.getValueState("readings", HELD)
 
     def handleInputRows(self, key, rows, timerValues):
         held = self.readings.get()
         if held is None:
             self.handle.registerTimer(key[2] // 1000)
         copies = {} if held is None else dict(zip(zip(*held[:-1]), held[-1]))
-        for part in rows:
-            for *reading, n in zip(*[part[c].tolist() for c in (*READING, "copies")]):
-                copies[tuple(reading)] = copies.get(tuple(reading), 0) + n
+        for row in rows:
+            for reading, n in zip(zip(*[row[c] for c in READING]), row["copies"]):
+                copies[reading] = copies.get(reading, 0) + n
         self.readings.update((*map(list, zip(*copies)), list(copies.values())))
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
         *found, copies = zip(*sorted(zip(*self.readings.get())))
-        row = {"deviceID": [key[0]], "window_start": [pd.Timestamp(key[1], unit="us")], "window_end": [pd.Timestamp(key[2], unit="us")], "n": [sum(copies)]}
-        for sensor, values in zip(SENSORS, found[1:]):
-            row[sensor] = [np.repeat(np.array(values, np.float32), copies)]
         self.readings.clear()
-        yield pd.DataFrame(row)
+        series = [np.repeat(values, copies).tolist() for values in found[1:]]
+        yield Row(**dict(zip(SERIES.names, (*key, sum(copies), *series))))
 
     def close(self) -> None:
         pass
@@ -82,13 +83,17 @@ def windowed_series(readings: DataFrame, width: str, lateness: str) -> DataFrame
     A window closes when the largest event time, less `lateness`, passes its end; later rows for it are
     dropped. Start the query within `keyed_state`.
     """
-    clean = clean_readings(readings).select("deviceID", "timestamp", *SENSORS)
-    counted = clean.mapInArrow(_count_copies, COPIES).withWatermark("timestamp", lateness)
-    windows = counted.withColumn("w", F.window("timestamp", width)).select(
-        "deviceID", F.unix_micros("w.start").alias("start"), F.unix_micros("w.end").alias("end"), F.unix_micros("timestamp").alias("micros"),
-        *SENSORS, "copies", F.window_time("w").alias("closes"),  # the event time by which Spark drops late rows
+    bounds = F.window("timestamp", width)
+    clean = clean_readings(readings).withColumn("w", bounds).select(
+        "deviceID", F.unix_micros("w.start").alias("start"), F.unix_micros("w.end").alias("end"), F.unix_micros("timestamp").alias("micros"), *SENSORS
     )
-    return windows.groupBy("deviceID", "start", "end").transformWithStateInPandas(WindowSeries(), SERIES, "Append", "EventTime")
+    collapsed = clean.mapInArrow(_collapsed, f"deviceID string, start long, end long, newest long, {HELD}")
+    timed = collapsed.withColumn("timestamp", F.timestamp_micros("newest")).withWatermark("timestamp", lateness)
+    # The end of the window is the event time by which Spark drops late rows.
+    windows = timed.withColumn("w", bounds).select(*WINDOW, *READING, "copies", F.window_time("w").alias("closes"))
+    closed = windows.groupBy(*WINDOW).transformWithState(WindowSeries(), SERIES, "Append", "EventTime")
+    ends = (F.timestamp_micros(c).alias(f"window_{c}") for c in ("start", "end"))
+    return closed.select("deviceID", *ends, "n", *SENSORS)
 
 
 @contextlib.contextmanager
