@@ -60,3 +60,17 @@ def test_matches_mllib_scaler(spark):
     theirs = {r["id"]: r["s"] for r in model.transform(vectors).select("id", vector_to_array("s").alias("s")).collect()}
     for i in ours:
         assert ours[i] == pytest.approx(theirs[i], abs=1e-6)
+
+
+def test_a_month_of_silver_has_few_files_a_day(spark, scratch):
+    import datetime as dt
+    import glob
+
+    from voltaic.schemas import SILVER_SCHEMA
+    from voltaic.sources.tables import write_silver
+
+    days = [dt.date(2026, 5, d) for d in range(1, 32)]
+    rows = [("t", day, f"PV{i}", dt.datetime(2026, 5, 1), 1, [0.0], [0.0], [0.0], [0.0]) for day in days for i in range(20)]
+    write_silver(spark.createDataFrame(rows, SILVER_SCHEMA).repartition(50), scratch)
+    assert spark.read.parquet(scratch).count() == len(rows)
+    assert len(glob.glob(f"{scratch}/topic=t/day=*/*.parquet")) == 31

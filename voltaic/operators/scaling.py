@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 
 from voltaic.schemas import SENSORS, vector_column
 
+MOST_BATCHES = 64
+
 Bounds = tuple[int, np.ndarray, np.ndarray]
 
 
@@ -84,45 +86,36 @@ def fit_minmax(pooled: DataFrame, by: list[str] | None = None, sensors=SENSORS)
     return partial.repartition(*keys).mapInArrow(per_key, schema)
 
 
-@F.arrow_udf(T.ArrayType(T.FloatType()))
-def _scaled(vectors: pa.Array, lows: pa.Array, highs: pa.Array) -> pa.Array:
-    out = []
-    for v, lo, hi in zip(_vectors(vectors), _vectors(lows), _vectors(highs)):
-        if v is None or lo is None or hi is None:
-            out.append(None)
-            continue
-        width = hi - lo
-        flat = width == 0
-        share = np.where(flat, 0.5, (v - lo) / np.where(flat, 1.0, width))
-        out.append(pa.array(share.astype(np.float32), mask=np.isnan(width)))
-    return pa.array(out, pa.list_(pa.float32()))
-
-
-def wide_bounds(bounds: DataFrame, by: list[str] | None = None, sensors=SENSORS) -> DataFrame:
-    """One row per batch key with `min_{sensor}` and `max_{sensor}` arrays."""
-    by = list(by or [])
-    aggs = []
-    for s in sensors:
-        aggs.append(F.first(F.when(F.col("sensor") == s, F.col("min")), ignorenulls=True).alias(f"min_{s}"))
-        aggs.append(F.first(F.when(F.col("sensor") == s, F.col("max")), ignorenulls=True).alias(f"max_{s}"))
-    grouped = bounds.groupBy(*by) if by else bounds.groupBy()
-    return grouped.agg(*aggs)
-
-
 def apply_minmax(pooled: DataFrame, bounds: DataFrame, by: list[str] | None = None, sensors=SENSORS) -> DataFrame:
     """Replace each sensor's pooled vector by `normalized_{sensor}_cwt_vector`.
 
-    Bounds hold eight 4,096-element vectors per batch key (256 KB) and are broadcast, so a
-    call may cover a month of batches (8 MB), as the backfills do, but not a whole history.
+    A batch key's bounds take 256 KB. Those of up to `MOST_BATCHES` keys are sent to the workers once
+    and looked up there; callers scale longer histories in parts. A vector without bounds gives null.
     """
     by = list(by or [])
-    wide = wide_bounds(bounds, by, sensors)
-    if by:
-        joined = pooled.join(F.broadcast(wide), by, "inner")
-    else:
-        joined = pooled.withColumn("_batch", F.lit(0)).join(F.broadcast(wide.withColumn("_batch", F.lit(0))), "_batch")
-    keep = [c for c in pooled.columns if c not in sensors]
-    return joined.select(
-        *keep,
-        *[_scaled(F.col(s), F.col(f"min_{s}"), F.col(f"max_{s}")).alias(vector_column(s)) for s in sensors],
-    )
+    found = bounds.select(*by, "sensor", "min", "max").limit(MOST_BATCHES * len(sensors) + 1).toArrow()
+    if len(found) > MOST_BATCHES * len(sensors):
+        raise ValueError(f"scale at most {MOST_BATCHES} batches at a time")
+    keys = zip(*[found.column(c).to_pylist() for c in (*by, "sensor")])
+    limits = dict(zip(keys, zip(*[_vectors(found.column(c).combine_chunks()) for c in ("min", "max")])))
+    shipped = pooled.sparkSession.sparkContext.broadcast(limits)
+
+    def scaled(sensor: str):
+        @F.arrow_udf(T.ArrayType(T.FloatType()))
+        def scale(vectors: pa.Array, *keys: pa.Array) -> pa.Array:
+            out = []
+            names = zip(*[k.to_pylist() for k in keys]) if keys else [()] * len(vectors)
+            for v, name in zip(_vectors(vectors), names):
+                lo, hi = shipped.value.get((*name, sensor), (None, None))
+                if v is None or lo is None or hi is None:
+                    out.append(None)
+                    continue
+                width = hi - lo
+                flat = width == 0
+                share = np.where(flat, 0.5, (v - lo) / np.where(flat, 1.0, width))
+                out.append(pa.array(share.astype(np.float32), mask=np.isnan(width)))
+            return pa.array(out, pa.list_(pa.float32()))
+
+        return scale(F.col(sensor), *[F.col(c) for c in by]).alias(vector_column(sensor))
+
+    return pooled.select(*[c for c in pooled.columns if c not in sensors], *[scaled(s) for s in sensors])

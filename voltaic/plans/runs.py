@@ -237,11 +237,10 @@ def class_mean_scalogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pca_per_scale(spark: SparkSession, tables_dir: str, k: int = 4, model_root: str | None = None) -> DataFrame:
     """Principal-component features per device-day; the fitted means and components are stored."""
-    by_scale = checkpointed(sc.pooled_by_scale(_reading_pooled(spark, tables_dir), SERIES_KEYS))
-    model = tr.fit_pca_per_scale(by_scale, k)
+    pooled = checkpointed(_reading_pooled(spark, tables_dir))
     target = model_root or new_run_dir(spark, "pca")
-    model.write.mode("overwrite").parquet(target)
-    return tr.project_pca(by_scale, spark.read.parquet(target), k)
+    tr.fit_pca_per_scale(pooled, k).write.mode("overwrite").parquet(target)
+    return tr.project_pca(pooled, spark.read.parquet(target))
 
 
 def _batch_pooled(spark, tables_dir, topic, as_of) -> DataFrame:
@@ -627,8 +626,7 @@ def boosted_tree_classify(
 ) -> DataFrame:
     """One-vs-rest boosted trees on per-scale PCA features of the labelled device-days."""
     labels = tr.clean_labels(table(spark, tables_dir, "fault_labels"))
-    by_scale = checkpointed(sc.pooled_by_scale(_both_segments_pooled(spark, tables_dir, labels), SERIES_KEYS))
-    model = tr.fit_pca_per_scale(by_scale, k)
-    features = tr.project_pca(by_scale, model, k)
+    pooled = _both_segments_pooled(spark, tables_dir, labels)
+    features = tr.project_pca(pooled, tr.fit_pca_per_scale(pooled, k))
     examples = tr.labelled_examples(features, table(spark, tables_dir, "fault_labels"), validation_fraction)
     return training.boosted_tree_classify(spark, examples, seed, store_root=new_run_dir(spark, "boosted-trees"))

@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 from voltaic.schemas import GOLD_COLUMNS, SILVER_COLUMNS
 
 
+# About 128 MB of four vectors each.
+ROWS_PER_FILE = 2048
+
+
 class BatchExists(RuntimeError):
     """A gold batch is already written and overwrite was not asked for."""
 
@@ -79,9 +83,20 @@ def _date(day) -> dt.date:
 
 
 def write_silver(features: DataFrame, root: str) -> None:
-    """Write silver rows, replacing only the (topic, day) partitions present in them."""
+    """Write silver rows, replacing only the (topic, day) partitions present in them.
+
+    Rows are first dealt so that a day gets one file per `ROWS_PER_FILE` rows, however many tasks
+    computed them; otherwise each task would leave a file in every day.
+    """
+    days = features.groupBy("topic", "day").agg(F.count(F.lit(1)).alias("rows")).collect()
+    files = {(r["topic"], r["day"]): -(-r["rows"] // ROWS_PER_FILE) for r in days}
+    parts = F.lit(1)
+    for (topic, day), count in files.items():
+        if count > 1:
+            parts = F.when((F.col("topic") == topic) & (F.col("day") == F.lit(day)), count).otherwise(parts)
+    dealt = features.repartition(max(sum(files.values()), 1), "topic", "day", F.pmod(F.xxhash64("deviceID"), parts))
     (
-        _ordered(features, SILVER_COLUMNS)
+        _ordered(dealt, SILVER_COLUMNS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("topic", "day")
