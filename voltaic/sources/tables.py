@@ -4,15 +4,13 @@ A batch is one (topic, day) partition. Silver reruns replace only their own part
 (dynamic partition overwrite). Gold batches are written once unless overwrite is asked,
 with rows range-partitioned and sorted by deviceID so that a lookup of one device reads
 only the row groups whose statistics can hold it. Keyed tables (device status, running
-totals) are snapshots: each merge writes a new snapshot, so readers of the previous one are
-never disturbed.
+totals) lie in buckets by key; a merge rewrites the buckets it changes beside their current files.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -137,35 +135,63 @@ def write_quarantine(quarantined: DataFrame, root: str) -> None:
     )
 
 
-def upsert_keyed(spark: SparkSession, root: str, updates: DataFrame, keys: list[str], better) -> DataFrame:
-    """Merge `updates` into the snapshot table at `root`, keeping per key the row `better` picks.
+def upsert_keyed(
+    spark: SparkSession, root: str, updates: DataFrame, keys: list[str], better, buckets: int = 16
+) -> DataFrame:
+    """Merge `updates` into the keyed table at `root`, keeping per key the row `better` picks.
 
-    `better` is a struct column ordering candidate rows; the greatest wins. Each merge writes
-    a new snapshot folder named by a growing sequence number.
+    `better` is a struct column ordering candidate rows; the greatest wins. Rows lie in buckets by
+    key, and only buckets with updates are rewritten. Each bucket has two places: a merge writes to
+    the one not in use, then a list naming the current places takes effect as a whole. So a reader
+    keeps its version through the next merge, a merge that fails changes nothing, and old files go when
+    their place is used again. `buckets` counts only for a new table.
     """
-    snapshots = _snapshots(spark, root)
-    merged = updates
-    if snapshots:
-        merged = spark.read.parquet(os.path.join(root, snapshots[-1])).select(*updates.columns).unionByName(updates)
-    cols = [c for c in updates.columns if c not in keys]
-    table = merged.groupBy(*keys).agg(F.max(F.struct(better.alias("_o"), *[F.col(c) for c in cols])).alias("_b"))
-    table = table.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in cols])
-    number = int(snapshots[-1].split("=")[1]) + 1 if snapshots else 0
-    target = os.path.join(root, f"snapshot={number:012d}")
-    table.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
-
-
-def _snapshots(spark: SparkSession, root: str) -> list[str]:
-    """Snapshot folders of a keyed table, oldest first, from the file listing alone."""
-    table = read_table(spark, root)
-    if table is None or "snapshot" not in table.columns:
-        return []
-    values = {int(m.group(1)) for f in table.inputFiles() for m in [re.search(r"snapshot=(\d+)", f)] if m}
-    return [f"snapshot={v:012d}" for v in sorted(values)]
+    merges, places = _current(spark, root)
+    buckets = len(places) or buckets
+    places = places or dict.fromkeys(range(buckets))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int").alias("_bucket")
+    changes = updates.select("*", bucket).persist()
+    try:
+        touched = [r["_bucket"] for r in changes.select("_bucket").distinct().collect()]
+        merged = changes
+        held = _read_places(spark, root, {b: places[b] for b in touched})
+        if held is not None:
+            merged = held.select(*changes.columns).unionByName(changes)
+        cols = [c for c in updates.columns if c not in keys]
+        # Dealt by bucket first, so that each leaves one file and the grouping needs no other shuffle.
+        best = merged.repartition(buckets, "_bucket").groupBy("_bucket", *keys).agg(
+            F.max(F.struct(better.alias("_o"), *[F.col(c) for c in cols])).alias("_b")
+        )
+        places |= {b: 0 if places[b] is None else 1 - places[b] for b in touched}
+        place = F.element_at(F.create_map(*[F.lit(v) for b in touched for v in (b, places[b])]), F.col("_bucket")) if touched else F.lit(0)
+        (
+            best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in cols], place.alias("_place"), "_bucket")
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_place", "_bucket").parquet(os.path.join(root, "rows"))
+        )
+    finally:
+        changes.unpersist()
+    listed = spark.createDataFrame([(merges + 1, b, p) for b, p in places.items()], "merges long, bucket int, place int")
+    listed.coalesce(1).write.mode("overwrite").parquet(os.path.join(root, "current", f"list={(merges + 1) % 2}"))
+    table = read_snapshot(spark, root)
+    return updates.limit(0) if table is None else table
+
+
+def _current(spark: SparkSession, root: str) -> tuple[int, dict[int, int | None]]:
+    """How many merges a keyed table has seen, and the place in use of each bucket (None: empty)."""
+    lists = [read_table(spark, os.path.join(root, "current", f"list={i}")) for i in (0, 1)]
+    found = [rows for t in lists if t is not None and (rows := t.collect())]
+    newest = max(found, key=lambda rows: rows[0]["merges"], default=[])
+    return (newest[0]["merges"] if newest else 0), {r["bucket"]: r["place"] for r in newest}
+
+
+def _read_places(spark: SparkSession, root: str, places: dict[int, int | None]) -> DataFrame | None:
+    base = os.path.join(root, "rows")
+    paths = [os.path.join(base, f"_place={p}", f"_bucket={b}") for b, p in places.items() if p is not None]
+    return spark.read.option("basePath", base).parquet(*paths) if paths else None
 
 
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest snapshot of a keyed table, or None before the first merge."""
-    snaps = _snapshots(spark, root)
-    return spark.read.parquet(os.path.join(root, snaps[-1])) if snaps else None
+    """The keyed table as its last merge left it, or None before the first row."""
+    rows = _read_places(spark, root, _current(spark, root)[1])
+    return None if rows is None else rows.drop("_place", "_bucket")
