@@ -7,6 +7,7 @@ from voltaic.operators.monitoring import (
     capacity_usage_hours,
     job_outcomes_daily,
     metric_minute_completeness,
+    preinit_capacity_plan,
     worker_utilization,
     worker_utilization_gauge,
 )
@@ -68,3 +69,17 @@ def test_capacity_rollup_keeps_samples_without_pool_or_worker_type(spark):
     metrics = spark.createDataFrame([(at, *s) for s in samples], "ts timestamp, application_id string, metric string, worker_type string, capacity_type string, value double")
     found = {(r.capacity_type, r.worker_type): (r.cpu, r.workers) for r in capacity_rollup(metrics).collect()}
     assert found == {(None, "Spark_Driver"): (4.0, None), (None, None): (6.0, None)}
+
+
+def test_preinit_capacity_plan(spark):
+    # Made-up samples: the demand is 3 (2 + 1 of two pools), 1 and 3 workers in three minutes.
+    at = lambda minute, second=0: dt.datetime(2026, 6, 15, 13, minute, second)
+    sample = lambda ts, pool, value, kind="Spark_Executor", metric="RunningWorkerCount": (ts, "app", metric, kind, pool, value)
+    rows = [
+        sample(at(0), "PreInitCapacity", 2.0), sample(at(0, 30), "PreInitCapacity", 1.0), sample(at(0), None, 0.5),
+        sample(at(1), "PreInitCapacity", 1.0), sample(at(5), "OnDemandCapacity", 3.0), sample(at(6), "PreInitCapacity", None),
+        sample(at(7), "PreInitCapacity", float("nan")), sample(at(8), "PreInitCapacity", -1.0), sample(at(9), "x", 9.0, None), sample(at(9), "x", 9.0, metric="CPUAllocated"),
+    ]
+    metrics = spark.createDataFrame(rows, "ts timestamp, application_id string, metric string, worker_type string, capacity_type string, value double")
+    got = {r["workers"]: tuple(r)[3:] for r in preinit_capacity_plan(metrics).collect()}
+    assert got == {0: (3, 0.0, 0.0, 7 / 60), 1: (3, 1 / 3, 0.0, 4 / 60), 3: (3, 1.0, 2 / 60, 0.0)}

@@ -3,13 +3,14 @@
 import datetime as dt
 import json
 import os
+import random
 import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
 from voltaic.functions.avro import encode_record
-from voltaic.operators.energy import exact_medians, fault_energy_loss
+from voltaic.operators.energy import exact_medians, fault_energy_loss, fault_onset
 from voltaic.operators.model import load_parameters, score
 from voltaic.plans import jobs, runs
 from voltaic.schemas import MESSAGE_SCHEMA, SENSORS
@@ -113,3 +114,32 @@ def test_energy_loss(spark):
     # Without B two are left; the median is their mean, 0.75.
     got = {r["deviceID"]: r["expected_wh"] for r in fault_energy_loss(readings.where("deviceID != 'PVB'"), gold).collect()}
     assert got == pytest.approx({"PVA": 750, "PVC": 375, "PVD": 0})
+
+
+def test_onset_is_the_best_split(spark):
+    # Made-up panels: A drops to half its yield, B wavers, C never changes, D reported only once.
+    rng, start, rows = random.Random(2), dt.datetime(2026, 6, 10, 8), []
+    for i in range(60):
+        light, at = 200.0 + 5 * i, start + dt.timedelta(seconds=20 * (i // 2))
+        for device, factor in (("PVA", 0.2 if i < 40 else 0.1), ("PVB", 0.2 + rng.random() / 10), ("PVC", 0.25)):
+            rows.append((device, at, 10.0, factor * light / 10 + (0.001 * (i % 3) if device == "PVA" else 0), 20.0 + i, light))
+    rows += rows[:9] + [("PVD", start, 1.0, 1.0, 1.0, 1.0), ("PVA", start, 1.0, 1.0, float("inf"), 1.0), ("PVA", start, 1.0, 1.0, 1.0, -2.0)]
+    readings = spark.createDataFrame(rows, "deviceID string, timestamp timestamp, " + ", ".join(f"{s} float" for s in SENSORS))
+    got = {r["deviceID"]: r for r in fault_onset(readings).collect()}
+    assert got.keys() == {"PVA", "PVB", "PVC"}
+    assert got["PVC"]["onset"] is None and got["PVC"]["explained"] is None and got["PVC"]["yield_before"] == pytest.approx(0.25)
+    assert got["PVA"]["onset"] == start + dt.timedelta(seconds=400)
+
+    def fit(points):
+        rate = sum(p * i for _, p, i in points) / sum(i * i for _, _, i in points)
+        return rate, sum((p - rate * i) ** 2 for _, p, i in points)
+
+    for device in ("PVA", "PVB"):
+        points = {(r["timestamp"], r["voltage"] * r["current"], r["irradiance"]) for r in readings.collect()
+                  if r["deviceID"] == device and r["irradiance"] > 0 and r["temperature"] < 1e9}
+        splits = {t: (fit([p for p in points if p[0] < t]), fit([p for p in points if p[0] >= t])) for t, _, _ in points if t > start}
+        onset = min(splits, key=lambda t: splits[t][0][1] + splits[t][1][1])
+        (before, left), (after, right) = splits[onset]
+        row = got[device]
+        assert row["onset"] == onset
+        assert (row["yield_before"], row["yield_after"], row["explained"]) == pytest.approx((before, after, 1 - (left + right) / fit(points)[1]), abs=1e-6)

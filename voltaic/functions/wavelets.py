@@ -97,7 +97,7 @@ def _fft_size(n: int) -> int:
     return size
 
 
-@functools.lru_cache(maxsize=16)
+@functools.lru_cache(maxsize=32)
 def _filter_spectra(name: str, scales: tuple, nfft: int) -> np.ndarray:
     """rfft of each scale's taps, placed so that circular convolution yields W[a, b] at b."""
     spectra = np.empty((len(scales), nfft // 2 + 1), dtype=np.complex128)
@@ -128,6 +128,22 @@ def cwt(x: np.ndarray, name: str = "morl", scales=DEFAULT_SCALES) -> np.ndarray:
     return out[..., :n]
 
 
+def cwt_blocks(x: np.ndarray, name: str = "morl", scales=DEFAULT_SCALES, block: int = 8):
+    """Yield (scales, coefficients) of one series for `block` scales at a time, from one transform of the series.
+
+    Memory follows the series and the block, not the number of scales.
+    """
+    x = np.asarray(x, dtype=np.float64)
+    scales = tuple(int(a) for a in scales)
+    nfft = _fft_size(len(x) + 2 * halo(name, scales) + 2)
+    spectrum = np.fft.rfft(x, nfft)
+    # Filters of long series are large and rarely used again.
+    filters = _filter_spectra if nfft <= 1 << 14 else _filter_spectra.__wrapped__
+    for i in range(0, len(scales), block):
+        part = scales[i : i + block]
+        yield part, np.fft.irfft(filters(name, part, nfft) * spectrum, nfft)[:, : len(x)]
+
+
 def bin_edges(n: int, width: int = 64) -> tuple[np.ndarray, np.ndarray]:
     """Pooling bins over n positions: bin i covers [lo_i, hi_i).
 

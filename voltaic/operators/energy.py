@@ -39,18 +39,22 @@ def exact_medians(rows: DataFrame, by: str, value: str, tie: str) -> DataFrame:
     return numbered.where(F.col("_rank").isin(lower, upper)).groupBy(by).agg(F.avg(value).alias("median"))
 
 
-def daily_yield(readings: DataFrame) -> DataFrame:
-    """Energy (`energy_wh`) and insolation in Wh per device and UTC day, each distinct reading standing for 20 s.
-
-    Readings with a missing or sentinel value are left out; negative irradiance counts as 0.
-    """
+def measured(readings: DataFrame) -> DataFrame:
+    """Readings without missing or sentinel values, each once however often it was sent."""
     usable = clean_readings(readings)
     for sensor in SENSORS:
         usable = usable.where(F.col(sensor) != F.lit(SENTINEL))
     # Copies collapse before the shuffle, so a replaying gateway costs one row per reading.
-    once = usable.select("deviceID", "timestamp", *SENSORS).distinct()
+    return usable.select("deviceID", "timestamp", *SENSORS).distinct()
+
+
+def daily_yield(readings: DataFrame) -> DataFrame:
+    """Energy (`energy_wh`) and insolation in Wh per device and UTC day, each distinct reading standing for 20 s.
+
+    Negative irradiance counts as 0.
+    """
     volts, amps, light = (F.col(c).cast("double") for c in ("voltage", "current", "irradiance"))
-    return once.groupBy("deviceID", utc_date("timestamp").alias("day")).agg(
+    return measured(readings).groupBy("deviceID", utc_date("timestamp").alias("day")).agg(
         (F.sum(volts * amps) * HOURS_PER_READING).alias("energy_wh"),
         (F.sum(F.greatest(light, F.lit(0.0))) * HOURS_PER_READING).alias("insolation"),
     )
@@ -76,3 +80,40 @@ def fault_energy_loss(readings: DataFrame, gold: DataFrame) -> DataFrame:
             F.when(F.col("expected_wh") != 0, loss / F.col("expected_wh")).alias("loss_share"), "fault_class",
         )
     )
+
+
+def fault_onset(readings: DataFrame) -> DataFrame:
+    """When in a day each panel's power per irradiance changed most, with its yield before and after.
+
+    The day is split at the reading time that leaves the least squared error when each part has its own
+    yield; `explained` is the share of the error of a single yield that the split removes. A day that one
+    yield fits all but exactly has no onset. Sums run over what a single yield leaves unexplained, as
+    sums over the power itself would lose a small change to rounding.
+    """
+    finite = measured(readings).where(F.col("irradiance") > 0)
+    for sensor in SENSORS:
+        finite = finite.where(F.abs(sensor) < F.lit(float("inf")))
+    power, light = F.col("voltage").cast("double") * F.col("current").cast("double"), F.col("irradiance").cast("double")
+    of_day = Window.partitionBy("deviceID", "day")
+    points = finite.select("deviceID", utc_date("timestamp").alias("day"), "timestamp", power.alias("p"), light.alias("i")).select(
+        "*", (F.sum(F.col("p") * F.col("i")).over(of_day) / F.sum(F.col("i") * F.col("i")).over(of_day)).alias("y")
+    ).withColumn("r", F.col("p") - F.col("y") * F.col("i"))
+    times = points.groupBy("deviceID", "day", "timestamp").agg(
+        F.first("y").alias("y"), F.sum(F.col("r") * F.col("i")).alias("ri"), F.sum(F.col("i") * F.col("i")).alias("ii"),
+        F.sum(F.col("r") * F.col("r")).alias("rr"), F.sum(F.col("p") * F.col("p")).alias("pp"),
+    )
+    earlier = of_day.orderBy("timestamp").rowsBetween(Window.unboundedPreceding, -1)
+    later = of_day.orderBy(F.desc("timestamp")).rowsBetween(Window.unboundedPreceding, 0)
+    before, after = (F.sum("ri").over(w) / F.sum("ii").over(w) for w in (earlier, later))
+    gain = before * F.sum("ri").over(earlier) + after * F.sum("ri").over(later)
+    splits = times.select(
+        "*", before.alias("before"), after.alias("after"), gain.alias("gain"), F.sum("rr").over(of_day).alias("error"), F.sum("pp").over(of_day).alias("power")
+    ).where(F.col("before").isNotNull())
+    first_best = F.struct(F.col("gain"), -F.unix_micros("timestamp"))
+    best = splits.groupBy("deviceID", "day").agg(F.max_by(F.struct("timestamp", "y", "before", "after", "gain", "error", "power"), first_best).alias("b"))
+    changed = F.col("b.error") > F.lit(1e-9) * F.col("b.power")
+    shift = lambda part: F.col("b.y") + F.when(changed, F.col(f"b.{part}")).otherwise(F.lit(0.0))
+    return best.select(
+        "deviceID", "day", F.when(changed, F.col("b.timestamp")).alias("onset"), shift("before").alias("yield_before"),
+        shift("after").alias("yield_after"), F.when(changed, F.col("b.gain") / F.col("b.error")).alias("explained"),
+    )

@@ -8,7 +8,7 @@ values are ignored by every sum, and a sum over no values is null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaic.functions.time import utc_date, utc_minute
@@ -196,6 +196,33 @@ def metric_minute_completeness(metrics: DataFrame) -> DataFrame:
     )
 
 
+def preinit_capacity_plan(metrics: DataFrame) -> DataFrame:
+    """What each size of the warm pool would have meant: idle hours, and hours left to on-demand workers.
+
+    The demand of an application, worker type and minute is the sum over its pools of their largest
+    sample, rounded up. One row per demand that occurred, and for no workers at all. What is windowed
+    is one row per distinct demand, not per minute.
+    """
+    usable = (F.col("metric") == "RunningWorkerCount") & F.col("worker_type").isNotNull() & (F.col("value") >= 0) & (F.col("value") < F.lit(float("inf")))
+    pair = ["application_id", "worker_type"]
+    pools = metrics.where(usable).groupBy(*pair, utc_minute("ts").alias("minute"), "capacity_type").agg(F.max("value").alias("v"))
+    demand = pools.groupBy(*pair, "minute").agg(F.ceil(F.sum("v")).cast("long").alias("workers"))
+    sizes = demand.groupBy(*pair, "workers").agg(F.count(F.lit(1)).alias("m"))
+    none = sizes.select(*pair).distinct().select(*pair, F.lit(0).cast("long").alias("workers"), F.lit(0).cast("long").alias("m"))
+    every = sizes.unionByName(none).groupBy(*pair, "workers").agg(F.sum("m").alias("m"))
+    all_sizes = Window.partitionBy(*pair)
+    up_to = all_sizes.orderBy("workers").rowsBetween(Window.unboundedPreceding, 0)
+    work = F.col("m") * F.col("workers")
+    minutes, covered = F.sum("m").over(all_sizes), F.sum("m").over(up_to)
+    done, total = F.sum(work).over(up_to), F.sum(work).over(all_sizes)
+    return every.select(
+        *pair, "workers", minutes.alias("minutes"), (covered / minutes).alias("covered"),
+        ((F.col("workers") * covered - done) / 60).alias("idle_hours"),
+        ((total - done - F.col("workers") * (minutes - covered)) / 60).alias("on_demand_hours"),
+    )
+
+
+
 # SQL (DuckDB, tables registered as views) stating what the rollups return.
 _METRIC_MINUTES = """
     SELECT application_id, metric, worker_type, capacity_type, value,

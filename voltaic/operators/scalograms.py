@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -223,41 +224,37 @@ def series_by_sensor(series: DataFrame, keys: list[str]) -> DataFrame:
     return series.select(*keys, *SENSORS).unpivot(keys, list(SENSORS), "sensor", "x")
 
 
-def _transform_rows(keys, wavelet, scales, with_wavelet):
+def _transform_rows(keys, wavelets, scales):
     def run(batches):
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                x = np.asarray(row.x, dtype=np.float64)
-                coeffs = wv.cwt(x, wavelet, scales)
-                out = {k: [getattr(row, k)] * len(scales) for k in keys}
-                out["sensor"] = [row.sensor] * len(scales)
-                if with_wavelet:
-                    out["wavelet"] = [wavelet] * len(scales)
-                out["scale"] = list(scales)
-                out["coefficients"] = list(coeffs)
-                yield pd.DataFrame(out)
+        for batch in batches:
+            for i, series in enumerate(batch.column("x")):
+                x = series.values.to_numpy(zero_copy_only=False)
+                shared = [batch.column(c)[i] for c in (*keys, "sensor")]
+                for wavelet in wavelets:
+                    for part, w in wv.cwt_blocks(x, wavelet, scales):
+                        ends = np.arange(len(part) + 1, dtype=np.int32) * len(x)
+                        columns = [pa.repeat(v, len(part)) for v in (*shared, pa.scalar(wavelet))]
+                        columns += [pa.array(part, pa.int32()), pa.ListArray.from_arrays(ends, w.ravel())]
+                        yield pa.RecordBatch.from_arrays(columns, [*keys, "sensor", "wavelet", "scale", "coefficients"])
 
     return run
 
 
-def wavelet_transform(
-    series: DataFrame, keys: list[str], wavelet: str = "morl", scales=wv.DEFAULT_SCALES, with_wavelet: bool = False
-) -> DataFrame:
-    """Full-resolution transform: one row per key, sensor and scale with all N coefficients.
+def wavelet_transform(series: DataFrame, keys: list[str], wavelets=("morl",), scales=wv.DEFAULT_SCALES) -> DataFrame:
+    """Full-resolution transform: one row per key, sensor, wavelet and scale with all N coefficients.
 
-    The output row of a scale holds the whole series by definition; tasks emit one small
-    frame per series so memory stays bounded by the longest series.
+    A row holds its whole series by definition. All wavelets are taken from one reading of the series,
+    a few scales at a time.
     """
     scales = tuple(int(a) for a in scales)
     long = series_by_sensor(series, keys)
-    fields = [series.schema[k] for k in keys] + [T.StructField("sensor", T.StringType())]
-    if with_wavelet:
-        fields.append(T.StructField("wavelet", T.StringType()))
-    fields += [
+    fields = [series.schema[k] for k in keys] + [
+        T.StructField("sensor", T.StringType()),
+        T.StructField("wavelet", T.StringType()),
         T.StructField("scale", T.IntegerType()),
         T.StructField("coefficients", T.ArrayType(T.DoubleType())),
     ]
-    return long.mapInPandas(_transform_rows(keys, wavelet, scales, with_wavelet), T.StructType(fields))
+    return long.mapInArrow(_transform_rows(keys, tuple(wavelets), scales), T.StructType(fields))
 
 
 def pooled_by_scale(pooled: DataFrame, keys: list[str], width: int = N_BINS, n_scales: int = 64) -> DataFrame:

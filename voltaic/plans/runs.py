@@ -196,17 +196,12 @@ def _reading_pooled(spark, tables_dir, pool="mean_abs", with_energy=False, only=
 
 def cwt_morlet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Morlet coefficients at scales 1..64 of every device-day and sensor series."""
-    return sc.wavelet_transform(_reading_series(spark, tables_dir), SERIES_KEYS, "morl")
+    return sc.wavelet_transform(_reading_series(spark, tables_dir), SERIES_KEYS).drop("wavelet")
 
 
 def cwt_wavelet_family(spark: SparkSession, tables_dir: str, wavelets=("mexh", "gaus1"), scales=range(1, 65)) -> DataFrame:
     """The transform with the Mexican-hat and first-Gaussian-derivative wavelets."""
-    series = _reading_series(spark, tables_dir)
-    parts = [sc.wavelet_transform(series, SERIES_KEYS, w, scales, with_wavelet=True) for w in wavelets]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return sc.wavelet_transform(_reading_series(spark, tables_dir), SERIES_KEYS, wavelets, scales)
 
 
 def scalogram_resize(spark: SparkSession, tables_dir: str, pool: str = "mean_abs") -> DataFrame:
@@ -392,9 +387,17 @@ def late_day_repair(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_T
 
 def fault_energy_loss(spark: SparkSession, tables_dir: str, gold_root: str | None = None) -> DataFrame:
     """Energy each panel of all segments lost per day against the plant's median yield, with its predicted class."""
-    readings = readings_from_messages(_decoded(spark, tables_dir)).unionByName(_readings(spark, tables_dir).select("deviceID", "timestamp", *SENSORS))
-    gold = all_days_gold(spark, tables_dir, gold_root=gold_root)[1]
-    return en.fault_energy_loss(readings, gold)
+    return en.fault_energy_loss(_every_reading(spark, tables_dir), all_days_gold(spark, tables_dir, gold_root=gold_root)[1])
+
+
+def _every_reading(spark, tables_dir) -> DataFrame:
+    exported = _readings(spark, tables_dir).select("deviceID", "timestamp", *SENSORS)
+    return readings_from_messages(_decoded(spark, tables_dir)).unionByName(exported)
+
+
+def fault_onset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each panel's output per sunlight changed most on each day, over the readings of all segments."""
+    return en.fault_onset(_every_reading(spark, tables_dir))
 
 
 def cnn_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -567,6 +570,11 @@ def capacity_usage_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mon.capacity_usage_hours(_metrics(spark, tables_dir))
 
 
+def preinit_capacity_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Idle and on-demand hours for each possible number of pre-initialised workers, per application and type."""
+    return mon.preinit_capacity_plan(_metrics(spark, tables_dir))
+
+
 def metric_minute_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Application minutes whose metric samples are missing, repeated or null."""
     return mon.metric_minute_completeness(_metrics(spark, tables_dir))
