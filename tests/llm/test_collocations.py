@@ -54,7 +54,6 @@ def expected(rows, least, top):
 def test_collocations(spark, rows, monkeypatch, entries, burst):
     monkeypatch.setattr(co, "CHUNK", 200)
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n long")
-    found = []
     # Small limits, so that hash tables burst and subtrees leave the trie early; the task takes them along.
     task = co._count_task
 

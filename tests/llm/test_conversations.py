@@ -5,7 +5,6 @@ import heapq
 import random
 import re
 
-import pytest
 
 from voltaic.llm import conversations as cv
 
