@@ -1,8 +1,12 @@
 import datetime as dt
+import math
+import random
 
 from voltaic.functions.avro import encode_record
 from voltaic.operators.messages import (
+    approx_daily_devices,
     daily_volume_profile,
+    delivery_lag_quantiles,
     late_messages,
     message_quality_report,
     quarantine_bad_messages,
@@ -65,3 +69,31 @@ def test_volume_and_offsets(spark):
     o = topic_offset_ranges(raw, "solar.segment.01", "2026-06-15").collect()[0]
     assert (o["start_offset"], o["end_offset"], o["messages"]) == (0, 9, 10)
     assert (o["start_ms"], o["end_ms"]) == (1781481600000, 1781567999999)
+
+
+def test_lag_quantiles_and_device_estimates_stay_near_the_exact_values(spark):
+    # Made-up broker records for the test: two days, 300 and 7 devices, lags with ties and fast clocks.
+    rng, rows, lags, devices = random.Random(3), [], {}, {}
+    for day, count, fleet in ((15, 3000, 300), (16, 50, 7)):
+        sent = dt.datetime(2026, 6, day, 12, tzinfo=UTC)
+        for i in range(count):
+            lag, device = rng.choice([-3.0, 1.0, rng.expovariate(0.1)]), f"PV{i % fleet:08d}"
+            value = encode_record(device, int(sent.timestamp() * 1_000_000), 1.0, 2.0, 3.0, 4.0)
+            rows.append((device.encode() if i % 3 else None, value, "t", 0, len(rows), sent + dt.timedelta(seconds=lag), 0))
+            lags.setdefault(sent.date(), []).append(round(lag, 6))
+            devices.setdefault(sent.date(), set()).add(device)
+        # Counted as messages of their record day, but with neither device nor payload time.
+        rows.append((None, None, "t", 0, len(rows), sent, 0))
+    decoded = decode_messages(spark.createDataFrame(rows, MESSAGE_SCHEMA))
+    found = {r["day"]: r for r in delivery_lag_quantiles(decoded).collect()}
+    assert found.keys() == lags.keys()
+    for day, exact in lags.items():
+        exact.sort()
+        assert found[day]["messages"] == len(exact)
+        for name, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
+            rank, slack = math.ceil(q * len(exact)), len(exact) / 100
+            near = exact[max(0, math.ceil(rank - slack) - 1) : math.floor(rank + slack)]
+            assert any(abs(found[day][name] - lag) < 2e-6 for lag in near)
+    for r in approx_daily_devices(decoded).collect():
+        known = len(devices[r["day"]])
+        assert r["messages"] == len(lags[r["day"]]) + 1 and abs(r["devices_approx"] - known) <= max(1, 0.05 * known)

@@ -1,4 +1,7 @@
 import datetime as dt
+import random
+
+from pyspark.sql import functions as F
 
 from voltaic.functions.time import batch_label, day_bounds_ms, day_window
 from voltaic.operators.series import (
@@ -53,6 +56,27 @@ def test_running_history_ties_and_nulls(spark):
     assert got == [[1.0], [1.0], [1.0, 3.0, 4.0], [1.0, 3.0, 4.0], [1.0, 3.0, 4.0, 5.0]]
 
 
+def test_running_history_spreads_a_busy_device_over_tasks(spark):
+    # Made-up readings for the test: one busy device over days, with ties, gaps and odd rows, and others.
+    rng = random.Random(1)
+    rows = [("PV1", _ts(rng.randrange(24), rng.randrange(3), day=d), rng.choice([None, float(i)])) for d in (9, 10, 11, 15, 16, 20) for i in range(12)]
+    rows += [("PV1", None, 7.0), ("PV1", None, None), (None, _ts(1), 1.0), (None, _ts(1, day=16), 2.0), ("", _ts(2), 3.0), ("pv1", _ts(2), None)]
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "extra int, deviceID string, timestamp timestamp, voltage float")
+    out = running_sensor_history(df).withColumn("_task", F.spark_partition_id()).collect()
+    assert len({r["_task"] for r in out if r["deviceID"] == "PV1"}) > 1
+    assert out[0].__fields__ == ["extra", "deviceID", "timestamp", "voltage", "voltage_window_data", "_task"]
+
+    order = lambda at: (at is not None, at and at.timestamp())
+    got = {r["extra"]: r["voltage_window_data"] for r in out}
+    assert len(out) == len(rows)
+    for i, (device, at, _) in enumerate(rows):
+        assert sorted(got[i]) == sorted(v for d, t, v in rows if d == device and order(t) <= order(at) and v is not None)
+    unique = df.dropDuplicates(["deviceID", "timestamp"]).where("voltage is not null and timestamp is not null and deviceID = 'PV1'")
+    kept = {r["voltage"]: r["timestamp"] for r in unique.withColumn("voltage", F.col("extra").cast("float")).collect()}
+    histories = running_sensor_history(unique.withColumn("voltage", F.col("extra").cast("float"))).collect()
+    assert all([kept[v] for v in r["voltage_window_data"]] == sorted(t for t in kept.values() if t <= r["timestamp"]) for r in histories)
+
+
 def test_series_order_repeats_and_exact_ids(spark):
     # Made-up readings for the test: shuffled, tied, repeated, NaN and an id that differs by case.
     nan = float("nan")

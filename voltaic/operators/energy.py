@@ -1,4 +1,4 @@
-"""Energy yield of panels, compared with the rest of the plant on the same day."""
+"""Output of panels, compared with the rest of the plant on the same day or under the same conditions."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ from voltaic.session import checkpointed
 
 HOURS_PER_READING = 20 / 3600
 SENTINEL = -9999.0
+# Conditions of light and temperature that may be sent to every task: a few MB.
+MOST_CONDITIONS = 50_000
 
 
 def exact_medians(rows: DataFrame, by: str, value: str, tie: str) -> DataFrame:
@@ -48,6 +50,14 @@ def measured(readings: DataFrame) -> DataFrame:
     return usable.select("deviceID", "timestamp", *SENSORS).distinct()
 
 
+def sunlit(readings: DataFrame) -> DataFrame:
+    """Measured readings with finite values, taken while light fell on the panel."""
+    finite = measured(readings).where(F.col("irradiance") > 0)
+    for sensor in SENSORS:
+        finite = finite.where(F.abs(sensor) < F.lit(float("inf")))
+    return finite
+
+
 def daily_yield(readings: DataFrame) -> DataFrame:
     """Energy (`energy_wh`) and insolation in Wh per device and UTC day, each distinct reading standing for 20 s.
 
@@ -90,12 +100,9 @@ def fault_onset(readings: DataFrame) -> DataFrame:
     yield fits all but exactly has no onset. Sums run over what a single yield leaves unexplained, as
     sums over the power itself would lose a small change to rounding.
     """
-    finite = measured(readings).where(F.col("irradiance") > 0)
-    for sensor in SENSORS:
-        finite = finite.where(F.abs(sensor) < F.lit(float("inf")))
     power, light = F.col("voltage").cast("double") * F.col("current").cast("double"), F.col("irradiance").cast("double")
     of_day = Window.partitionBy("deviceID", "day")
-    points = finite.select("deviceID", utc_date("timestamp").alias("day"), "timestamp", power.alias("p"), light.alias("i")).select(
+    points = sunlit(readings).select("deviceID", utc_date("timestamp").alias("day"), "timestamp", power.alias("p"), light.alias("i")).select(
         "*", (F.sum(F.col("p") * F.col("i")).over(of_day) / F.sum(F.col("i") * F.col("i")).over(of_day)).alias("y")
     ).withColumn("r", F.col("p") - F.col("y") * F.col("i"))
     times = points.groupBy("deviceID", "day", "timestamp").agg(
@@ -117,3 +124,50 @@ def fault_onset(readings: DataFrame) -> DataFrame:
         "deviceID", "day", F.when(changed, F.col("b.timestamp")).alias("onset"), shift("before").alias("yield_before"),
         shift("after").alias("yield_after"), F.when(changed, F.col("b.gain") / F.col("b.error")).alias("explained"),
     )
+
+
+def _typical_values(values: DataFrame) -> DataFrame:
+    """Per condition its number of devices and the median over them of each one's median voltage and current."""
+    own = exact_medians(values.withColumn("_of", F.struct("sensor", "condition", "deviceID")), "_of", "value", "timestamp")
+    own = checkpointed(own.select(F.struct("_of.sensor", "_of.condition").alias("_of"), "_of.deviceID", F.col("median").alias("value")))
+    devices = own.groupBy("_of").agg(F.count(F.lit(1)).alias("devices"))
+    medians = exact_medians(own, "_of", "value", "deviceID").join(devices, "_of")
+    of = lambda sensor: F.max(F.when(F.col("_of.sensor") == sensor, F.col("median")))
+    return medians.groupBy(F.col("_of.condition").alias("condition")).agg(
+        F.max("devices").alias("devices"), of("voltage").alias("typical_voltage"), of("current").alias("typical_current")
+    )
+
+
+def electrical_deviation(readings: DataFrame, light_step: float = 50.0, heat_step: float = 5.0) -> DataFrame:
+    """Each panel's daily voltage and current as a share of what other panels give under the same conditions.
+
+    A low voltage at normal current points to shorted cells or bypassed strings, a low current at normal
+    voltage to shade, dirt or an open string. Readings of any panel and day share a condition if
+    irradiance and temperature fall into the same steps. A panel counts once in a condition's typical
+    values, however often it reports. `compared` readings have at least one other panel in their condition
+    and typical values above 0; both ratios are medians over them, null if there are none.
+    """
+    step = lambda sensor, width: F.floor(F.col(sensor).cast("double") / F.lit(width))
+    condition = F.struct(step("irradiance", light_step).alias("light"), step("temperature", heat_step).alias("heat"))
+    points = checkpointed(sunlit(readings).select(
+        "deviceID", utc_date("timestamp").alias("day"), "timestamp", condition.alias("condition"),
+        F.col("voltage").cast("double").alias("voltage"), F.col("current").cast("double").alias("current"),
+    ))
+    by_sensor = lambda rows, ids: rows.unpivot(ids, ["voltage", "current"], "sensor", "value")
+    typical = checkpointed(_typical_values(by_sensor(points, ["deviceID", "timestamp", "condition"])))
+    usable = typical.where((F.col("devices") > 1) & (F.col("typical_voltage") > 0) & (F.col("typical_current") > 0))
+    if usable.count() <= MOST_CONDITIONS:
+        usable = F.broadcast(usable)
+    ratios = points.join(usable, "condition").select(
+        F.struct("deviceID", "day").alias("_day"), "timestamp",
+        (F.col("voltage") / F.col("typical_voltage")).alias("voltage"), (F.col("current") / F.col("typical_current")).alias("current"),
+    )
+    ratios = checkpointed(by_sensor(ratios, ["_day", "timestamp"]).withColumn("_of", F.struct("_day", "sensor")))
+    medians = exact_medians(ratios, "_of", "value", "timestamp")
+    of = lambda sensor: F.max(F.when(F.col("_of.sensor") == sensor, F.col("median"))).alias(f"{sensor}_ratio")
+    compared = ratios.where(F.col("sensor") == "voltage").groupBy("_day").agg(F.count(F.lit(1)).alias("compared"))
+    found = medians.groupBy(F.col("_of._day").alias("_day")).agg(of("voltage"), of("current")).join(compared, "_day")
+    days = points.groupBy("deviceID", "day").agg(F.count(F.lit(1)).alias("readings"))
+    return days.join(found.select("_day.*", "compared", "voltage_ratio", "current_ratio"), ["deviceID", "day"], "left").select(
+        "deviceID", "day", "readings", F.coalesce("compared", F.lit(0)).cast("long").alias("compared"), "voltage_ratio", "current_ratio"
+    )

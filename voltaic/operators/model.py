@@ -51,7 +51,7 @@ def parameters_frame(spark: SparkSession, params: dict) -> DataFrame:
     return spark.createDataFrame(rows, WEIGHTS_SCHEMA)
 
 
-def _stack(arrays: list[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
+def stacked_tensors(arrays: list[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
     """Four list arrays of 4,096 floats -> (B, 64, 64, 4) tensors and a row-valid mask."""
     n = len(arrays[0])
     valid = np.ones(n, dtype=bool)
@@ -82,7 +82,7 @@ def probabilities_udf(spark: SparkSession, params: dict):
     @F.arrow_udf(T.ArrayType(T.FloatType()))
     def probabilities(v: pa.Array, c: pa.Array, t: pa.Array, i: pa.Array) -> pa.Array:
         p = {k: np.asarray(a, dtype=np.float64) for k, a in shipped.value.items()}
-        x, valid = _stack([v, c, t, i])
+        x, valid = stacked_tensors([v, c, t, i])
         out = np.zeros((x.shape[0], nn.N_CLASSES))
         if valid.any():
             out[valid] = nn.predict(p, x[valid])
@@ -103,7 +103,7 @@ def last_hidden_udf(spark: SparkSession, params: dict):
     @F.arrow_udf(T.ArrayType(T.DoubleType()))
     def hidden(v: pa.Array, c: pa.Array, t: pa.Array, i: pa.Array) -> pa.Array:
         p = {k: np.asarray(a, dtype=np.float64) for k, a in shipped.value.items()}
-        x, valid = _stack([v, c, t, i])
+        x, valid = stacked_tensors([v, c, t, i])
         width = nn.LAYER_SHAPES["dense3"][0]
         out = np.zeros((len(valid), width))
         out[valid] = nn.last_hidden(p, x[valid])

@@ -72,15 +72,39 @@ def device_series(readings: DataFrame, period: Column | None = None) -> DataFram
     )
 
 
-def running_sensor_history(readings: DataFrame, sensor: str = "voltage") -> DataFrame:
+def running_sensor_history(readings: DataFrame, sensor: str = "voltage", piece_seconds: int = 86_400) -> DataFrame:
     """Each reading plus the values of `sensor` of its device up to and including its time.
 
-    Uses Spark's default window frame (RANGE from the start to the current row), so rows
-    with equal timestamps share one list and null values are skipped. The output grows with
-    the square of a device's series length; features use `device_series` instead.
+    Rows with equal timestamps share one list, null values are skipped, and rows without a time come
+    first. The output grows with the square of a device's series length; features use `device_series`.
+
+    A history is put together from pieces: the values of the device's earlier pieces of time, joined
+    once per piece, and a running list within the reading's own piece. So the readings of a busy device
+    spread over tasks, and only their pieces' start times meet in one.
     """
-    w = Window.partitionBy("deviceID").orderBy(F.col("timestamp").asc_nulls_first())
-    return readings.withColumn(f"{sensor}_window_data", F.collect_list(sensor).over(w))
+    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["_device", "_piece"]
+    # Neither key is ever null: a missing id differs from any text, and a missing time comes before all others.
+    device = F.coalesce(F.concat(F.lit("="), F.col("deviceID")), F.lit(""))
+    piece = F.coalesce(F.floor(F.unix_micros("timestamp") / F.lit(piece_seconds * 1_000_000)), F.lit(-(2**62)))
+    # A fixed number of tasks, as adaptive execution would merge rows that are small before their lists are added.
+    dealt = readings.withColumns({"_device": device, "_piece": piece}).repartition(tasks, *keys)
+
+    known = F.when(F.col(sensor).isNotNull(), F.struct("timestamp", F.col(sensor).alias("v")))
+    pieces = dealt.groupBy(*keys).agg(F.transform(F.sort_array(F.collect_list(known)), field("v")).alias("v"))
+    ahead = Window.partitionBy("_device").orderBy("_piece").rowsBetween(1, Window.unboundedFollowing)
+    later = dealt.select(*keys).distinct().withColumn("_later", F.collect_list("_piece").over(ahead))
+    earlier = (
+        pieces.join(later, keys)
+        .select("_device", F.explode("_later").alias("_to"), "_piece", "v")
+        .groupBy("_device", "_to")
+        .agg(F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("_piece", "v"))), field("v"))).alias("_earlier"))
+        .withColumnRenamed("_to", "_piece")
+    )
+    so_far = Window.partitionBy(*keys).orderBy(F.col("timestamp").asc_nulls_first())
+    running = dealt.withColumn("_own", F.collect_list(sensor).over(so_far)).join(earlier, keys, "left")
+    history = F.when(F.col("_earlier").isNull(), F.col("_own")).otherwise(F.concat("_earlier", "_own"))
+    return running.withColumn(f"{sensor}_window_data", history).drop(*keys, "_own", "_earlier")
 
 
 def _distinct_times(readings: DataFrame, keys: list[Column | str]) -> DataFrame:

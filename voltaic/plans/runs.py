@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from voltaic.functions.time import date_start, day_window, parse_date, previous_day, utc_date, utc_day_start
 from voltaic.operators import energy as en
+from voltaic.operators import evidence as ev
 from voltaic.operators import messages as msg
 from voltaic.operators import monitoring as mon
 from voltaic.operators import scalograms as sc
@@ -400,6 +401,19 @@ def fault_onset(spark: SparkSession, tables_dir: str) -> DataFrame:
     return en.fault_onset(_every_reading(spark, tables_dir))
 
 
+def electrical_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each panel's daily voltage and current against other panels' in the same light and temperature."""
+    return en.electrical_deviation(_every_reading(spark, tables_dir))
+
+
+def fault_evidence(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """On which sensor and part of the day each fault prediction of a topic rests, over all its record days."""
+    messages = table(spark, tables_dir, "pv_messages").where(F.col("topic") == topic)
+    readings = jobs.message_readings(decode_messages(messages)).withColumn("period", date_start("day"))
+    gold = all_days_gold(spark, tables_dir, topic)[1]
+    return ev.fault_evidence(gold, readings, _weights(spark, tables_dir))
+
+
 def cnn_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class probabilities of every silver row of both segments, all days."""
     silver = jobs.spread_rows(_both_segments_silver(spark, tables_dir), spark)
