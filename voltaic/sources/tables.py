@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.schemas import GOLD_COLUMNS, SILVER_COLUMNS
@@ -146,26 +147,43 @@ def upsert_keyed(
     keeps its version through the next merge, a merge that fails changes nothing, and old files go when
     their place is used again. `buckets` counts only for a new table.
     """
-    merges, places = _current(spark, root)
-    buckets = len(places) or buckets
-    places = places or dict.fromkeys(range(buckets))
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int").alias("_bucket")
-    changes = updates.select("*", bucket).persist()
+    current = _current(spark, root)
+    buckets = len(current[1]) or buckets
+    cols = [c for c in updates.columns if c not in keys]
+
+    def best(rows: DataFrame) -> DataFrame:
+        kept = rows.groupBy("_part", *keys).agg(F.max(F.struct(better.alias("_o"), *[F.col(c) for c in cols])).alias("_b"))
+        return kept.select("_part", *keys, *[F.col(f"_b.{c}").alias(c) for c in cols])
+
+    current = current[0], current[1] or dict.fromkeys(range(buckets))
+    merge_parts(spark, root, updates, F.pmod(F.xxhash64(*keys), F.lit(buckets)), best, current)
+    table = read_snapshot(spark, root)
+    return updates.limit(0) if table is None else table
+
+
+def merge_parts(
+    spark: SparkSession, root: str, updates: DataFrame, part: Column, merge: Callable[[DataFrame], DataFrame],
+    current: tuple[int, dict[int, int | None]] | None = None,
+) -> None:
+    """Merge `updates` into the table at `root`, rewriting only the parts they belong to.
+
+    `part` numbers the part of a row. `merge` gets the stored and new rows of the changed parts, dealt by
+    `_part`, and returns the rows to store. Parts have two places, as `upsert_keyed` describes.
+    """
+    merges, places = current or _current(spark, root)
+    changes = updates.select("*", part.cast("int").alias("_part")).persist()
     try:
-        touched = [r["_bucket"] for r in changes.select("_bucket").distinct().collect()]
-        merged = changes
-        held = _read_places(spark, root, {b: places[b] for b in touched})
+        touched = [r["_part"] for r in changes.select("_part").distinct().collect()]
+        rows = changes
+        held = _read_places(spark, root, {b: places.get(b) for b in touched})
         if held is not None:
-            merged = held.select(*changes.columns).unionByName(changes)
-        cols = [c for c in updates.columns if c not in keys]
-        # Dealt by bucket first, so that each leaves one file and the grouping needs no other shuffle.
-        best = merged.repartition(buckets, "_bucket").groupBy("_bucket", *keys).agg(
-            F.max(F.struct(better.alias("_o"), *[F.col(c) for c in cols])).alias("_b")
-        )
-        places |= {b: 0 if places[b] is None else 1 - places[b] for b in touched}
-        place = F.element_at(F.create_map(*[F.lit(v) for b in touched for v in (b, places[b])]), F.col("_bucket")) if touched else F.lit(0)
+            rows = held.withColumnRenamed("_bucket", "_part").select(*changes.columns).unionByName(changes)
+        places = places | {b: 0 if places.get(b) is None else 1 - places[b] for b in touched}
+        place = F.element_at(F.create_map(*[F.lit(v) for b in touched for v in (b, places[b])]), F.col("_part")) if touched else F.lit(0)
+        # Dealt by part first, so that each leaves one file and a grouping by it needs no other shuffle.
+        merged = merge(rows.repartition(max(len(touched), 1), "_part"))
         (
-            best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in cols], place.alias("_place"), "_bucket")
+            merged.select(*updates.columns, place.alias("_place"), F.col("_part").alias("_bucket"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("_place", "_bucket").parquet(os.path.join(root, "rows"))
         )
@@ -173,8 +191,6 @@ def upsert_keyed(
         changes.unpersist()
     listed = spark.createDataFrame([(merges + 1, b, p) for b, p in places.items()], "merges long, bucket int, place int")
     listed.coalesce(1).write.mode("overwrite").parquet(os.path.join(root, "current", f"list={(merges + 1) % 2}"))
-    table = read_snapshot(spark, root)
-    return updates.limit(0) if table is None else table
 
 
 def _current(spark: SparkSession, root: str) -> tuple[int, dict[int, int | None]]:
