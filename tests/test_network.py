@@ -1,8 +1,9 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from voltaic.functions import network as nn
-from voltaic.operators.model import argmax_class, load_parameters, parameters_frame
+from voltaic.operators.model import ROWS_AT_ONCE, _in_slices, argmax_class, load_parameters, parameters_frame
 
 
 def _naive_conv(x, k, b):
@@ -24,6 +25,22 @@ def test_convolution_matches_loops():
     assert np.allclose(nn._conv(x, k, b)[0], _naive_conv(x[0], k, b))
 
 
+def test_large_batches_are_scored_in_slices():
+    """The tensors in memory at once do not grow with the Arrow batch; invalid rows stay in place."""
+    n, seen = 2 * ROWS_AT_ONCE + 5, []
+    vectors = [None if i == 40 else np.full(4096, i, np.float32) for i in range(n)]
+    column = pa.array(vectors, pa.list_(pa.float32()))
+
+    def network(x):
+        seen.append(len(x))
+        return x[:, :1, 0, 0]
+
+    out, known = _in_slices([column] * 4, 1, network)
+    assert max(seen) <= ROWS_AT_ONCE and sum(seen) == n - 1
+    assert [i for i in range(n) if not known[i]] == [40]
+    assert all(out[i, 0] == i for i in range(n) if i != 40)
+
+
 def test_parameter_count():
     assert nn.N_PARAMETERS == 2_159_072
 
