@@ -31,6 +31,14 @@ def test_fft_matches_defining_sum(name):
     assert np.allclose(wv.cwt(x, name, scales), wv.cwt_direct(x, name, scales), atol=1e-10)
 
 
+def test_a_short_series_takes_a_short_transform():
+    """Windows of a stream hold a few readings, so their transform must not follow the widest filter."""
+    for n in (1, 2, 9, 40):
+        x = np.random.default_rng(n).normal(size=n)
+        assert wv._fft_size(n, wv.halo("morl", wv.DEFAULT_SCALES)) <= 4 * n + 8
+        assert np.allclose(wv.cwt(x, "morl", (1, 7, 64)), wv.cwt_direct(x, "morl", (1, 7, 64)), atol=1e-9)
+
+
 def test_linear_and_shaped():
     rng = np.random.default_rng(2)
     a, b = rng.normal(size=100), rng.normal(size=100)
