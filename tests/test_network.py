@@ -41,6 +41,18 @@ def test_large_batches_are_scored_in_slices():
     assert all(out[i, 0] == i for i in range(n) if i != 40)
 
 
+def test_single_precision_keeps_probabilities_and_near_ties():
+    """Two classes with all but equal weights are told apart as in double precision."""
+    params = {k: v.astype(np.float32) for k, v in nn.initial_parameters(3).items()}
+    params["dense3/kernel"][:, 1] = params["dense3/kernel"][:, 4]
+    params["dense3/bias"][:] = [-9, 1e-7, -9, -9, 0, -9]
+    x = np.random.default_rng(3).random((6, 64, 64, 4))
+    exact = nn.predict({k: v.astype(np.float64) for k, v in params.items()}, x)
+    found = nn.predict_single(params, x)
+    assert np.abs(found - exact).max() < 1e-6
+    assert (found.argmax(axis=1) == exact.argmax(axis=1)).all() and (found.argmax(axis=1) == 1).all()
+
+
 def test_parameter_count():
     assert nn.N_PARAMETERS == 2_159_072
 
