@@ -94,3 +94,13 @@ def test_weights_round_trip(spark):
 def test_pooling_gradient_goes_to_the_first_of_tied_maxima():
     pre = np.array([[1.0, 0.0], [0.0, 1.0]]).reshape(1, 2, 2, 1)
     assert nn._maxpool_backward(np.full((1, 1, 1, 1), 5.0), pre).ravel().tolist() == [5.0, 0.0, 0.0, 0.0]
+
+
+def test_training_keeps_single_precision():
+    params = {k: v.astype(np.float32) for k, v in nn.initial_parameters(1).items()}
+    x = np.random.default_rng(1).random((2, 64, 64, 4))
+    _, grads = nn.loss_and_gradients(params, x, np.array([1, 4]))
+    adam = nn.Adam()
+    moved = adam.step(params, {k: g.astype(np.float64) for k, g in grads.items()})
+    kept = [*grads.values(), *moved.values(), *adam.m.values(), *adam.v.values()]
+    assert {a.dtype for a in kept} == {np.dtype(np.float32)}
