@@ -74,3 +74,17 @@ def test_a_month_of_silver_has_few_files_a_day(spark, scratch):
     write_silver(spark.createDataFrame(rows, SILVER_SCHEMA).repartition(50), scratch)
     assert spark.read.parquet(scratch).count() == len(rows)
     assert len(glob.glob(f"{scratch}/topic=t/day=*/*.parquet")) == 31
+
+
+def test_a_large_day_of_silver_is_written_by_several_tasks(spark, scratch):
+    import datetime as dt
+
+    from voltaic.schemas import SILVER_SCHEMA
+    from voltaic.sources.tables import write_silver
+
+    day = dt.date(2026, 5, 1)
+    rows = [("t", day, f"PV{i}", dt.datetime(2026, 5, 1), 1, [0.0], [0.0], [0.0], [0.0]) for i in range(2000)]
+    write_silver(spark.createDataFrame(rows, SILVER_SCHEMA), scratch)
+    written = spark.read.parquet(scratch)
+    assert written.select("deviceID").distinct().count() == written.count() == 2000
+    assert 1 < len(written.inputFiles()) <= 4
