@@ -53,6 +53,14 @@ def test_single_precision_keeps_probabilities_and_near_ties():
     assert (found.argmax(axis=1) == exact.argmax(axis=1)).all() and (found.argmax(axis=1) == 1).all()
 
 
+def test_prediction_is_the_same_however_tensors_are_batched():
+    params, x = nn.initial_parameters(5), np.random.default_rng(5).random((5, 64, 64, 4))
+    whole = nn.forward(params, x)
+    for batch in (1, 2, 32):
+        assert np.allclose(nn.predict(params, x, batch), whole, atol=1e-12)
+    assert nn.predict(params, x[:0]).shape == (0, nn.N_CLASSES)
+
+
 def test_parameter_count():
     assert nn.N_PARAMETERS == 2_159_072
 
