@@ -25,6 +25,18 @@ def test_convolution_matches_loops():
     assert np.allclose(nn._conv(x, k, b)[0], _naive_conv(x[0], k, b))
 
 
+def test_convolution_with_fewer_products_gives_the_same():
+    rng = np.random.default_rng(5)
+    for kind, error in ((np.float64, 1e-12), (np.float32, 1e-4)):
+        for h, w, c, o in ((64, 64, 4, 32), (8, 5, 3, 2)):
+            x, kernel = rng.normal(size=(h, w, c)).astype(kind), rng.normal(size=(5, 5, c, o)).astype(kind)
+            products = nn._filter_products(kernel)
+            # Eight products for four rows of outputs, which take twenty when every tap is multiplied.
+            assert products.size * h // 4 * w == kernel.size * h * w * 2 // 5
+            found = nn._quick_conv(x, products)
+            assert found.dtype == kind and np.allclose(found, nn._conv(x[None], kernel)[0], atol=error)
+
+
 def test_large_batches_are_scored_in_slices():
     """The tensors in memory at once do not grow with the Arrow batch; invalid rows stay in place."""
     n, seen = 2 * ROWS_AT_ONCE + 5, []
